@@ -17,8 +17,9 @@ _STAMP = re.compile(r"\d{8}_\d{6}$")
 
 def _describe(file_uri: str) -> dict[str, str]:
     """Name the run that a file belongs to. Folders may be plain or ``column=value``."""
-    found = {"file_uri": file_uri}
-    for column, segment in zip(_FILE_COLUMNS, file_uri.split("/")[-4:]):
+    segments = file_uri.split("/")[-len(_FILE_COLUMNS) :]
+    found = {"file": "/".join(segments)}
+    for column, segment in zip(_FILE_COLUMNS, segments):
         name = unquote(segment)
         if name.startswith(f"{column}="):
             name = unquote(name.removeprefix(f"{column}="))
@@ -39,9 +40,12 @@ def read_saved_runs(
     files.require_input(spark, results_dir, "results folder")
     lines = spark.read.text(
         results_dir, lineSep="\n", pathGlobFilter="part-*", recursiveFileLookup=True
-    ).selectExpr("_metadata.file_path AS file_uri", "value AS line_text")
+    ).selectExpr(
+        f"substring_index(_metadata.file_path, '/', -{len(_FILE_COLUMNS)}) AS file",
+        "value AS line_text",
+    )
     described = (_describe(uri) for uri in lines.inputFiles())
     wanted = [file for file in described if datasets is None or file["dataset"] in datasets]
-    schema = pa.schema([(column, pa.string()) for column in ("file_uri", *_FILE_COLUMNS)])
+    schema = pa.schema([(column, pa.string()) for column in ("file", *_FILE_COLUMNS)])
     listing = spark.createDataFrame(pa.Table.from_pylist(wanted, schema))
-    return listing.join(lines, "file_uri", "left").fillna({"line_text": ""}).drop("file_uri")
+    return listing.join(lines, "file", "left").fillna({"line_text": ""}).drop("file")
