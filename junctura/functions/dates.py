@@ -31,11 +31,16 @@ def iso_text(time: Column) -> Column:
     return F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
 
 
-def real_date(year: Column, month: Column | str, day: Column | str) -> Column:
-    """The date with these parts; null unless it exists and lies in the years 1 to 9999."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year.between(1, 9999), midnight.cast("date"))
+def real_date(year: str, month: str, day: str) -> Column:
+    """The date with the parts in these columns; null unless it exists in the years 1 to 9999.
+
+    Checking the calendar first is much cheaper than letting a date function fail.
+    """
+    is_leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    last_day = f"if({month} = 2, 28 + int({is_leap}), if({month} IN (4, 6, 9, 11), 30, 31))"
+    is_real = f"""{year} >= 1 AND {year} <= 9999 AND {month} >= 1 AND {month} <= 12
+        AND {day} >= 1 AND {day} <= {last_day}"""
+    return F.expr(f"CASE WHEN {is_real} THEN make_date({year}, {month}, {day}) END")
 
 
 def hour_start(date: Column, hour: Column | str) -> Column:

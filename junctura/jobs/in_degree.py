@@ -73,6 +73,9 @@ def summarize_graphs(
     output = VersionedFolder(spark, output_dir)
     with work_folder(spark, "summary") as work, output.replace() as path:
         tally = materialize(degrees.tally_lines(lines), work)
+        if dataset is not None:
+            # An empty file has no lines, but its graph still gets a summary.
+            tally = tally.union(spark.sql("SELECT :name, '', 0L, 0L", {"name": dataset}))
         nodes = tally.where("in_degree > 0")
         distribution = degrees.degree_distribution(nodes)
         edge_lists.write_distribution(distribution, f"{path}/distribution", edge_lists.TUPLES)

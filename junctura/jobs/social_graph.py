@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from junctura.operators.skew import HotKeys
-from junctura.operators.social.graph import ENDS, SocialGraph, judge_links
+from junctura.operators.social.graph import SocialGraph, judge_links
 from junctura.session import cached, run_together
 from junctura.sources import files
 from junctura.sources.outputs import VersionedFolder
@@ -44,4 +43,4 @@ def open_graph(spark: SparkSession, graph_dir: str) -> SocialGraph:
     """The stored graph. Its links were checked on loading, so queries skip those joins."""
     current = VersionedFolder(spark, graph_dir).current()
     links = spark.read.schema(SCHEMAS["social_links"]).parquet(f"{current}/relationships")
-    return SocialGraph(spark.read.parquet(f"{current}/users"), links, HotKeys.find(links, *ENDS))
+    return SocialGraph(spark.read.parquet(f"{current}/users"), links, checked=True)

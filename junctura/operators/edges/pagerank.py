@@ -5,9 +5,9 @@ all nodes of its graph: random jumps and the scores of nodes without outgoing ed
 that share as the iterations go would cost a sum per graph, and a join, every time.
 
 The flow is linear, so the two parts can be kept apart. Start with 1 at every node and let
-``flow[k]`` be what arrives after *k* damped steps. The score after *t* iterations is then::
+``flow_k`` be what arrives after *k* damped steps. The score after *t* iterations is then::
 
-    share[t] * flow[0] + share[t-1] * flow[1] + ... + share[0] * flow[t]
+    share[t] * flow_0 + share[t-1] * flow_1 + ... + share[0] * flow_t
 
 and each share follows from the earlier ones, because a graph's scores always sum to 1. An
 iteration is thus one join and one sum, and the shares are worked out once at the end.
@@ -15,7 +15,7 @@ iteration is thus one join and one sum, and the shares are worked out once at th
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         links = materialize(edges.groupBy("dataset", "src", "dst").count(), work)
         nodes = materialize(_numbered_nodes(links), work)
         transitions = materialize(_transitions(links, nodes, damping), work)
-        start = nodes.selectExpr("id", "1D AS flow", "0 AS step")
-        by_step = ", ".join(f"sum(if(step = {k}, flow, 0D))" for k in range(iterations + 1))
-        flows = _flows(start, transitions, iterations, work).groupBy("id")
-        nodes = materialize(nodes.join(flows.agg(F.expr(f"array({by_step}) AS flow")), "id"))
+        for flows in _flows(nodes, transitions, iterations, work):
+            nodes = nodes.join(flows, "id")
+        nodes = materialize(nodes)
     shares = _uniform_shares(nodes, iterations)
-    score = " + ".join(f"newest_first[{k}] * flow[{k}]" for k in range(iterations + 1))
+    score = " + ".join(f"newest_first[{k}] * flow_{k}" for k in range(iterations + 1))
     scored = HotKeys.find(nodes, "dataset").join(nodes, shares, "dataset")
     return scored.selectExpr("dataset", "node", "in_degree", f"{score} AS score")
 
@@ -50,42 +49,44 @@ def _numbered_nodes(links: DataFrame) -> DataFrame:
         F.expr("sum(count * incoming) AS in_degree"),
         F.expr("sum(count * (1 - incoming)) AS out_degree"),
     )
-    return nodes.withColumn("id", F.monotonically_increasing_id())
+    return nodes.selectExpr("*", "monotonically_increasing_id() AS id", "1D AS flow_0")
 
 
 def _transitions(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``weight`` with which the score of node ``id`` passes to each ``target``."""
+    """The ``weight`` with which the score of node ``id`` passes to each ``target``.
+
+    Every node also gets a row without weight to itself, along which it keeps its earlier flows.
+    """
     hot = HotKeys.find(links, "src", "dst")
     sources = nodes.selectExpr("node AS src", "dataset", "id", "out_degree")
     targets = nodes.selectExpr("node AS dst", "dataset", "id AS target")
     numbered = hot.join(hot.join(links, sources, ["src", "dataset"]), targets, ["dst", "dataset"])
     weight = F.col("count") * damping / F.col("out_degree")
-    return numbered.select("id", "target", weight.alias("weight"))
+    staying = nodes.selectExpr("id", "id", "NULL")
+    return numbered.select("id", "target", weight.alias("weight")).union(staying)
 
 
-def _flows(start: DataFrame, transitions: DataFrame, iterations: int, work: str) -> DataFrame:
-    """The ``flow`` that reaches each node at every ``step``."""
-    written, pending, current = [start], [], start
+def _flows(
+    nodes: DataFrame, transitions: DataFrame, iterations: int, work: str
+) -> Iterator[DataFrame]:
+    """Tables of every node's ``id`` and its flows, each for a few consecutive steps."""
+    flows = nodes
     with HotKeys.find(transitions, "id").repeated_join(transitions, "id") as with_edges:
-        for step in range(1, iterations + 1):
-            current = (
-                with_edges(current)
-                .groupBy(F.expr("target AS id"))
-                .agg(F.expr("sum(flow * weight) AS flow"), F.expr(f"{step} AS step"))
-            )
-            pending.append(current)
-            if len(pending) == STEPS_PER_WRITE or step == iterations:
-                written.append(materialize(reduce(DataFrame.union, pending), work))
-                pending, current = [], written[-1].where(f"step = {step}")
-    return reduce(DataFrame.union, written)
+        for first in range(1, iterations + 1, STEPS_PER_WRITE):
+            for step in range(first, min(first + STEPS_PER_WRITE, iterations + 1)):
+                sums = [f"sum(if(weight IS NULL, flow_{k}, 0D)) AS flow_{k}" for k in range(first, step)]
+                sums.append(f"sum(coalesce(weight * flow_{step - 1}, 0D)) AS flow_{step}")
+                flows = with_edges(flows).groupBy(F.expr("target AS id")).agg(*map(F.expr, sums))
+            flows = materialize(flows, work)
+            yield flows
 
 
 def _uniform_shares(nodes: DataFrame, iterations: int) -> DataFrame:
     """Per graph, the share of every iteration as the array ``newest_first``.
 
-    ``mass[k]`` is the graph's whole ``flow[k]``, so ``mass[0]`` is its number of nodes.
+    ``mass[k]`` is the graph's whole ``flow_k``, so ``mass[0]`` is its number of nodes.
     """
-    masses = ", ".join(f"sum(flow[{k}])" for k in range(iterations + 1))
+    masses = ", ".join(f"sum(flow_{k})" for k in range(iterations + 1))
     flowing = "aggregate(transform(earlier, (share, k) -> share * mass[k + 1]), 0D, (a, b) -> a + b)"
     shares = f"""aggregate(
         mass,

@@ -15,6 +15,9 @@ from junctura.session import cached, estimated_bytes, partitions_for, shuffle_pa
 MIN_BYTES_SETTING = "spark.junctura.skew.minBytes"
 DEFAULT_MIN_BYTES = 8 << 20
 
+# How many rows per shuffle partition are looked at to tell which keys are hot.
+PROBES_PER_SLICE = 1000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,15 +35,17 @@ class HotKeys:
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """The values that occur more often in ``columns`` than a shuffle partition has rows.
 
-        Each column has room for fewer such values than there are partitions, which bounds
-        what is collected.
+        Each column has room for only as many of them as there are partitions, which bounds
+        what is collected. A sample is enough: it decides the layout of a join, not its result.
         """
         spark = rows.sparkSession
         if estimated_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
             return cls()
         slices = shuffle_partitions(spark)
-        counts = rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
-        hot = counts.where(F.col("count") * slices > rows.count())
+        probes = min(total := rows.count(), slices * PROBES_PER_SLICE)
+        sample = rows.select(*columns).sample(probes / max(total, 1), seed=1)
+        counts = sample.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
+        hot = counts.where(F.col("count") * slices > probes)
         return cls(tuple(row.key for row in hot.collect()), slices)
 
     def join(
@@ -62,7 +67,7 @@ class HotKeys:
         width = partitions_for(many)
         many, keys = self._spread(many, on)
         with cached(many.repartition(width, *keys).sortWithinPartitions(*keys)) as laid_out:
-            yield lambda few: laid_out.join(self._copied(few, on), keys).drop("_salt")
+            yield lambda few: laid_out.join(self._copied(few, on).hint("merge"), keys).drop("_salt")
 
     def _is_hot(self, key: str) -> Column:
         listed = F.col(key).isin([value for value in self.values if value is not None])

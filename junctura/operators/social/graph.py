@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +11,44 @@ from pyspark.sql import functions as F
 from junctura.functions.text import or_unknown
 from junctura.operators.edges.degrees import degree_distribution
 from junctura.operators.skew import HotKeys
+from junctura.sources.scratch import materialize
 
 FOLLOWS = "FOLLOWS"
 FRIENDS_WITH = "FRIENDS_WITH"
 
 ENDS = ("src_id", "dst_id")
 
+# A preview first looks at this many raw links per match that it has to show.
+PREVIEW_MARGIN = 20
+
 
-@dataclass(frozen=True)
 class SocialGraph:
-    """Users, and the links that have a type and a user at both ends.
+    """Users and links. A link counts if it has a type and a user at both ends.
 
-    ``hot`` holds the users at the end of very many links. Joins on a user go through it.
+    ``links`` holds just those, at the price of two joins unless the links were ``checked``
+    before. A query that meets the users anyway, or needs few links, starts from ``raw_links``
+    and checks the ends as it goes.
     """
 
-    users: DataFrame
-    links: DataFrame
-    hot: HotKeys
+    def __init__(self, users: DataFrame, links: DataFrame, checked: bool = False):
+        self.users = users
+        self.raw_links = links.dropna(subset=["rel_type", *ENDS])
+        self._checked = checked
+
+    @cached_property
+    def hot(self) -> HotKeys:
+        """The users at the end of very many links. Joins on a user go through this."""
+        return HotKeys.find(self.raw_links, *ENDS)
 
-    @classmethod
-    def of(cls, users: DataFrame, raw_links: DataFrame) -> SocialGraph:
-        links = raw_links.dropna(subset=["rel_type", *ENDS])
-        hot = HotKeys.find(links, *ENDS)
-        for end in ENDS:
-            links = hot.join(links, users.selectExpr(f"user_id AS {end}"), end, "left_semi")
-        return cls(users, links, hot)
+    @cached_property
+    def links(self) -> DataFrame:
+        return self.only_users(self.raw_links, ENDS, self.hot)
+
+    def only_users(self, rows: DataFrame, ends: Sequence[str], hot: HotKeys = HotKeys()) -> DataFrame:
+        """Keep the rows whose link ``ends`` are users."""
+        for end in () if self._checked else ends:
+            rows = hot.join(rows, self.users.selectExpr(f"user_id AS {end}"), end)
+        return rows
 
     def of_type(self, rel_type: str) -> DataFrame:
         return self.links.where(F.col("rel_type") == rel_type)
@@ -44,11 +58,12 @@ class SocialGraph:
         return self.of_type(rel_type).where("src_id != dst_id").select(*ENDS).distinct()
 
     def named(self, user_name: str) -> DataFrame:
-        """The ``start_id`` of every user with exactly this name."""
-        return self.users.where(F.col("user_name") == user_name).selectExpr("user_id AS start_id")
+        """The ``start_id`` of every user with exactly this name, as a table of known size."""
+        matches = self.users.where(F.col("user_name") == user_name)
+        return materialize(matches.selectExpr("user_id AS start_id"))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
-        """Add the ``user_name`` of each row's ``user_id``."""
+        """Add the ``user_name`` of each row's ``user_id``, dropping ids that are no users."""
         return rows.join(self.users.select("user_id", "user_name"), "user_id")
 
 
@@ -80,7 +95,7 @@ def from_both_ends(links: DataFrame) -> DataFrame:
 
 def direct_connections(graph: SocialGraph, starts: DataFrame) -> DataFrame:
     """The neighbours of each ``start_id`` by type and direction, with their parallel links."""
-    sides = from_both_ends(graph.links).selectExpr(
+    sides = from_both_ends(graph.raw_links).selectExpr(
         "rel_id",
         "u_id AS start_id",
         "rel_type",
@@ -100,8 +115,12 @@ def symmetric_closure(links: DataFrame) -> DataFrame:
 
 def preview(graph: SocialGraph, limit: int = 50) -> DataFrame:
     """The first user-link-user matches by ``rel_id``, in either direction, with names and cities."""
+    earliest = graph.raw_links.orderBy("rel_id").limit(limit * PREVIEW_MARGIN)
+    first = materialize(graph.only_users(earliest, ENDS))
+    if first.count() < limit:
+        first = graph.links
     matches = (
-        from_both_ends(graph.links.orderBy("rel_id").limit(limit))
+        from_both_ends(first)
         .where("outgoing OR u_id != v_id")
         .orderBy("rel_id", "u_id")
         .limit(limit)
@@ -118,8 +137,12 @@ def preview(graph: SocialGraph, limit: int = 50) -> DataFrame:
 
 def degree_distribution_by_type(graph: SocialGraph) -> DataFrame:
     """The in-degree distribution of each ``rel_type``, counting links as they are stored."""
-    targets = graph.links.groupBy("rel_type", "dst_id").agg(F.expr("count(*) AS in_degree"))
-    return degree_distribution(targets, "rel_type")
+    targets = (
+        graph.only_users(graph.raw_links, ["src_id"], graph.hot)
+        .groupBy("rel_type", "dst_id")
+        .agg(F.expr("count(*) AS in_degree"))
+    )
+    return degree_distribution(graph.only_users(targets, ["dst_id"]), "rel_type")
 
 
 def user_cities(users: DataFrame) -> DataFrame:
@@ -131,7 +154,7 @@ def city_flows(graph: SocialGraph) -> DataFrame:
     """Links and their distinct source users, per type and pair of cities."""
     cities = user_cities(graph.users).withColumn("city", or_unknown("city"))
     per_source = (
-        graph.hot.join(graph.links, cities.toDF("dst_id", "dst_city"), "dst_id")
+        graph.hot.join(graph.raw_links, cities.toDF("dst_id", "dst_city"), "dst_id")
         .groupBy("src_id", "rel_type", "dst_city")
         .count()
     )

@@ -8,6 +8,7 @@ chain takes few passes and the later ones cost little. The two differ only in ho
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,24 +19,34 @@ from junctura.operators.social.graph import FRIENDS_WITH, SocialGraph, symmetric
 from junctura.sources.scratch import materialize, work_folder
 
 # Takes edges (``node``, ``neighbour``, ``weight``; both directions), their hot nodes and the
-# number of the pass. Returns ``node`` and ``label`` for the nodes that take another's name.
+# number of the pass. Returns ``node`` and its group's ``label`` for every node that can still merge.
 Chooser = Callable[[DataFrame, HotKeys, int], DataFrame]
 
 
 def components(graph: SocialGraph, rel_type: str = FRIENDS_WITH) -> DataFrame:
     """Every user's connected component, named by its smallest user, and the component's size."""
-    groups = _contract(graph, rel_type, _join_luckiest_neighbour, keep_inner_edges=False)
-    return groups.toDF("user_id", "component_id", "component_size")
+    with work_folder(graph.users.sparkSession, "components") as work:
+        edges = materialize(_undirected_edges(graph, rel_type), work)
+        labels = _contract(edges, _join_luckiest_neighbour, work, keep_inner_edges=False)
+        return _members(graph, labels).toDF("user_id", "component_id", "component_size")
 
 
-def communities(graph: SocialGraph, rel_type: str = FRIENDS_WITH) -> DataFrame:
+def communities(graph: SocialGraph, rel_type: str = FRIENDS_WITH, refinements: int = 2) -> DataFrame:
     """Every user's closely knit community, named by its smallest user, and its size.
 
     Groups merge as long as any two are linked more than their sizes predict, which is when
-    merging raises the modularity (Newman, 2004). A giant component thus stays divided.
+    merging raises the modularity (Newman, 2004). A giant component thus stays divided. Early
+    merges rest on little evidence, so each refinement then lets single users change sides.
     """
-    groups = _contract(graph, rel_type, _join_closest_neighbour, keep_inner_edges=True)
-    return groups.toDF("user_id", "community_id", "community_size")
+    with work_folder(graph.users.sparkSession, "communities") as work:
+        edges = materialize(_undirected_edges(graph, rel_type), work)
+        total, hot = edges.count(), HotKeys.find(edges, "node")
+        merged = _contract(edges, partial(_join_closest_neighbour, total), work, keep_inner_edges=True)
+        nodes = _renamed(_degrees(edges).selectExpr("*", "node AS label"), "label", merged, HotKeys())
+        for _ in range(refinements):
+            nodes = _move_to_best_community(edges, materialize(nodes, work), hot, total)
+        members = _members(graph, nodes.select("node", "label"))
+        return members.toDF("user_id", "community_id", "community_size")
 
 
 def community_summary(
@@ -64,32 +75,37 @@ def _undirected_edges(graph: SocialGraph, rel_type: str) -> DataFrame:
     return pairs.selectExpr("src_id AS node", "dst_id AS neighbour", "1L AS weight")
 
 
-def _contract(graph: SocialGraph, rel_type: str, choose: Chooser, keep_inner_edges: bool) -> DataFrame:
-    """Every user with the smallest user and the size of their final group."""
-    with work_folder(graph.users.sparkSession, "contraction") as work:
-        edges = materialize(_undirected_edges(graph, rel_type), work)
-        passes = []
-        for number in count():
-            hot = HotKeys.find(edges, "node")
-            moves = materialize(choose(edges, hot, number), work)
-            if moves.isEmpty():
-                break
-            passes.append(moves)
-            merged = _renamed(_renamed(edges, "node", moves, hot), "neighbour", moves, hot)
-            if not keep_inner_edges:
-                merged = merged.where("node != neighbour")
-            weights = merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight"))
-            edges = materialize(weights, work)
-        # Later passes are the small ones, so the final names are traced from there backwards.
-        final = passes.pop() if passes else moves
-        for earlier in reversed(passes):
-            traced = _renamed(earlier, "label", final, HotKeys.find(earlier, "label"))
-            final = materialize(traced.union(final.join(earlier, "node", "left_anti")), work)
-        users = graph.users.selectExpr("user_id", "user_id AS label")
-        labels = materialize(_renamed(users, "label", final, HotKeys()))
-    groups = labels.groupBy("label").agg(F.expr("min(user_id) AS first"), F.expr("count(*) AS size"))
-    members = HotKeys.find(labels, "label").join(labels, groups, "label")
-    return members.select("user_id", "first", "size")
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.expr("double(sum(weight)) AS degree"))
+
+
+def _contract(edges: DataFrame, choose: Chooser, work: str, keep_inner_edges: bool) -> DataFrame:
+    """The final ``label`` of every ``node`` that could merge."""
+    passes = []
+    for number in count():
+        hot = HotKeys.find(edges, "node")
+        labels = materialize(choose(edges, hot, number), work)
+        if labels.isEmpty():
+            break
+        passes.append(labels)
+        merged = _renamed(_renamed(edges, "node", labels, hot), "neighbour", labels, hot)
+        if not keep_inner_edges:
+            merged = merged.where("node != neighbour")
+        weights = merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight"))
+        edges = materialize(weights, work)
+    # Later passes are the small ones, so the final labels are traced from there backwards.
+    for earlier in reversed(passes):
+        labels = _renamed(earlier, "label", labels, HotKeys.find(earlier, "label"))
+    return labels
+
+
+def _members(graph: SocialGraph, labels: DataFrame) -> DataFrame:
+    """Every user with the smallest user and the size of their group."""
+    users = graph.users.selectExpr("user_id", "user_id AS label")
+    members = materialize(_renamed(users, "label", labels, HotKeys()))
+    groups = members.groupBy("label").agg(F.expr("min(user_id) AS first"), F.expr("count(*) AS size"))
+    sized = HotKeys.find(members, "label").join(members, groups, "label")
+    return sized.select("user_id", "first", "size")
 
 
 def _renamed(rows: DataFrame, column: str, moves: DataFrame, hot: HotKeys) -> DataFrame:
@@ -104,24 +120,23 @@ def _join_luckiest_neighbour(edges: DataFrame, hot: HotKeys, number: int) -> Dat
         return offers.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({number}, label)) AS label"))
 
     near = luckiest(edges.selectExpr("node", "explode(array(node, neighbour)) AS label"))
-    far = luckiest(hot.join(edges, near.toDF("neighbour", "label"), "neighbour"))
-    return far.where("node != label")
+    return luckiest(hot.join(edges, near.toDF("neighbour", "label"), "neighbour"))
 
 
-def _join_closest_neighbour(edges: DataFrame, hot: HotKeys, number: int) -> DataFrame:
+def _join_closest_neighbour(total: int, edges: DataFrame, hot: HotKeys, number: int) -> DataFrame:
     """Pair up nodes that are each other's closest; a node closest to nobody joins its closest.
 
-    Closeness is an edge's weight over what the two nodes' degrees predict, and must exceed 1.
+    Closeness is by how many standard deviations an edge outweighs what the two degrees predict.
     Ties are broken alike at both ends, so the closest edge of all always makes a pair.
     """
-    degrees = edges.groupBy("node").agg(F.expr("double(sum(weight)) AS degree"))
+    degrees = _degrees(edges)
     between = hot.join(edges.where("node != neighbour"), degrees, "node")
     between = hot.join(between, degrees.toDF("neighbour", "other_degree"), "neighbour")
     ends = "least(node, neighbour), greatest(node, neighbour)"
-    closeness = f"(weight / (degree * other_degree), xxhash64({number}, {ends}), {ends})"
-    total = F.lit(edges.agg(F.sum("weight")).first()[0]).cast("double")
+    closeness = f"((weight - expected) / sqrt(expected), xxhash64({number}, {ends}), {ends})"
     wishes = (
-        between.where(F.col("weight") * total > F.expr("degree * other_degree"))
+        between.withColumn("expected", F.expr(f"degree * other_degree / {total}"))
+        .where("weight > expected")
         .groupBy("node")
         .agg(F.expr(f"max_by(neighbour, {closeness}) AS wish"))
     )
@@ -136,5 +151,23 @@ def _join_closest_neighbour(edges: DataFrame, hot: HotKeys, number: int) -> Data
         .withColumn("own_label", F.expr("if(paired, least(node, wish), node)"))
     )
     joined = hot.join(nodes, nodes.selectExpr("node AS wish", "own_label AS wished_label"), "wish")
-    moves = joined.selectExpr("node", "if(wanted, own_label, wished_label) AS label")
-    return moves.where("node != label")
+    return joined.selectExpr("node", "if(wanted, own_label, wished_label) AS label")
+
+
+def _move_to_best_community(edges: DataFrame, nodes: DataFrame, hot: HotKeys, total: int) -> DataFrame:
+    """Give each node the ``label``, its own or a neighbour's, that adds the most modularity."""
+    votes = (
+        hot.join(edges, nodes.selectExpr("node AS neighbour", "label"), "neighbour")
+        .selectExpr("node", "label", "weight", "false AS own")
+        .union(nodes.selectExpr("node", "label", "0L", "true"))
+        .groupBy("node", "label")
+        .agg(F.expr("sum(weight) AS links"), F.expr("max(own) AS own"))
+    )
+    volumes = nodes.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+    votes = HotKeys.find(nodes, "label").join(votes, volumes, "label")
+    gain = f"links - degree * (volume - if(own, degree, 0)) / {total}"
+    return (
+        hot.join(votes, nodes.select("node", "degree"), "node")
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max_by(label, ({gain}, own, label)) AS label"))
+    )

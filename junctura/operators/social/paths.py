@@ -8,6 +8,7 @@ the ends of two- and three-step trails.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,48 +23,55 @@ COUNTED_HOPS = 3
 # How many steps of a search are planned together before its progress is written.
 HOPS_PER_WRITE = 5
 
+_KEYS = ["start_id", "user_id"]
 
-def trail_counts(graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS) -> DataFrame:
-    """The trails of one, two and three links from each ``start_id`` to each ``user_id``.
 
-    Walks are counted by multiplying along the links, one row per user and step. A short walk
-    can repeat a link only through a self-link or by going there, back and there again, so the
-    walks to subtract all end at a direct connection and follow from a few link counts.
-    """
-    links = materialize(graph.of_type(rel_type).groupBy(*ENDS).agg(F.expr("count(*) AS links")))
-    keys = ["start_id", "user_id"]
+def walk_counts(graph: SocialGraph, starts: DataFrame, rel_type: str, hops: int) -> list[DataFrame]:
+    """For each length from 1 to ``hops``, the ``walks`` from every ``start_id`` to every ``user_id``.
 
-    def extend(walks: DataFrame) -> DataFrame:
-        return (
+    Each step starts from a written table, so Spark knows its size. While it is small, it is
+    broadcast and the links are scanned but never shuffled.
+    """
+    links = graph.raw_links.where(F.col("rel_type") == rel_type)
+    walks, by_length = starts.selectExpr("start_id", "start_id AS user_id", "1L AS walks"), []
+    for hop in range(1, hops + 1):
+        longer = (
             graph.hot.join(links, walks.withColumnRenamed("user_id", "src_id"), "src_id")
             .groupBy("start_id", F.expr("dst_id AS user_id"))
-            .agg(F.expr("sum(walks * links) AS walks"))
+            .agg(F.expr("try_sum(walks) AS walks"))
         )
+        walks = graph.only_users(longer, ["user_id"])
+        if hop < hops:
+            walks = materialize(walks)
+        by_length.append(walks)
+    return by_length
 
-    one = extend(starts.selectExpr("start_id", "start_id AS user_id", "1L AS walks"))
-    two = extend(one)
-    loops = links.where("src_id = dst_id")
-    near = (
-        one.join(loops.selectExpr("src_id AS user_id", "links AS end_loops"), "user_id", "left")
-        .join(links.toDF("user_id", "start_id", "back"), keys, "left")
-        .transform(
-            graph.hot.join,
-            loops.selectExpr("src_id AS start_id", "links AS start_loops"),
-            "start_id",
-            "left",
-        )
-        .fillna(0, ["end_loops", "back", "start_loops"])
-        .selectExpr(
-            *keys,
-            "walks AS paths_1",
-            "if(start_id = user_id, -walks, 0) AS paths_2",
-            "walks * (if(start_id = user_id, 2, 0) - start_loops - end_loops - back) AS paths_3",
-        )
+
+def trail_counts(graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS) -> DataFrame:
+    """The trails of one, two and three links from each ``start_id`` to each ``user_id``.
+
+    Trails are walks less those that repeat a link. A short walk can do that only through a
+    self-link or by going there, back and there again. So the walks to subtract all end at a
+    direct connection, and their number follows from the links between the two ends.
+    """
+    one, two, three = walk_counts(graph, starts, rel_type, COUNTED_HOPS)
+    links = graph.raw_links.where(F.col("rel_type") == rel_type)
+    loops = links.where("src_id = dst_id").groupBy("src_id").count()
+    incoming = links.selectExpr("rel_id", "dst_id AS start_id", "src_id AS user_id")
+    back = graph.hot.join(incoming, starts, "start_id").groupBy(*_KEYS).agg(F.expr("count(*) AS back"))
+    near = one.join(back, _KEYS, "left").join(loops.toDF("user_id", "end_loops"), "user_id", "left")
+    near = graph.hot.join(near, loops.toDF("start_id", "start_loops"), "start_id", "left")
+    detours = "zeroifnull(start_loops) + zeroifnull(end_loops) + zeroifnull(back)"
+    corrections = near.selectExpr(
+        *_KEYS,
+        "walks AS paths_1",
+        "if(start_id = user_id, -walks, 0) AS paths_2",
+        f"walks * (if(start_id = user_id, 2, 0) - ({detours})) AS paths_3",
     )
     return (
-        near.union(two.selectExpr(*keys, "0", "walks", "0"))
-        .union(extend(two).selectExpr(*keys, "0", "0", "walks"))
-        .groupBy(*keys)
+        corrections.union(two.selectExpr(*_KEYS, "0", "walks", "0"))
+        .union(three.selectExpr(*_KEYS, "0", "0", "walks"))
+        .groupBy(*_KEYS)
         .agg(*(F.expr(f"sum(paths_{n}) AS paths_{n}") for n in range(1, COUNTED_HOPS + 1)))
     )
 
@@ -111,43 +119,49 @@ def _long_trail_ends(
         return materialize(reduce(DataFrame.union, ends).distinct())
 
 
-def hop_distances(pairs: DataFrame, starts: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """The fewest ``hops`` from each ``start_id`` to every ``user_id`` it reaches, itself included.
+def near_distances(
+    graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS, max_hops: int = 3
+) -> DataFrame:
+    """The fewest ``hops`` from each ``start_id`` to itself and to everyone within a few steps."""
+    ends = [starts.selectExpr("start_id", "start_id AS user_id")]
+    ends += walk_counts(graph, starts, rel_type, max_hops)
+    lengths = (walks.selectExpr(*_KEYS, f"{hops} AS hops") for hops, walks in enumerate(ends))
+    return reduce(DataFrame.union, lengths).groupBy(*_KEYS).agg(F.expr("min(hops) AS hops"))
+
+
+def indirect_only(
+    graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS, max_hops: int = 3
+) -> DataFrame:
+    """The users whose shortest path from a start user has between two and ``max_hops`` links."""
+    distances = near_distances(graph, starts, rel_type, max_hops).where("hops >= 2")
+    return graph.with_names(distances).select("start_id", "user_id", "user_name", "hops")
+
 
-    A breadth-first search over ``pairs`` of ``src_id`` and ``dst_id``. Every pass goes a few
-    steps beyond the users found last and appends the new ones to a table.
+def hop_distances(graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS) -> DataFrame:
+    """The fewest ``hops`` from each ``start_id`` to itself and to everyone it reaches at all.
+
+    A breadth-first search. Every pass goes a few steps beyond the farthest users found so far
+    and appends the new ones to a table.
     """
-    spark = pairs.sparkSession
-    keys = ["start_id", "user_id"]
+    spark = starts.sparkSession
     found_path = scratch_path(spark, "hops")
-    frontier = at_start = starts.selectExpr("start_id", "start_id AS user_id", "0 AS hops")
-    found, depth = at_start, 0
+    found = frontier = at_start = starts.selectExpr("start_id", "start_id AS user_id", "0 AS hops")
     # A step of length 0 keeps a reached user in the frontier, so that each step reads it once.
-    steps = pairs.selectExpr("src_id AS user_id", "dst_id", "1 AS length").union(
-        pairs.selectExpr("dst_id AS user_id", "dst_id", "0").distinct()
-    )
+    staying = graph.users.selectExpr("user_id", "user_id", "0")
+    moving = graph.of_type(rel_type).selectExpr("src_id AS user_id", "dst_id", "1 AS length")
     with work_folder(spark, "search") as work:
-        steps = materialize(steps, work)
+        steps = materialize(moving.distinct().union(staying), work)
         with HotKeys.find(steps, "user_id").repeated_join(steps, "user_id") as with_steps:
-            while depth != max_hops and (depth == 0 or not frontier.isEmpty()):
-                stride = HOPS_PER_WRITE if max_hops is None else min(HOPS_PER_WRITE, max_hops - depth)
-                for _ in range(stride):
+            for depth in count(HOPS_PER_WRITE, HOPS_PER_WRITE):
+                for _ in range(HOPS_PER_WRITE):
                     frontier = (
                         with_steps(frontier)
                         .groupBy("start_id", F.expr("dst_id AS user_id"))
                         .agg(F.expr("min(hops + length) AS hops"))
                     )
-                depth += stride
-                frontier.join(found, keys, "left_anti").write.parquet(f"{found_path}/depth={depth}")
+                frontier.join(found, _KEYS, "left_anti").write.parquet(f"{found_path}/depth={depth}")
                 written = spark.read.schema(at_start.schema).parquet(found_path)
-                frontier = written.where(f"depth = {depth} AND hops = depth").drop("depth")
                 found = at_start.union(written.drop("depth"))
-    return found
-
-
-def indirect_only(
-    graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS, max_hops: int = 3
-) -> DataFrame:
-    """The users whose shortest path from a start user has between two and ``max_hops`` links."""
-    distances = hop_distances(graph.pairs(rel_type), starts, max_hops).where("hops >= 2")
-    return graph.with_names(distances).select("start_id", "user_id", "user_name", "hops")
+                frontier = written.where(f"depth = {depth} AND hops = {depth}").drop("depth")
+                if frontier.isEmpty():
+                    return found

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from junctura.operators.skew import HotKeys
 from junctura.operators.social.graph import FOLLOWS, SocialGraph
-from junctura.operators.social.paths import hop_distances
+from junctura.operators.social.paths import near_distances
 from junctura.session import shuffle_partitions
 from junctura.sources.scratch import materialize
 
@@ -78,7 +78,9 @@ def reach_by_distance(graph: SocialGraph, rel_type: str = FOLLOWS) -> DataFrame:
             .agg(F.expr("min(hops) AS hops"))
         )
     if follows.hubs:
-        counts = _with_reach_beyond_hubs(follows, materialize(own))
+        hubs = graph.users.where(follows.is_hub("user_id")).selectExpr("user_id AS start_id")
+        from_hubs = near_distances(graph, materialize(hubs), rel_type, max(REACH_COLUMNS))
+        counts = _with_reach_beyond_hubs(follows, materialize(own), materialize(from_hubs))
     else:
         counts = own.selectExpr("user_id", "hops", "1L AS users")
     return (
@@ -88,7 +90,7 @@ def reach_by_distance(graph: SocialGraph, rel_type: str = FOLLOWS) -> DataFrame:
     )
 
 
-def _with_reach_beyond_hubs(follows: Follows, own: DataFrame) -> DataFrame:
+def _with_reach_beyond_hubs(follows: Follows, own: DataFrame, from_hubs: DataFrame) -> DataFrame:
     """Rows of ``user_id``, ``hops`` and ``users`` that sum to each user's reach.
 
     A user's *gates* are the hubs within reach and their distances. Users with the same gates
@@ -96,16 +98,15 @@ def _with_reach_beyond_hubs(follows: Follows, own: DataFrame) -> DataFrame:
     count, if it finds somebody new or finds them sooner.
     """
     max_hops = max(REACH_COLUMNS)
-    hubs = follows.pairs.where(follows.is_hub("src_id")).selectExpr("src_id AS start_id").distinct()
     gates = materialize(
         own.where(follows.is_hub("other_id") & (F.col("hops") < max_hops))
-        .union(hubs.selectExpr("start_id", "start_id", "0"))
+        .union(from_hubs.where("hops = 0"))
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(other_id AS start_id, hops AS to_hub))) AS gates"))
     )
     entries = gates.select("gates").distinct().selectExpr("gates", "inline(gates)")
     shared = materialize(
-        follows.hot.fan_out(hop_distances(follows.pairs, hubs, max_hops), entries, "start_id")
+        follows.hot.fan_out(from_hubs, entries, "start_id")
         .where(f"to_hub + hops <= {max_hops}")
         .groupBy("gates", F.expr("user_id AS other_id"))
         .agg(F.expr("min(to_hub + hops) AS shared_hops"))

@@ -123,13 +123,20 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Group profiles by k-means, with each one's ``squared_distance`` to its group's mean."""
-    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster_no", F.lit(0))
+    """Group profiles by k-means, with each one's ``squared_distance`` to its group's mean.
+
+    If there are no more distinct profiles than ``clusters``, each is a group of its own.
+    """
+    points = materialize(profiles)
+    some = [row.profile for row in points.select("profile").distinct().take(clusters + 1)]
+    if len(some) <= clusters:
+        shapes = F.lit(sorted(some)).cast("array<array<double>>")
+        number = F.array_position(shapes, F.col("profile")).cast("int") - 1
+        assigned = points.withColumn("cluster_no", number)
     else:
         # One seeding step per cluster finds that many distinct centres even among few sensors.
         k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-7, seed=seed)
+        points = points.withColumn("features", array_to_vector(F.col("profile")))
         assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
     hourly_means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS_PER_DAY))
     one_row_per_cluster = assigned.groupBy("cluster_no").agg(F.expr(f"array({hourly_means}) AS centre"))

@@ -30,7 +30,7 @@ _ROW_RULES = {
 
 def with_event_time(readings: DataFrame) -> DataFrame:
     """Add ``metric_date``, null unless the parts form a real date, and ``metric_hour``."""
-    date = real_date(F.col("read_year"), "read_month", "read_day")
+    date = real_date("read_year", "read_month", "read_day")
     return readings.withColumns({"metric_date": date, "metric_hour": F.col("read_hour")})
 
 

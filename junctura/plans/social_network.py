@@ -36,7 +36,7 @@ WITH RECURSIVE links AS (
 
 def _graph(spark: SparkSession, data_dir: str) -> SocialGraph:
     users = read_table(spark, data_dir, "social_users")
-    return SocialGraph.of(users, read_table(spark, data_dir, "social_links"))
+    return SocialGraph(users, read_table(spark, data_dir, "social_links"))
 
 
 def social_graph_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ FROM trails WHERE len(used) > 0 GROUP BY ALL"""
 def follow_hop_distances(spark: SparkSession, data_dir: str, start_name: str = START_NAME) -> DataFrame:
     """Find everyone a named user reaches over FOLLOWS links, and in how few steps."""
     social = _graph(spark, data_dir)
-    return paths.hop_distances(social.pairs(FOLLOWS), social.named(start_name))
+    return paths.hop_distances(social, social.named(start_name))
 
 
 FOLLOW_HOP_DISTANCES_SQL = f"""{WITH_LINKS}, reached(start_id, user_id, hops)

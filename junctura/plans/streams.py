@@ -55,10 +55,12 @@ FROM hourly JOIN peaks USING (metric_date) JOIN elapsed USING (metric_date, devi
 def traffic_final_flush_job(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Consume messages into the availability table, then close the run on full 24-hour days."""
+    """Close a consumer run with a batch still waiting, and restate its days against 24 hours."""
     store = working_copy(spark, data_dir, AVAILABILITY)
     consumer = MetricsConsumer(spark, scratch_path(spark, "consumer"), store, metrics=[AVAILABILITY])
-    Replay(read_table(spark, data_dir, "traffic_messages"), "seq", batches).run(consumer)
+    replay = Replay(read_table(spark, data_dir, "traffic_messages"), "seq", batches)
+    replay.run(consumer, batches - 1)
+    replay.release()
     consumer.close()
     return store.table(AVAILABILITY).read().drop("created_at")
 

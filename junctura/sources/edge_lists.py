@@ -25,10 +25,17 @@ def read_graph_lines(spark: SparkSession, path: str, dataset: str | None = None)
     Without it, ``path`` holds a ``dataset=<name>`` folder for each graph.
     """
     files.require_input(spark, path, "graph input")
+    if dataset is None and not files.exists(spark, path):
+        raise ValueError(f"{path} is a pattern; give the graph's name")
     reader = spark.read.option("lineSep", "\n")
     if dataset is not None:
         lines = reader.text(path, recursiveFileLookup=True)
         return lines.select(F.lit(dataset).alias("dataset"), F.col("value").alias("line_text"))
+    names = [name for name in files.child_names(spark, path) if not name.startswith(("_", "."))]
+    if not all(name.startswith("dataset=") for name in names):
+        raise ValueError(f"{path} holds more than dataset=<name> folders; give the graph's name")
+    if not names:
+        return spark.read.schema("dataset string, line_text string").parquet()
     lines = reader.schema("value string, dataset string").text(path)
     return lines.selectExpr(DATASET_FROM_FOLDER, "value AS line_text")
 

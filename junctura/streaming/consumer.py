@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -74,13 +74,23 @@ class MetricsConsumer:
         self.totals = KeyedTable(spark, f"{run_dir}/totals", _TOTALS).create_if_missing()
         self.quarantine = BatchLog(spark, f"{run_dir}/quarantine", messages.REJECTED_MESSAGE_SCHEMA)
         self._messages, self._seconds = 0, 0.0
+        self._drain: Callable[[], None] = lambda: None
 
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Verify the target tables, then consume a stream of topic messages."""
         if self.store:
             self.store.verify()
         self._messages, self._seconds = 0, 0.0
-        return start_stream(messages.decode_messages(source), self._consume, settings)
+        decoded = messages.decode_messages(source)
+        query = start_stream(decoded, self._consume, settings)
+
+        def drain() -> None:
+            query.stop()
+            once = replace(settings, trigger={"availableNow": True})
+            start_stream(decoded, self._consume, once).awaitTermination()
+
+        self._drain = drain
+        return query
 
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
@@ -122,15 +132,13 @@ class MetricsConsumer:
                 writes.append(partial(self.topics.publish, topic, events, batch_id=batch_id))
         run_together(totals.sparkSession, writes)
 
-    def close(self, query: StreamingQuery | None = None) -> int:
+    def close(self) -> int:
         """End the run, and return the number of availability rows flushed.
 
-        A running ``query`` first finishes the messages that are waiting. No more hours will
-        come, so this run's sensor-days are then restated against a full 24-hour day.
+        The stream is stopped, and whatever was cut short or is waiting by now is processed. No
+        more hours will come, so this run's sensor-days are then restated against all 24.
         """
-        if query is not None and query.isActive:
-            query.processAllAvailable()
-            query.stop()
+        self._drain()
         if not self.store:
             return 0
         days = availability.named_reporting_hours(self.totals.read())

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from junctura.jobs.camera_export import publish_lines
 from junctura.operators.traffic import exports, messages
 from junctura.session import cached, run_together, shuffle_partitions
 from junctura.sources.camera_csv import number_lines
@@ -23,8 +25,6 @@ class ExportPublisher:
     else the time of their batch.
     """
 
-    _ORDER = ("file_name", "line_no")
-
     def __init__(self, topics: Topics, quarantine_dir: str, ingest_time: datetime | None = None):
         self.topics = topics
         self.quarantine = BatchLog(topics.spark, quarantine_dir, exports.REJECTED_LINE_SCHEMA)
@@ -35,12 +35,8 @@ class ExportPublisher:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        with cached(exports.split_lines(lines).orderBy(*self._ORDER)) as split:
-            records = exports.well_formed(split)
-            cleaned = exports.clean_records(records, self.ingest_time or datetime.now())
-            encoded = messages.encode_records(cleaned, self._ORDER)
-            self.quarantine.append(exports.malformed(split), batch_id)
-            self.topics.publish(TRAFFIC_TOPIC, encoded, self._ORDER, batch_id)
+        set_aside = partial(self.quarantine.append, batch_id=batch_id)
+        publish_lines(lines, self.topics, set_aside, self.ingest_time or datetime.now(), batch_id)
 
     def current(self) -> DataFrame:
         return self.topics.read(TRAFFIC_TOPIC, "file_name string, line_no bigint")

@@ -29,18 +29,27 @@ class Replay:
         keyed = rows.withColumn("_order", F.expr(order))
         ranged = keyed.withColumn("range", range_slice("_order", range_bounds(keyed, "_order", batches)))
         ranged.drop("_order").write.partitionBy("range").parquet(self._waiting)
+        self._ranges = numbered_folders(self._spark, self._waiting, "range")
         files.make_folder(self._spark, self._released)
         self.stream = self._spark.readStream.schema(rows.schema).parquet(f"{self._released}/*")
         self.settings = StreamSettings(f"{root}/checkpoint", state_partitions=partitions_for(rows))
 
+    def release(self) -> bool:
+        """Put the next range on the stream. Returns False if none was left."""
+        if not self._ranges:
+            return False
+        number = self._ranges.pop(0)
+        files.move(self._spark, f"{self._waiting}/range={number}", f"{self._released}/{number}")
+        return True
+
     def run(self, job: StreamJob, batches: int | None = None) -> None:
         """Start or resume the job, feed it the next ``batches`` (default: all), and stop it."""
         query = job.start(self.stream, self.settings)
         try:
-            for number in numbered_folders(self._spark, self._waiting, "range")[:batches]:
-                files.move(self._spark, f"{self._waiting}/range={number}", f"{self._released}/{number}")
-                query.processAllAvailable()
             query.processAllAvailable()
+            for _ in self._ranges[:batches]:
+                self.release()
+                query.processAllAvailable()
         finally:
             query.stop()
 

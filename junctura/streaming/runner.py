@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     if settings.trigger:
         writer = writer.trigger(**settings.trigger)
-    with _shuffle_width(rows.sparkSession, settings.state_partitions):
+    with _starting, _shuffle_width(rows.sparkSession, settings.state_partitions):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from junctura.sources.camera_csv import CAMERA_FIELDS
 from junctura.sources.tables import SCHEMAS, table_path
 
 
@@ -23,6 +25,21 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    with duckdb_over(data_dir) as connection:
+        return pa.table(connection.sql(sql)).to_pylist()
+
+
+def expected_payload(cleaned: dict) -> dict:
+    """The JSON object that a cleaned camera record is published as."""
+    record = cleaned | {"read_date": cleaned["read_date"].isoformat()}
+    for field in ("volume", "read_month", "read_day", "read_hour"):
+        text = record[field] and record[field].strip(" \t\n\x0b\f\r")
+        is_integer = re.fullmatch("[+-]?[0-9]+", text or "") and -(2**63) <= int(text) < 2**63
+        record[field] = int(text) if is_integer else text
+    return {key: record[field] for field, key in CAMERA_FIELDS.items()}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     return _sorted_rows(frame.toArrow())
