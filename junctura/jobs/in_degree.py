@@ -14,6 +14,7 @@ from junctura.operators.edges import degrees
 from junctura.operators.edges.parsing import parse_edges
 from junctura.operators.edges.runs import parse_pairs
 from junctura.operators.ordering import top_per_group
+from junctura.operators.skew import join_lookup
 from junctura.session import cached, run_together
 from junctura.sources import edge_lists
 from junctura.sources.outputs import VersionedFolder
@@ -164,7 +165,7 @@ def merge_deliveries(
     with work_folder(spark, "deliveries") as work:
         pending = materialize(offered.join(absorbed, _DELIVERY, "left_anti"), work)
         if not pending.isEmpty():
-            new_edges = parse_edges(lines.join(pending, _DELIVERY, "left_semi"))
+            new_edges = parse_edges(join_lookup(lines, pending, _DELIVERY, "left_semi"))
             merged = degrees.merge_in_degrees(stored("nodes", _NODE_SCHEMA), new_edges)
             with table.replace() as path:
                 run_together(

@@ -5,42 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.operators.social.graph import SocialGraph, judge_links
-from junctura.session import cached, run_together
+from junctura.session import run_together
 from junctura.sources import files
 from junctura.sources.outputs import VersionedFolder
 from junctura.sources.tables import SCHEMAS
 
-_LINK_SCHEMA = f"{SCHEMAS['social_links']}, outcome string, src_name string, dst_name string"
-
 
 def load_graph(spark: SparkSession, users_path: str, links_path: str, graph_dir: str) -> DataFrame:
     """Replace the stored graph by the users and links in two Parquet inputs.
 
-    The tables ``users`` (with all their properties), ``relationships`` and ``quarantine`` take
-    the place of the earlier ones in a single step. Returns every link as read back from the
-    last two, with its ``outcome``.
+    The users (with all their properties), the relationships and the quarantine take the place
+    of the earlier ones in a single step. Returns every link as read back from the last two
+    tables, with its ``outcome``.
     """
     files.require_input(spark, users_path, "user input")
     files.require_input(spark, links_path, "link input")
     users = spark.read.parquet(users_path)
     links = spark.read.schema(SCHEMAS["social_links"]).parquet(links_path)
     store = VersionedFolder(spark, graph_dir)
-    with cached(judge_links(users, links)) as judged, store.replace() as path:
+    judged = judge_links(users, links).selectExpr(
+        "*", "if(outcome = 'loaded', 'relationships', 'quarantine') AS table"
+    )
+    with store.replace() as path:
         run_together(
             spark,
             [
                 lambda: users.write.parquet(f"{path}/users"),
-                lambda: judged.where("outcome = 'loaded'").write.parquet(f"{path}/relationships"),
-                lambda: judged.where("outcome != 'loaded'").write.parquet(f"{path}/quarantine"),
+                lambda: judged.write.partitionBy("table").parquet(f"{path}/links"),
             ],
         )
-    current = store.current()
-    reader = spark.read.schema(_LINK_SCHEMA)
-    return reader.parquet(f"{current}/relationships", f"{current}/quarantine")
+    return spark.read.schema(judged.schema).parquet(f"{store.current()}/links").drop("table")
 
 
 def open_graph(spark: SparkSession, graph_dir: str) -> SocialGraph:
     """The stored graph. Its links were checked on loading, so queries skip those joins."""
     current = VersionedFolder(spark, graph_dir).current()
-    links = spark.read.schema(SCHEMAS["social_links"]).parquet(f"{current}/relationships")
+    relationships = f"{current}/links/table=relationships"
+    links = spark.read.schema(SCHEMAS["social_links"]).parquet(relationships)
     return SocialGraph(spark.read.parquet(f"{current}/users"), links, checked=True)

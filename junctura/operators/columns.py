@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for parsed values that are filtered on afterwards.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shield parsed columns that are filtered on afterwards. They move to the end of the row.
 
     Spark moves a filter below a projection by copying the projected expressions into it, which
     repeats the parsing for every mention. A filter cannot move below a one-row generator.
     """
-    packed = rows.withColumn("_row", F.struct(*(c.alias(name) for name, c in columns.items())))
-    return packed.drop(*columns).selectExpr("* EXCEPT (_row)", "inline(array(_row))")
+    packed = rows.selectExpr("*", f"struct({', '.join(columns)}) AS _row").drop(*columns)
+    return packed.selectExpr("* EXCEPT (_row)", "inline(array(_row))")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctura.operators.skew import join_lookup
 from junctura.sources.scratch import materialize
 
 # 2^15 registers give a standard error of 0.6 percent.
@@ -66,7 +67,7 @@ def hub_nodes(edges: DataFrame, one_in: int = 100) -> DataFrame:
         .where(f"edges * {one_in:d} >= total_edges")
     )
     return (
-        bucketed.join(materialize(heavy_buckets), ["dataset", "bucket"])
+        join_lookup(bucketed, materialize(heavy_buckets), ["dataset", "bucket"])
         .groupBy("dataset", F.col("dst").alias("node"), "total_edges")
         .agg(F.expr("count(*) AS approx_in_degree"))
         .where(f"approx_in_degree * {one_in:d} >= total_edges")

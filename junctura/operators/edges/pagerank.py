@@ -15,29 +15,24 @@ iteration is thus one join and one sum, and the shares are worked out once at th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.operators.skew import HotKeys
 from junctura.sources.scratch import materialize, work_folder
 
-# How many iterations are planned together before their results are written.
-STEPS_PER_WRITE = 5
-
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``in_degree`` and ``score`` of every source and target; repeated edges weigh more."""
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     with work_folder(edges.sparkSession, "pagerank") as work:
         links = materialize(edges.groupBy("dataset", "src", "dst").count(), work)
         nodes = materialize(_numbered_nodes(links), work)
         transitions = materialize(_transitions(links, nodes, damping), work)
-        for flows in _flows(nodes, transitions, iterations, work):
-            nodes = nodes.join(flows, "id")
-        nodes = materialize(nodes)
+        nodes = materialize(nodes.join(_flows(nodes, transitions, iterations, work), "id", "left"))
     shares = _uniform_shares(nodes, iterations)
-    score = " + ".join(f"newest_first[{k}] * flow_{k}" for k in range(iterations + 1))
+    score = " + ".join(f"newest_first[{k}] * coalesce(flow_{k}, 0D)" for k in range(iterations + 1))
     scored = HotKeys.find(nodes, "dataset").join(nodes, shares, "dataset")
     return scored.selectExpr("dataset", "node", "in_degree", f"{score} AS score")
 
@@ -53,32 +48,29 @@ def _numbered_nodes(links: DataFrame) -> DataFrame:
 
 
 def _transitions(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``weight`` with which the score of node ``id`` passes to each ``target``.
-
-    Every node also gets a row without weight to itself, along which it keeps its earlier flows.
-    """
+    """The ``weight`` with which the score of node ``id`` passes to each ``target``."""
     hot = HotKeys.find(links, "src", "dst")
     sources = nodes.selectExpr("node AS src", "dataset", "id", "out_degree")
     targets = nodes.selectExpr("node AS dst", "dataset", "id AS target")
     numbered = hot.join(hot.join(links, sources, ["src", "dataset"]), targets, ["dst", "dataset"])
     weight = F.col("count") * damping / F.col("out_degree")
-    staying = nodes.selectExpr("id", "id", "NULL")
-    return numbered.select("id", "target", weight.alias("weight")).union(staying)
+    return numbered.select("id", "target", weight.alias("weight"))
 
 
-def _flows(
-    nodes: DataFrame, transitions: DataFrame, iterations: int, work: str
-) -> Iterator[DataFrame]:
-    """Tables of every node's ``id`` and its flows, each for a few consecutive steps."""
-    flows = nodes
+def _flows(nodes: DataFrame, transitions: DataFrame, iterations: int, work: str) -> DataFrame:
+    """The ``id`` of every target with ``flow_1``, ``flow_2`` and so on; null if nothing arrives."""
+    steps, flow = range(1, iterations + 1), nodes.selectExpr("id", "flow_0 AS flow")
+    spark = nodes.sparkSession
     with HotKeys.find(transitions, "id").repeated_join(transitions, "id") as with_edges:
-        for first in range(1, iterations + 1, STEPS_PER_WRITE):
-            for step in range(first, min(first + STEPS_PER_WRITE, iterations + 1)):
-                sums = [f"sum(if(weight IS NULL, flow_{k}, 0D)) AS flow_{k}" for k in range(first, step)]
-                sums.append(f"sum(coalesce(weight * flow_{step - 1}, 0D)) AS flow_{step}")
-                flows = with_edges(flows).groupBy(F.expr("target AS id")).agg(*map(F.expr, sums))
-            flows = materialize(flows, work)
-            yield flows
+        for step in steps:
+            targets = with_edges(flow).groupBy(F.expr("target AS id"))
+            path = f"{work}/flows/step={step}"
+            targets.agg(F.expr("sum(flow * weight) AS flow")).write.parquet(path)
+            flow = spark.read.schema("id bigint, flow double").parquet(path)
+    history = spark.read.schema("id bigint, flow double, step int").parquet(f"{work}/flows")
+    # A step has each node once, so there is nothing to combine before this shuffle.
+    by_node = history.repartition("id").groupBy("id")
+    return by_node.agg(*(F.expr(f"sum(flow) FILTER (WHERE step = {k}) AS flow_{k}") for k in steps))
 
 
 def _uniform_shares(nodes: DataFrame, iterations: int) -> DataFrame:
@@ -86,7 +78,7 @@ def _uniform_shares(nodes: DataFrame, iterations: int) -> DataFrame:
 
     ``mass[k]`` is the graph's whole ``flow_k``, so ``mass[0]`` is its number of nodes.
     """
-    masses = ", ".join(f"sum(flow_{k})" for k in range(iterations + 1))
+    masses = ", ".join(f"coalesce(sum(flow_{k}), 0D)" for k in range(iterations + 1))
     flowing = "aggregate(transform(earlier, (share, k) -> share * mass[k + 1]), 0D, (a, b) -> a + b)"
     shares = f"""aggregate(
         mass,

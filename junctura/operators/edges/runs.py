@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.numbers import ratio_or_zero
-from junctura.operators.columns import with_columns_once
+from junctura.operators.columns import computed_once
+from junctura.operators.skew import HotKeys
 
 BASELINE = "baseline"
 CANDIDATE = "candidate"
@@ -26,6 +27,11 @@ _IS_OUTPUT_FILE = "startswith(file_name, 'part-')"
 _IS_PAIR = "degree IS NOT NULL AND node_count IS NOT NULL"
 
 
+def _join_by_graph(rows: DataFrame, per_graph: DataFrame, on: list[str]) -> DataFrame:
+    """Join on keys that begin with ``dataset``. One graph may have most of the rows."""
+    return HotKeys.find(rows, "dataset").join(rows, per_graph, on)
+
+
 def _with_pair(lines: DataFrame) -> DataFrame:
     is_tuple = F.col("line_text").rlike(r"^\s*+\(")
     numbers = {
@@ -34,7 +40,8 @@ def _with_pair(lines: DataFrame) -> DataFrame:
         )
         for group, name in enumerate(["degree", "node_count"], start=1)
     }
-    return with_columns_once(lines, {name: n.try_cast("bigint") for name, n in numbers.items()})
+    typed = lines.withColumns({name: text.try_cast("bigint") for name, text in numbers.items()})
+    return computed_once(typed, *numbers)
 
 
 def parse_pairs(lines: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def newest_pairs(run_lines: DataFrame) -> DataFrame:
     output = run_lines.where(_IS_OUTPUT_FILE).drop("file_name")
     runs = output.select(*_RUN).distinct()
     newest = runs.groupBy("dataset", "engine_name").agg(F.max("run_stamp").alias("run_stamp"))
-    return parse_pairs(output.join(newest, _RUN, "left_semi"))
+    return parse_pairs(_join_by_graph(output, newest, _RUN))
 
 
 def side_by_side(pairs: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE) -> DataFrame:
@@ -81,18 +88,11 @@ def side_by_side(pairs: DataFrame, baseline: str = BASELINE, candidate: str = CA
     )
 
 
-def _with_sides_present(sides: DataFrame, rows: DataFrame) -> DataFrame:
-    present = sides.groupBy("dataset").agg(
-        F.expr("max(baseline_lines) > 0 AS has_baseline"),
-        F.expr("max(candidate_lines) > 0 AS has_candidate"),
-    )
-    return rows.join(present, "dataset")
-
-
 def pair_mismatches(sides: DataFrame) -> DataFrame:
     """The pairs that the sides hold unequally often, for graphs that both have results for."""
-    unequal = _with_sides_present(sides, sides.where("baseline_lines != candidate_lines"))
-    return unequal.where("has_baseline AND has_candidate").select(*sides.columns)
+    has_both = F.expr("max(baseline_lines) > 0 AND max(candidate_lines) > 0 AS has_both")
+    compared = sides.groupBy("dataset").agg(has_both).where("has_both").drop("has_both")
+    return _join_by_graph(sides.where("baseline_lines != candidate_lines"), compared, ["dataset"])
 
 
 def preferred_pairs(pairs: DataFrame, first: str = BASELINE, second: str = CANDIDATE) -> DataFrame:
@@ -100,7 +100,7 @@ def preferred_pairs(pairs: DataFrame, first: str = BASELINE, second: str = CANDI
     engine = F.col("engine_name")
     usable = pairs.where(engine.isin(first, second)).withColumn("is_first", engine == first)
     chosen = usable.groupBy("dataset").agg(F.max("is_first").alias("is_first"))
-    return usable.join(chosen, ["dataset", "is_first"], "left_semi").drop("is_first")
+    return _join_by_graph(usable, chosen, ["dataset", "is_first"]).drop("is_first")
 
 
 def common_degree_differences(sides: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def common_degree_differences(sides: DataFrame) -> DataFrame:
         F.expr("max(abs(difference)) AS max_abs_difference"),
         F.expr("avg(abs(difference)) AS mean_abs_difference"),
     )
-    return common.join(spread, "dataset")
+    return _join_by_graph(common, spread, ["dataset"])
 
 
 def compare_runs(sides: DataFrame) -> DataFrame:

@@ -75,17 +75,21 @@ def with_position(rows: DataFrame, key: str, limit: int | None = None) -> DataFr
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: str, piece: Column, sums: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: str, piece: Column | None, sums: Mapping[str, str]
 ) -> DataFrame:
     """Add running sums per group. ``sums`` maps each new column to the SQL value it adds up.
 
-    ``piece`` must not fall as ``order`` rises. It cuts a large group into pieces that are
-    summed apart; each piece then receives the total of the pieces before it.
+    ``piece``, needed only if a group is large, must not fall as ``order`` rises. It cuts groups
+    into pieces that are summed apart; each then receives the total of the pieces before it.
     """
+    group, so_far = ", ".join(keys), f"ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    if piece is None:
+        whole = f"PARTITION BY {group} {so_far}"
+        return rows.withColumns({n: F.expr(f"sum({v}) OVER ({whole})") for n, v in sums.items()})
     pieces = rows.withColumn("_piece", piece)
-    group = ", ".join(keys)
-    earlier = f"PARTITION BY {group} ORDER BY _piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    within = f"PARTITION BY {group}, _piece ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {group} ORDER BY _piece {before}"
+    within = f"PARTITION BY {group}, _piece {so_far}"
     carried = (
         pieces.groupBy(*keys, "_piece")
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))

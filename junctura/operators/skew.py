@@ -18,6 +18,9 @@ DEFAULT_MIN_BYTES = 8 << 20
 # How many rows per shuffle partition are looked at to tell which keys are hot.
 PROBES_PER_SLICE = 1000
 
+# The largest written table, in compressed bytes, that is copied to every executor.
+MAX_BROADCAST_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -86,3 +89,14 @@ class HotKeys:
             return few
         last_salt = F.when(self._is_hot(key), self.slices - 1).otherwise(0)
         return few.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def join_lookup(many: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a written ``table`` that is usually tiny, on keys that are few and therefore hot.
+
+    The table is broadcast if its files are small enough. If not, the join is salted.
+    """
+    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+        return many.join(F.broadcast(table), list(on), how)
+    many, table = (rows.withColumn("_key", F.xxhash64(*on)) for rows in (many, table))
+    return HotKeys.find(many, "_key").join(many, table, ["_key", *on], how).drop("_key")

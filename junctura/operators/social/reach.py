@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from junctura.operators.skew import HotKeys
+from junctura.operators.skew import HotKeys, join_lookup
 from junctura.operators.social.graph import FOLLOWS, SocialGraph
 from junctura.operators.social.paths import near_distances
 from junctura.session import shuffle_partitions
@@ -120,8 +120,8 @@ def _with_reach_beyond_hubs(follows: Follows, own: DataFrame, from_hubs: DataFra
         .where("shared_hops IS NULL OR hops < shared_hops")
         .selectExpr("user_id", "stack(2, hops, 1L, shared_hops, -1L) AS (hops, users)")
     )
-    inherited = gates.join(materialize(behind), "gates").select("user_id", "shared_hops", "count")
-    return corrections.union(inherited)
+    inherited = join_lookup(gates, materialize(behind), ["gates"])
+    return corrections.union(inherited.select("user_id", "shared_hops", "count"))
 
 
 def estimate_audience(graph: SocialGraph, rel_type: str = FOLLOWS, max_hops: int = 3) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junctura.operators.ordering import top_per_group
+from junctura.operators.skew import join_lookup
 from junctura.operators.social.graph import FOLLOWS, SocialGraph
 from junctura.operators.social.reach import Follows
 from junctura.sources.scratch import materialize
@@ -107,8 +108,8 @@ def _hub_contenders(
             for shared in (["hubs"], ["hubs", "city"])
         )
         shortlisted = anywhere.union(nearby)
-    in_full = users.where(f"needed > {SHORTLIST_LENGTH}").join(offered, "hubs")
-    return shortlisted.union(in_full.select(*PAIR))
+    avid = materialize(users.where(f"needed > {SHORTLIST_LENGTH}"))
+    return shortlisted.union(join_lookup(offered, avid, ["hubs"]).select(*PAIR))
 
 
 def _shortlist(
@@ -121,4 +122,4 @@ def _shortlist(
     """Give each user the ``needed`` first places in every stratum of their ``shared`` ranking."""
     ranked = top_per_group(offered, [*shared, *strata], [*order, "other_id"], SHORTLIST_LENGTH)
     places = users.selectExpr("user_id", *shared, "explode(sequence(1, int(needed))) AS place")
-    return places.join(materialize(ranked), [*shared, "place"]).select(*PAIR)
+    return join_lookup(places, materialize(ranked), [*shared, "place"]).select(*PAIR)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.operators.ordering import range_bounds, range_slice, with_position, with_running_sums
+from junctura.operators.skew import HotKeys
 from junctura.operators.traffic.readings import usable_readings
 from junctura.operators.traffic.volumes import SENSOR_HOUR
 
@@ -15,9 +16,16 @@ SNAPSHOTS_PER_PIECE = 10_000
 _RUNNING = ("running_total", "running_count", "running_total / running_count AS running_average")
 
 
+def _has_crowded_hour(readings: DataFrame) -> bool:
+    """Whether one sensor's hour is too large for one task, as when its clock is stuck."""
+    groups = usable_readings(readings).withColumn("_group", F.xxhash64(*SENSOR_HOUR))
+    return bool(HotKeys.find(groups, "_group").values)
+
+
 def rolling_hourly(readings: DataFrame) -> DataFrame:
     """The running total, count and mean of a sensor's hour after each usable reading."""
-    piece = range_slice("seq", range_bounds(readings, "seq"))
+    crowded = _has_crowded_hour(readings)
+    piece = range_slice("seq", range_bounds(readings, "seq")) if crowded else None
     usable = usable_readings(readings).select("seq", *SENSOR_HOUR, "volume")
     sums = {"running_total": "volume", "running_count": "1"}
     running = with_running_sums(usable, SENSOR_HOUR, "seq", piece, sums)
@@ -34,7 +42,8 @@ def snapshot_changes(readings: DataFrame, every: int = 50) -> DataFrame:
         .groupBy(F.expr(f"(position - 1) div {every:d} + 1 AS snapshot_no"), *SENSOR_HOUR)
         .agg(F.expr("sum(volume) AS volume"), F.expr("count(*) AS records"))
     )
-    piece = F.expr(f"snapshot_no div {SNAPSHOTS_PER_PIECE}")
+    crowded = _has_crowded_hour(readings)
+    piece = F.expr(f"snapshot_no div {SNAPSHOTS_PER_PIECE}") if crowded else None
     sums = {"running_total": "volume", "running_count": "records"}
     running = with_running_sums(changes, SENSOR_HOUR, "snapshot_no", piece, sums)
     return running.selectExpr("snapshot_no", *SENSOR_HOUR, *_RUNNING)

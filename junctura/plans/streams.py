@@ -24,14 +24,19 @@ from junctura.streaming import delivery, feeds, live_metrics
 from junctura.streaming.consumer import MetricsConsumer
 from junctura.streaming.live_degrees import LiveDistribution
 from junctura.streaming.replay import DEFAULT_BATCHES, Replay, backfill
-from junctura.streaming.runner import StreamJob
 
 _WITH_MESSAGE_METRICS = f"""{WITH_DECODED},
 usable AS (SELECT * FROM decoded WHERE reason IS NULL), {METRICS_OF_USABLE}"""
 
 
-def _over_readings(job: StreamJob, spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return backfill(job, read_table(spark, data_dir, "sensor_readings"), "seq", batches)
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sensor_readings")
+
+
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings without the fields that no metric uses, which need not be replayed."""
+    unused = ("sent_at", "record_id", "read_date", "direction", "movement", "heavy_vehicle")
+    return _readings(spark, data_dir).drop(*unused)
 
 
 def traffic_metrics_stream_job(
@@ -105,7 +110,7 @@ def stream_hourly_metrics(
 ) -> DataFrame:
     """Keep hourly totals and means live, with a snapshot of all groups after every batch."""
     job = live_metrics.HourlySnapshots(spark, scratch_path(spark, "hourly"))
-    return _over_readings(job, spark, data_dir, batches)
+    return backfill(job, _counts(spark, data_dir), "seq", batches)
 
 
 STREAM_HOURLY_METRICS_SQL = HOURLY_METRICS_SQL
@@ -114,7 +119,7 @@ STREAM_HOURLY_METRICS_SQL = HOURLY_METRICS_SQL
 def stream_daily_peak(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Keep each day's peak hour across all sensors current as readings arrive."""
     job = live_metrics.LiveDailyPeaks(spark, scratch_path(spark, "peaks"))
-    return _over_readings(job, spark, data_dir, batches)
+    return backfill(job, _counts(spark, data_dir), "seq", batches)
 
 
 STREAM_DAILY_PEAK_SQL = f"{WITH_READINGS} SELECT * EXCLUDE (active_sensors_count) FROM peaks"
@@ -123,7 +128,7 @@ STREAM_DAILY_PEAK_SQL = f"{WITH_READINGS} SELECT * EXCLUDE (active_sensors_count
 def stream_availability(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Keep each sensor's availability for the day so far current as readings arrive."""
     job = live_metrics.LiveAvailability(spark, scratch_path(spark, "availability"))
-    return _over_readings(job, spark, data_dir, batches)
+    return backfill(job, _counts(spark, data_dir), "seq", batches)
 
 
 STREAM_AVAILABILITY_SQL = f"""{WITH_READINGS}
@@ -135,7 +140,7 @@ def stream_critical_alerts(
 ) -> DataFrame:
     """Alert once, as soon as a sensor's day falls below 50 percent, and track its recovery."""
     job = live_metrics.CriticalAlerts(spark, scratch_path(spark, "alerts"))
-    return _over_readings(job, spark, data_dir, batches)
+    return backfill(job, _counts(spark, data_dir), "seq", batches)
 
 
 STREAM_CRITICAL_ALERTS_SQL = f"""{WITH_READINGS}
@@ -153,7 +158,7 @@ def stream_upsert_restart(
 ) -> DataFrame:
     """Upsert streamed hourly metrics into the hourly table, stopping and resuming on the way."""
     store = working_copy(spark, data_dir, HOURLY)
-    replay = Replay(read_table(spark, data_dir, "sensor_readings"), "seq", batches)
+    replay = Replay(_counts(spark, data_dir), "seq", batches)
     replay.run(live_metrics.HourlyUpserts(store), batches // 2)
     replay.run(live_metrics.HourlyUpserts(store))
     return store.table(HOURLY).read().drop("created_at")
@@ -167,7 +172,7 @@ def stream_late_readings(
 ) -> DataFrame:
     """Close hourly totals a day after each hour ends, diverting and counting later readings."""
     job = delivery.ClosingHours(spark, scratch_path(spark, "closing"), allowed_delay_hours)
-    return _over_readings(job, spark, data_dir, batches)
+    return backfill(job, _readings(spark, data_dir), "seq", batches)
 
 
 STREAM_LATE_READINGS_SQL = f"""{WITH_READINGS}
@@ -185,7 +190,7 @@ def stream_dedup_readings(
     """Remove resent records from a stream that delivers each reading at least once."""
     job = delivery.FirstDeliveries(spark, scratch_path(spark, "first-deliveries"))
     event_time = ("read_year", "read_month", "read_day", "read_hour")
-    passed = _over_readings(job, spark, data_dir, batches)
+    passed = backfill(job, _readings(spark, data_dir), "seq", batches)
     return passed.select("seq", "sent_at", "record_id", "device_id", "volume", *event_time)
 
 

@@ -71,19 +71,23 @@ class ClosingHours:
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
         closes_at = hour_start(F.col("metric_date"), F.col("metric_hour") + 1 + self.allowed_delay_hours)
         judged = usable_readings(source).withColumn("late", F.col("sent_at") > closes_at)
-        return start_stream(judged, self._write, settings)
+        counted = judged.selectExpr(
+            *SENSOR_HOUR,
+            *(f"{value} AS {name}" for name, value in self._COUNTERS.items()),
+            f"if(late, struct({', '.join(source.columns)}), NULL) AS late_reading",
+        )
+        return start_stream(counted, self._write, settings)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            late = batch.where("late").drop("late", "metric_date", "metric_hour")
+            late = batch.where("late_records > 0").select("late_reading.*")
             log.info("batch %d has %d late readings", batch_id, late.count())
-            counted = batch.withColumns({name: F.expr(v) for name, v in self._COUNTERS.items()})
             sums = [F.expr(f"sum({name}) AS {name}") for name in self._COUNTERS]
             run_together(
                 batch.sparkSession,
                 [
                     lambda: self.late_readings.append(late, batch_id),
-                    lambda: self.totals.accumulate(counted, sums, batch_id),
+                    lambda: self.totals.accumulate(batch, sums, batch_id),
                 ],
             )
 

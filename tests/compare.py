@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,12 @@ def expected_payload(cleaned: dict) -> dict:
     return {key: record[field] for field, key in CAMERA_FIELDS.items()}
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     return _sorted_rows(frame.toArrow())

@@ -6,10 +6,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from junctura.operators import ordering
+from junctura.operators import ordering, skew
 from junctura.operators.skew import HotKeys
+from junctura.sources.scratch import materialize
 from tests.build import frame, session_settings
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 @pytest.mark.parametrize("limit", [None, 0, 1, 137, 10_000])
@@ -63,3 +64,12 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, lopsided, as_if_large):
         joined = HotKeys.find(lopsided, "k").join(lopsided, spark.range(9).toDF("k"), "k", "left")
         per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < 150
+
+
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, lopsided, as_if_large, monkeypatch):
+    table = materialize(spark.range(9).selectExpr("id AS k", "-id AS other"))
+    small = skew.join_lookup(lopsided, table, ["k"])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
+    large = skew.join_lookup(lopsided, table, ["k"])
+    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert rows_of(small) == rows_of(large) == rows_of(lopsided.join(table, "k"))

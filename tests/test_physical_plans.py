@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from junctura.plans.catalog import QUERIES
 from tests.build import session_settings
+from tests.compare import plan_of
 
 
 @pytest.fixture
 def plan(spark, generated_dir, as_if_large):
     def explained(name: str, **options) -> str:
         whole = {"spark.sql.maxMetadataStringLength": "10000"}
-        with session_settings(spark, whole), redirect_stdout(StringIO()) as text:
-            QUERIES[name](spark, generated_dir, **options).explain()
-        return text.getvalue()
+        with session_settings(spark, whole):
+            return plan_of(QUERIES[name](spark, generated_dir, **options))
 
     return explained
 

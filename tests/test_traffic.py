@@ -15,9 +15,10 @@ from junctura.operators.traffic import availability, history, models, volumes
 from junctura.operators.traffic.readings import usable_readings
 from junctura.plans import metric_tables as table_queries
 from junctura.plans import traffic_metrics as queries
+from junctura.plans.catalog import QUERIES, defining_sql
 from junctura.sources.metric_store import MetricStore
-from tests.build import frame, reading
-from tests.compare import assert_matches_sql, rows_of, sql_rows
+from tests.build import frame, reading, write_tables
+from tests.compare import assert_matches_sql, plan_of, rows_of, sql_rows
 
 DAY = date(2025, 2, 3)
 
@@ -38,10 +39,14 @@ def test_a_day_in_progress_rates_better_than_the_full_day(spark):
     assert rows_of(closed) == [(DAY, 1, 24, 3, Decimal("12.5"), "CRITICAL", 0, 4)]
 
 
-def test_snapshots_add_up_across_pieces(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("name", ["rolling_hourly_average", "hourly_snapshot_changes"])
+def test_the_hour_of_a_stuck_clock_is_summed_in_pieces(spark, tmp_path, as_if_large, monkeypatch, name):
     monkeypatch.setattr(history, "SNAPSHOTS_PER_PIECE", 2)
-    changes = queries.hourly_snapshot_changes(spark, awkward_dir)
-    assert_matches_sql(changes, queries.HOURLY_SNAPSHOT_CHANGES_SQL, awkward_dir)
+    rows = [reading(n * n, hour=n % 2 and n % 25, volume=n % 7 - 1) for n in range(600)]
+    data_dir = write_tables(tmp_path, {"sensor_readings": rows})
+    result = QUERIES[name](spark, data_dir)
+    assert "_piece" in plan_of(result)
+    assert_matches_sql(result, defining_sql(name), data_dir)
 
 
 def test_dashboard_series_come_in_order(spark, generated_dir):
