@@ -143,7 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in positional:
-            sub.add_argument(argument, help=_TOPICS_HELP if argument in ("source", "topics") else "")
+            is_address = argument in ("source", "topics")
+            sub.add_argument(argument, help=_TOPICS_HELP if is_address else None)
         sub.set_defaults(run=run)
         return sub
 

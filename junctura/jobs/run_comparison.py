@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.operators.edges import runs
 from junctura.sources.outputs import VersionedFolder
-from junctura.sources.saved_runs import read_saved_runs
+from junctura.sources.saved_runs import read_saved_runs, saved_datasets
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def compare_saved_runs(
 ) -> Comparison:
     """Compare the newest runs of two implementations, for the named graphs or for all.
 
-    The comparison replaces the table in ``output_dir``. A named graph for which neither
+    The comparison replaces the table in ``output_dir``. A graph for which neither
     implementation has a readable result is reported, and the others are still compared.
     """
     pairs = runs.newest_pairs(read_saved_runs(spark, results_dir, datasets))
@@ -40,10 +40,9 @@ def compare_saved_runs(
     with output.replace() as path:
         comparison.write.parquet(path)
     table = spark.read.schema(comparison.schema).parquet(output.current())
-    without_results = []
-    if datasets is not None:
-        compared = {row.dataset for row in table.select("dataset").distinct().collect()}
-        without_results = sorted(set(datasets) - compared)
+    expected = saved_datasets(spark, results_dir) if datasets is None else datasets
+    compared = table.where("metric = 'entries'").select("dataset").collect()
+    without_results = sorted(set(expected) - {row.dataset for row in compared})
     for dataset in without_results:
         log.warning("no results for %s in %s", dataset, results_dir)
     return Comparison(table, without_results)

@@ -74,7 +74,9 @@ def highlights(
     }
     graph = Window.partitionBy("dataset")
     places = {name: F.row_number().over(graph.orderBy(*by)) for name, (_, by) in lists.items()}
-    listed = " OR ".join(f"(list_name = '{name}' AND place <= {n:d})" for name, (n, _) in lists.items())
+    listed = " OR ".join(
+        f"(list_name = '{name}' AND place <= {length:d})" for name, (length, _) in lists.items()
+    )
     return (
         distribution.withColumns(places)
         .unpivot(["dataset", "degree", "node_count"], list(lists), "list_name", "place")

@@ -79,7 +79,8 @@ def _uniform_shares(nodes: DataFrame, iterations: int) -> DataFrame:
     ``mass[k]`` is the graph's whole ``flow_k``, so ``mass[0]`` is its number of nodes.
     """
     masses = ", ".join(f"coalesce(sum(flow_{k}), 0D)" for k in range(iterations + 1))
-    flowing = "aggregate(transform(earlier, (share, k) -> share * mass[k + 1]), 0D, (a, b) -> a + b)"
+    parts = "transform(earlier, (share, k) -> share * mass[k + 1])"
+    flowing = f"aggregate({parts}, 0D, (a, b) -> a + b)"
     shares = f"""aggregate(
         mass,
         CAST(array() AS array<double>),

@@ -45,7 +45,9 @@ def trend_curve(fits: DataFrame, points: int = 50) -> DataFrame:
     )
 
 
-def fit_tail(distribution: DataFrame, min_tail_nodes: int = 10, block_size: int = 1024) -> DataFrame:
+def fit_tail(
+    distribution: DataFrame, min_tail_nodes: int = 10, block_size: int = 1024
+) -> DataFrame:
     """Where each graph's power-law tail begins, and its exponent.
 
     The method is that of Clauset, Shalizi and Newman (2009): every degree is tried as the

@@ -72,7 +72,9 @@ def newest_pairs(run_lines: DataFrame) -> DataFrame:
     return parse_pairs(_join_by_graph(output, newest, _RUN))
 
 
-def side_by_side(pairs: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE) -> DataFrame:
+def side_by_side(
+    pairs: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
+) -> DataFrame:
     """How often each of two implementations reports each pair.
 
     This lines the sides up without a join, and a line repeated any number of times is one row.
@@ -164,7 +166,8 @@ def compare_runs(sides: DataFrame) -> DataFrame:
         .selectExpr(
             "dataset",
             "identical",
-            f"stack(5, {', '.join(exact)}, {mean}) AS (metric, baseline_value, candidate_value, same)",
+            f"stack(5, {', '.join(exact)}, {mean})"
+            " AS (metric, baseline_value, candidate_value, same)",
         )
         .selectExpr(
             "dataset",

@@ -49,4 +49,5 @@ def fit_logistic(
             zeros = Matrices.dense(1, len(features), [0.0] * len(features))
             learner.setLowerBoundsOnCoefficients(zeros)
         model = learner.fit(cells.withColumn("features", array_to_vector(F.col("values"))))
-        return LogisticModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+        weights = model.coefficients.toArray().tolist()
+        return LogisticModel(model.intercept, dict(zip(features, weights)))

@@ -15,8 +15,9 @@ from junctura.session import cached, estimated_bytes, partitions_for, shuffle_pa
 MIN_BYTES_SETTING = "spark.junctura.skew.minBytes"
 DEFAULT_MIN_BYTES = 8 << 20
 
-# How many rows per shuffle partition are looked at to tell which keys are hot.
-PROBES_PER_SLICE = 1000
+# Hot keys are told from a sample of this size, or of this share of a very large table.
+SAMPLE_BYTES = 1 << 20
+MIN_SAMPLE_SHARE = 0.001
 
 # The largest written table, in compressed bytes, that is copied to every executor.
 MAX_BROADCAST_BYTES = 8 << 20
@@ -36,20 +37,28 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """The values that occur more often in ``columns`` than a shuffle partition has rows.
+        """The values that hold more of ``columns`` than one shuffle partition's fair share.
 
         Each column has room for only as many of them as there are partitions, which bounds
         what is collected. A sample is enough: it decides the layout of a join, not its result.
         """
-        spark = rows.sparkSession
-        if estimated_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
+        spark, size = rows.sparkSession, estimated_bytes(rows)
+        if size <= int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
             return cls()
         slices = shuffle_partitions(spark)
-        probes = min(total := rows.count(), slices * PROBES_PER_SLICE)
-        sample = rows.select(*columns).sample(probes / max(total, 1), seed=1)
-        counts = sample.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
-        hot = counts.where(F.col("count") * slices > probes)
-        return cls(tuple(row.key for row in hot.collect()), slices)
+        room = slices * len(columns)
+        commonest = (
+            rows.select(*columns)
+            .sample(min(max(SAMPLE_BYTES / size, MIN_SAMPLE_SHARE), 1.0), seed=1)
+            .selectExpr(f"explode(array({', '.join(columns)})) AS key")
+            .rollup("key")
+            .agg(F.expr("count(*) AS rows"), F.expr("grouping(key) = 1 AS is_total"))
+            .orderBy(F.desc("rows"))
+            .take(room + 1)
+        )
+        total = max((row.rows for row in commonest), default=0)
+        hot = (row.key for row in commonest if not row.is_total and row.rows * room > total)
+        return cls(tuple(hot), slices)
 
     def join(
         self, many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -91,7 +100,12 @@ class HotKeys:
         return few.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def join_lookup(many: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+NO_HOT_KEYS = HotKeys()
+
+
+def join_lookup(
+    many: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join to a written ``table`` that is usually tiny, on keys that are few and therefore hot.
 
     The table is broadcast if its files are small enough. If not, the join is salted.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from junctura.functions.text import or_unknown
 from junctura.operators.edges.degrees import degree_distribution
-from junctura.operators.skew import HotKeys
+from junctura.operators.skew import NO_HOT_KEYS, HotKeys
 from junctura.sources.scratch import materialize
 
 FOLLOWS = "FOLLOWS"
@@ -44,7 +44,9 @@ class SocialGraph:
     def links(self) -> DataFrame:
         return self.only_users(self.raw_links, ENDS, self.hot)
 
-    def only_users(self, rows: DataFrame, ends: Sequence[str], hot: HotKeys = HotKeys()) -> DataFrame:
+    def only_users(
+        self, rows: DataFrame, ends: Sequence[str], hot: HotKeys = NO_HOT_KEYS
+    ) -> DataFrame:
         """Keep the rows whose link ``ends`` are users."""
         for end in () if self._checked else ends:
             rows = hot.join(rows, self.users.selectExpr(f"user_id AS {end}"), end)
@@ -114,7 +116,7 @@ def symmetric_closure(links: DataFrame) -> DataFrame:
 
 
 def preview(graph: SocialGraph, limit: int = 50) -> DataFrame:
-    """The first user-link-user matches by ``rel_id``, in either direction, with names and cities."""
+    """The first user-link-user matches by ``rel_id``, either way, with names and cities."""
     earliest = graph.raw_links.orderBy("rel_id").limit(limit * PREVIEW_MARGIN)
     first = materialize(graph.only_users(earliest, ENDS))
     if first.count() < limit:

@@ -14,12 +14,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctura.operators.skew import HotKeys
+from junctura.operators.skew import NO_HOT_KEYS, HotKeys
 from junctura.operators.social.graph import FRIENDS_WITH, SocialGraph, symmetric_closure
 from junctura.sources.scratch import materialize, work_folder
 
 # Takes edges (``node``, ``neighbour``, ``weight``; both directions), their hot nodes and the
-# number of the pass. Returns ``node`` and its group's ``label`` for every node that can still merge.
+# number of the pass. Returns the group's ``label`` for every ``node`` that can still merge.
 Chooser = Callable[[DataFrame, HotKeys, int], DataFrame]
 
 
@@ -31,7 +31,9 @@ def components(graph: SocialGraph, rel_type: str = FRIENDS_WITH) -> DataFrame:
         return _members(graph, labels).toDF("user_id", "component_id", "component_size")
 
 
-def communities(graph: SocialGraph, rel_type: str = FRIENDS_WITH, refinements: int = 2) -> DataFrame:
+def communities(
+    graph: SocialGraph, rel_type: str = FRIENDS_WITH, refinements: int = 2
+) -> DataFrame:
     """Every user's closely knit community, named by its smallest user, and its size.
 
     Groups merge as long as any two are linked more than their sizes predict, which is when
@@ -41,8 +43,9 @@ def communities(graph: SocialGraph, rel_type: str = FRIENDS_WITH, refinements: i
     with work_folder(graph.users.sparkSession, "communities") as work:
         edges = materialize(_undirected_edges(graph, rel_type), work)
         total, hot = edges.count(), HotKeys.find(edges, "node")
-        merged = _contract(edges, partial(_join_closest_neighbour, total), work, keep_inner_edges=True)
-        nodes = _renamed(_degrees(edges).selectExpr("*", "node AS label"), "label", merged, HotKeys())
+        choose = partial(_join_closest_neighbour, total)
+        merged = _contract(edges, choose, work, keep_inner_edges=True)
+        nodes = _renamed(_degrees(edges).selectExpr("*", "node AS label"), "label", merged)
         for _ in range(refinements):
             nodes = _move_to_best_community(edges, materialize(nodes, work), hot, total)
         members = _members(graph, nodes.select("node", "label"))
@@ -52,7 +55,7 @@ def communities(graph: SocialGraph, rel_type: str = FRIENDS_WITH, refinements: i
 def community_summary(
     graph: SocialGraph, members: DataFrame, rel_type: str = FRIENDS_WITH
 ) -> DataFrame:
-    """Per community with links: those inside it, those leaving it, and its part of the modularity."""
+    """Per community with links: those inside, those leaving, and its part of the modularity."""
     edges = _undirected_edges(graph, rel_type)
     for end, name in (("node", "community_id"), ("neighbour", "other_id")):
         labels = members.selectExpr(f"user_id AS {end}", f"community_id AS {name}")
@@ -102,14 +105,19 @@ def _contract(edges: DataFrame, choose: Chooser, work: str, keep_inner_edges: bo
 def _members(graph: SocialGraph, labels: DataFrame) -> DataFrame:
     """Every user with the smallest user and the size of their group."""
     users = graph.users.selectExpr("user_id", "user_id AS label")
-    members = materialize(_renamed(users, "label", labels, HotKeys()))
-    groups = members.groupBy("label").agg(F.expr("min(user_id) AS first"), F.expr("count(*) AS size"))
+    members = materialize(_renamed(users, "label", labels))
+    groups = members.groupBy("label").agg(
+        F.expr("min(user_id) AS first"), F.expr("count(*) AS size")
+    )
     sized = HotKeys.find(members, "label").join(members, groups, "label")
     return sized.select("user_id", "first", "size")
 
 
-def _renamed(rows: DataFrame, column: str, moves: DataFrame, hot: HotKeys) -> DataFrame:
-    joined = hot.join(rows, moves.toDF(column, "_label"), column, "left")
+def _renamed(
+    rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Replace the nodes in a column by their labels, where they have one."""
+    joined = hot.join(rows, labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -117,7 +125,8 @@ def _join_luckiest_neighbour(edges: DataFrame, hot: HotKeys, number: int) -> Dat
     """Take the name with the lowest hash within two steps, hashed afresh in each pass."""
 
     def luckiest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({number}, label)) AS label"))
+        lowest_hash = F.expr(f"min_by(label, xxhash64({number}, label)) AS label")
+        return offers.groupBy("node").agg(lowest_hash)
 
     near = luckiest(edges.selectExpr("node", "explode(array(node, neighbour)) AS label"))
     return luckiest(hot.join(edges, near.toDF("neighbour", "label"), "neighbour"))
@@ -154,7 +163,9 @@ def _join_closest_neighbour(total: int, edges: DataFrame, hot: HotKeys, number:
     return joined.selectExpr("node", "if(wanted, own_label, wished_label) AS label")
 
 
-def _move_to_best_community(edges: DataFrame, nodes: DataFrame, hot: HotKeys, total: int) -> DataFrame:
+def _move_to_best_community(
+    edges: DataFrame, nodes: DataFrame, hot: HotKeys, total: int
+) -> DataFrame:
     """Give each node the ``label``, its own or a neighbour's, that adds the most modularity."""
     votes = (
         hot.join(edges, nodes.selectExpr("node AS neighbour", "label"), "neighbour")

@@ -44,7 +44,7 @@ def _in_share(percent: int, *columns: str) -> Column:
 
 
 def candidate_features(graph: SocialGraph, pairs: DataFrame, limit: int) -> DataFrame:
-    """The candidates of every user with their features, taking ``pairs`` as all that is followed."""
+    """Every user's candidates with their features, taking ``pairs`` as all that is followed."""
     follows = Follows.of(pairs, graph.hot)
     popularity = follows.pairs.groupBy(F.expr("dst_id AS user_id")).agg(
         F.expr("round(ln(count(*)), 1) AS popularity")

@@ -27,18 +27,20 @@ _KEYS = ["start_id", "user_id"]
 
 
 def walk_counts(graph: SocialGraph, starts: DataFrame, rel_type: str, hops: int) -> list[DataFrame]:
-    """For each length from 1 to ``hops``, the ``walks`` from every ``start_id`` to every ``user_id``.
+    """For each length up to ``hops``, the ``walks`` from each ``start_id`` to each ``user_id``.
 
     Each step starts from a written table, so Spark knows its size. While it is small, it is
-    broadcast and the links are scanned but never shuffled.
+    broadcast and the links are scanned but never shuffled. The counts are decimals, because
+    parallel links multiply them.
     """
     links = graph.raw_links.where(F.col("rel_type") == rel_type)
-    walks, by_length = starts.selectExpr("start_id", "start_id AS user_id", "1L AS walks"), []
+    walks = starts.selectExpr("start_id", "start_id AS user_id", "1::decimal(38,0) AS walks")
+    by_length = []
     for hop in range(1, hops + 1):
         longer = (
             graph.hot.join(links, walks.withColumnRenamed("user_id", "src_id"), "src_id")
             .groupBy("start_id", F.expr("dst_id AS user_id"))
-            .agg(F.expr("try_sum(walks) AS walks"))
+            .agg(F.expr("sum(walks) AS walks"))
         )
         walks = graph.only_users(longer, ["user_id"])
         if hop < hops:
@@ -52,13 +54,15 @@ def trail_counts(graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS)
 
     Trails are walks less those that repeat a link. A short walk can do that only through a
     self-link or by going there, back and there again. So the walks to subtract all end at a
-    direct connection, and their number follows from the links between the two ends.
+    direct connection, and their number follows from the links between the two ends. A
+    count beyond 64 bits is null.
     """
     one, two, three = walk_counts(graph, starts, rel_type, COUNTED_HOPS)
     links = graph.raw_links.where(F.col("rel_type") == rel_type)
     loops = links.where("src_id = dst_id").groupBy("src_id").count()
     incoming = links.selectExpr("rel_id", "dst_id AS start_id", "src_id AS user_id")
-    back = graph.hot.join(incoming, starts, "start_id").groupBy(*_KEYS).agg(F.expr("count(*) AS back"))
+    to_starts = graph.hot.join(incoming, starts, "start_id")
+    back = to_starts.groupBy(*_KEYS).agg(F.expr("count(*) AS back"))
     near = one.join(back, _KEYS, "left").join(loops.toDF("user_id", "end_loops"), "user_id", "left")
     near = graph.hot.join(near, loops.toDF("start_id", "start_loops"), "start_id", "left")
     detours = "zeroifnull(start_loops) + zeroifnull(end_loops) + zeroifnull(back)"
@@ -72,7 +76,7 @@ def trail_counts(graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS)
         corrections.union(two.selectExpr(*_KEYS, "0", "walks", "0"))
         .union(three.selectExpr(*_KEYS, "0", "0", "walks"))
         .groupBy(*_KEYS)
-        .agg(*(F.expr(f"sum(paths_{n}) AS paths_{n}") for n in range(1, COUNTED_HOPS + 1)))
+        .agg(*(F.expr(f"try_cast(sum(paths_{n}) AS bigint) AS paths_{n}") for n in (1, 2, 3)))
     )
 
 
@@ -87,7 +91,7 @@ def trail_ends(
     if not 1 <= min_hops <= max_hops:
         raise ValueError(f"not a range of path lengths: {min_hops} to {max_hops}")
     if max_hops <= COUNTED_HOPS:
-        in_range = " OR ".join(f"paths_{n} > 0" for n in range(min_hops, max_hops + 1))
+        in_range = " OR ".join(f"NOT paths_{n} <=> 0" for n in range(min_hops, max_hops + 1))
         return trail_counts(graph, starts, rel_type).where(in_range).select("start_id", "user_id")
     return _long_trail_ends(graph, starts, rel_type, min_hops, max_hops)
 
@@ -159,7 +163,8 @@ def hop_distances(graph: SocialGraph, starts: DataFrame, rel_type: str = FOLLOWS
                         .groupBy("start_id", F.expr("dst_id AS user_id"))
                         .agg(F.expr("min(hops + length) AS hops"))
                     )
-                frontier.join(found, _KEYS, "left_anti").write.parquet(f"{found_path}/depth={depth}")
+                new = frontier.join(found, _KEYS, "left_anti")
+                new.write.parquet(f"{found_path}/depth={depth}")
                 written = spark.read.schema(at_start.schema).parquet(found_path)
                 found = at_start.union(written.drop("depth"))
                 frontier = written.where(f"depth = {depth} AND hops = {depth}").drop("depth")

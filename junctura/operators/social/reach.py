@@ -98,11 +98,12 @@ def _with_reach_beyond_hubs(follows: Follows, own: DataFrame, from_hubs: DataFra
     count, if it finds somebody new or finds them sooner.
     """
     max_hops = max(REACH_COLUMNS)
+    gate = "struct(other_id AS start_id, hops AS to_hub)"
     gates = materialize(
         own.where(follows.is_hub("other_id") & (F.col("hops") < max_hops))
         .union(from_hubs.where("hops = 0"))
         .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(other_id AS start_id, hops AS to_hub))) AS gates"))
+        .agg(F.expr(f"sort_array(collect_list({gate})) AS gates"))
     )
     entries = gates.select("gates").distinct().selectExpr("gates", "inline(gates)")
     shared = materialize(
@@ -136,8 +137,9 @@ def estimate_audience(graph: SocialGraph, rel_type: str = FOLLOWS, max_hops: int
     sketch = F.hll_sketch_agg("src_id", SKETCH_BITS).alias("sketch")
     audience = pairs.groupBy("dst_id").agg(followers, sketch)
     for _ in range(max_hops - 1):
-        passed_on = graph.hot.join(pairs, audience.selectExpr("dst_id AS src_id", "sketch"), "src_id")
-        audience = passed_on.groupBy("dst_id").agg(followers, F.expr("hll_union_agg(sketch) AS sketch"))
+        passed_on = audience.selectExpr("dst_id AS src_id", "sketch")
+        received = graph.hot.join(pairs, passed_on, "src_id").groupBy("dst_id")
+        audience = received.agg(followers, F.expr("hll_union_agg(sketch) AS sketch"))
     return audience.selectExpr(
         "dst_id AS user_id",
         "followers",

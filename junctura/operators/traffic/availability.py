@@ -28,11 +28,20 @@ def reporting_hours(readings: DataFrame) -> DataFrame:
 
 
 def named_reporting_hours(readings: DataFrame) -> DataFrame:
-    """``reporting_hours`` with the name in the sensor's last reading on any date."""
-    days = readings.groupBy(*SENSOR_DAY).agg(
-        hour_set("metric_hour").alias("hours"),
-        F.expr("max_by(intersection_name, seq) AS name"),
-        F.expr("max(seq) AS seq"),
+    """``reporting_hours`` with the name in the sensor's last reading on any date.
+
+    The name is first part of the key: keeping text in an aggregate would sort all readings.
+    """
+    days = (
+        readings.groupBy(*SENSOR_DAY, "intersection_name")
+        .agg(hour_set("metric_hour").alias("hours"), F.expr("max(seq) AS seq"))
+        .repartition("device_id")
+        .groupBy("device_id", "metric_date")
+        .agg(
+            F.expr("bit_or(hours) AS hours"),
+            F.expr("max_by(intersection_name, seq) AS name"),
+            F.expr("max(seq) AS seq"),
+        )
     )
     name = "max_by(name, seq) OVER (PARTITION BY device_id) AS intersection_name"
     return days.selectExpr(*SENSOR_DAY, name, "hours")

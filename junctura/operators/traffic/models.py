@@ -50,7 +50,10 @@ def forecast_hourly(readings: DataFrame, test_days: int = 7) -> DataFrame:
         blended = f"({own} + {prior} * estimate) / (count(known) {group} + {prior})"
         history = history.withColumn("estimate", F.expr(blended))
     return history.where("known IS NULL AND baseline_volume IS NOT NULL").selectExpr(
-        *SENSOR_HOUR, "actual_volume", "baseline_volume", "greatest(estimate, 0) AS predicted_volume"
+        *SENSOR_HOUR,
+        "actual_volume",
+        "baseline_volume",
+        "greatest(estimate, 0) AS predicted_volume",
     )
 
 
@@ -139,7 +142,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
         points = points.withColumn("features", array_to_vector(F.col("profile")))
         assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
     hourly_means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS_PER_DAY))
-    one_row_per_cluster = assigned.groupBy("cluster_no").agg(F.expr(f"array({hourly_means}) AS centre"))
+    centre = F.expr(f"array({hourly_means}) AS centre")
+    one_row_per_cluster = assigned.groupBy("cluster_no").agg(centre)
     squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
     return assigned.join(F.broadcast(one_row_per_cluster), "cluster_no").selectExpr(
         "device_id",

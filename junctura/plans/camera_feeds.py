@@ -83,7 +83,8 @@ WITH bodies AS (
     FROM traffic_messages
 ), fields AS (
     SELECT *, {_json_integer("Year", 2024)} AS y, {_json_integer("Month", 1)} AS m,
-           {_json_integer("Day", 1)} AS d, TRY_CAST({_json_integer("Hour", 0)} AS INT) AS metric_hour,
+           {_json_integer("Day", 1)} AS d,
+           TRY_CAST({_json_integer("Hour", 0)} AS INT) AS metric_hour,
            {_json_integer("ATD Device ID", "NULL")} AS device_id,
            CASE WHEN json_type(body, '$."Intersection Name"') = 'VARCHAR'
                 THEN body ->> '$."Intersection Name"' ELSE 'UNKNOWN' END AS intersection_name,

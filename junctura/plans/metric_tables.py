@@ -135,7 +135,9 @@ METRIC_STORE_RESET_JOB_SQL = " UNION ALL ".join(
 )
 
 
-def upsert_hourly_metrics(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def upsert_hourly_metrics(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """Merge fresh hourly metrics into the hourly table by key; the last write wins."""
     store = working_copy(spark, data_dir, HOURLY)
     metric_tables.upsert_hourly(store, _usable(spark, data_dir), now)
@@ -176,7 +178,9 @@ def upsert_availability(spark: SparkSession, data_dir: str, now: datetime = RUN_
 UPSERT_AVAILABILITY_SQL = _merged(AVAILABILITY, "SELECT * FROM elapsed")
 
 
-def metric_events_publish(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def metric_events_publish(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """Publish a full snapshot of the three metrics as tagged JSON events, and read it back."""
     topics = FolderTopics(spark, scratch_path(spark, "topics"))
     metric_tables.publish_metrics(_usable(spark, data_dir), topics, now)

@@ -75,7 +75,9 @@ SELECT user_name, count(DISTINCT user_id) AS users
 FROM trails JOIN social_users USING (user_id) WHERE len(used) >= 2 GROUP BY ALL"""
 
 
-def direct_connections(spark: SparkSession, data_dir: str, start_name: str = START_NAME) -> DataFrame:
+def direct_connections(
+    spark: SparkSession, data_dir: str, start_name: str = START_NAME
+) -> DataFrame:
     """List a named user's direct connections by relationship type and direction."""
     social = _graph(spark, data_dir)
     return graph.direct_connections(social, social.named(start_name))
@@ -100,7 +102,9 @@ SELECT start_id, user_id, user_name, min(len(used))::INT AS hops
 FROM trails JOIN social_users USING (user_id) GROUP BY ALL HAVING hops >= 2"""
 
 
-def follow_trail_counts(spark: SparkSession, data_dir: str, start_name: str = START_NAME) -> DataFrame:
+def follow_trail_counts(
+    spark: SparkSession, data_dir: str, start_name: str = START_NAME
+) -> DataFrame:
     """Count a named user's paths by length, which shows why direct connections reappear."""
     social = _graph(spark, data_dir)
     return paths.trail_counts(social, social.named(start_name))
@@ -112,7 +116,9 @@ SELECT start_id, user_id, count(*) FILTER (len(used) = 1) AS paths_1,
 FROM trails WHERE len(used) > 0 GROUP BY ALL"""
 
 
-def follow_hop_distances(spark: SparkSession, data_dir: str, start_name: str = START_NAME) -> DataFrame:
+def follow_hop_distances(
+    spark: SparkSession, data_dir: str, start_name: str = START_NAME
+) -> DataFrame:
     """Find everyone a named user reaches over FOLLOWS links, and in how few steps."""
     social = _graph(spark, data_dir)
     return paths.hop_distances(social, social.named(start_name))
@@ -214,7 +220,8 @@ FRIEND_COMPONENTS_SQL = f"""{WITH_LINKS}, labels(user_id, component_id) USING KE
     UNION ALL
     SELECT v_id, min(changed.component_id)
     FROM labels changed JOIN sides ON u_id = changed.user_id AND rel_type = 'FRIENDS_WITH'
-    JOIN recurring.labels known ON known.user_id = v_id AND changed.component_id < known.component_id
+    JOIN recurring.labels known ON known.user_id = v_id
+    WHERE changed.component_id < known.component_id
     GROUP BY v_id
 )
 SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM labels"""

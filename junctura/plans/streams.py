@@ -23,7 +23,7 @@ from junctura.sources.topics import FolderTopics
 from junctura.streaming import delivery, feeds, live_metrics
 from junctura.streaming.consumer import MetricsConsumer
 from junctura.streaming.live_degrees import LiveDistribution
-from junctura.streaming.replay import DEFAULT_BATCHES, Replay, backfill
+from junctura.streaming.replay import BATCHES, Replay, backfill
 
 _WITH_MESSAGE_METRICS = f"""{WITH_DECODED},
 usable AS (SELECT * FROM decoded WHERE reason IS NULL), {METRICS_OF_USABLE}"""
@@ -40,7 +40,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_metrics_stream_job(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Consume camera messages into three empty tables and three topics, and join the tables."""
     root = scratch_path(spark, "consumer")
@@ -58,13 +58,13 @@ FROM hourly JOIN peaks USING (metric_date) JOIN elapsed USING (metric_date, devi
 
 
 def traffic_final_flush_job(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Close a consumer run with a batch still waiting, and restate its days against 24 hours."""
-    store = working_copy(spark, data_dir, AVAILABILITY)
-    consumer = MetricsConsumer(spark, scratch_path(spark, "consumer"), store, metrics=[AVAILABILITY])
+    store = working_copy(spark, data_dir, AVAILABILITY).create_missing()
+    consumer = MetricsConsumer(spark, scratch_path(spark, "run"), store, metrics=[AVAILABILITY])
     replay = Replay(read_table(spark, data_dir, "traffic_messages"), "seq", batches)
-    replay.run(consumer, batches - 1)
+    replay.run(consumer, leave=1)
     replay.release()
     consumer.close()
     return store.table(AVAILABILITY).read().drop("created_at")
@@ -77,20 +77,17 @@ SELECT * EXCLUDE (created_at)
 FROM stored_availability ANTI JOIN whole_days USING (metric_date, device_id)"""
 
 
-def stream_export_publish(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_export_publish(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Feed export lines into the traffic topic in bounded batches, each record once."""
     root = scratch_path(spark, "publisher")
-    job = feeds.ExportPublisher(FolderTopics(spark, f"{root}/topics"), f"{root}/quarantine", RUN_TIME)
+    topics = FolderTopics(spark, f"{root}/topics")
+    job = feeds.ExportPublisher(topics, f"{root}/quarantine", RUN_TIME)
     published = backfill(job, read_table(spark, data_dir, "export_lines"), "line_no", batches)
     described = with_payload_fields(published, record_id="string")
     return described.select("file_name", "line_no", "msg_key", "record_id", "payload")
 
 
-def stream_message_ingest(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_message_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream JSON messages into a typed archive by date that holds each exactly once."""
     job = feeds.MessageArchive(spark, scratch_path(spark, "archive"))
     archive = backfill(job, read_table(spark, data_dir, "traffic_messages"), "seq", batches)
@@ -105,9 +102,7 @@ SELECT seq, sent_at, msg_key, metric_date, metric_hour,
 FROM decoded WHERE reason IS NULL OR reason = 'bad_device'"""
 
 
-def stream_hourly_metrics(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_hourly_metrics(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep hourly totals and means live, with a snapshot of all groups after every batch."""
     job = live_metrics.HourlySnapshots(spark, scratch_path(spark, "hourly"))
     return backfill(job, _counts(spark, data_dir), "seq", batches)
@@ -116,7 +111,7 @@ def stream_hourly_metrics(
 STREAM_HOURLY_METRICS_SQL = HOURLY_METRICS_SQL
 
 
-def stream_daily_peak(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_daily_peak(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep each day's peak hour across all sensors current as readings arrive."""
     job = live_metrics.LiveDailyPeaks(spark, scratch_path(spark, "peaks"))
     return backfill(job, _counts(spark, data_dir), "seq", batches)
@@ -125,7 +120,7 @@ def stream_daily_peak(spark: SparkSession, data_dir: str, batches: int = DEFAULT
 STREAM_DAILY_PEAK_SQL = f"{WITH_READINGS} SELECT * EXCLUDE (active_sensors_count) FROM peaks"
 
 
-def stream_availability(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_availability(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep each sensor's availability for the day so far current as readings arrive."""
     job = live_metrics.LiveAvailability(spark, scratch_path(spark, "availability"))
     return backfill(job, _counts(spark, data_dir), "seq", batches)
@@ -135,9 +130,7 @@ STREAM_AVAILABILITY_SQL = f"""{WITH_READINGS}
 SELECT * EXCLUDE (intersection_name), expected_hours - actual_hours AS gaps_detected FROM elapsed"""
 
 
-def stream_critical_alerts(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Alert once, as soon as a sensor's day falls below 50 percent, and track its recovery."""
     job = live_metrics.CriticalAlerts(spark, scratch_path(spark, "alerts"))
     return backfill(job, _counts(spark, data_dir), "seq", batches)
@@ -153,13 +146,11 @@ JOIN elapsed USING (metric_date, device_id)
 WHERE 2 * seen < due GROUP BY metric_date, device_id"""
 
 
-def stream_upsert_restart(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_upsert_restart(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Upsert streamed hourly metrics into the hourly table, stopping and resuming on the way."""
     store = working_copy(spark, data_dir, HOURLY)
     replay = Replay(_counts(spark, data_dir), "seq", batches)
-    replay.run(live_metrics.HourlyUpserts(store), batches // 2)
+    replay.run(live_metrics.HourlyUpserts(store), leave=replay.remaining // 2)
     replay.run(live_metrics.HourlyUpserts(store))
     return store.table(HOURLY).read().drop("created_at")
 
@@ -168,7 +159,7 @@ STREAM_UPSERT_RESTART_SQL = f"SELECT * EXCLUDE (created_at) FROM ({UPSERT_HOURLY
 
 
 def stream_late_readings(
-    spark: SparkSession, data_dir: str, allowed_delay_hours: int = 24, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, allowed_delay_hours: int = 24, batches: int = BATCHES
 ) -> DataFrame:
     """Close hourly totals a day after each hour ends, diverting and counting later readings."""
     job = delivery.ClosingHours(spark, scratch_path(spark, "closing"), allowed_delay_hours)
@@ -184,9 +175,7 @@ FROM (SELECT *, sent_at > metric_date + to_hours(metric_hour + 25) AS late FROM
 GROUP BY ALL"""
 
 
-def stream_dedup_readings(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Remove resent records from a stream that delivers each reading at least once."""
     job = delivery.FirstDeliveries(spark, scratch_path(spark, "first-deliveries"))
     event_time = ("read_year", "read_month", "read_day", "read_hour")
@@ -197,11 +186,12 @@ def stream_dedup_readings(
 STREAM_DEDUP_READINGS_SQL = """
 SELECT seq, sent_at, record_id, device_id, volume, read_year, read_month, read_day, read_hour
 FROM sensor_readings
-QUALIFY coalesce(record_id, 'UNKNOWN') = 'UNKNOWN' OR seq = min(seq) OVER (PARTITION BY record_id)"""
+QUALIFY coalesce(record_id, 'UNKNOWN') = 'UNKNOWN'
+     OR seq = min(seq) OVER (PARTITION BY record_id)"""
 
 
 def stream_in_degree_distribution(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each graph's in-degree distribution current as new edge files arrive."""
     job = LiveDistribution(spark, scratch_path(spark, "distribution"))

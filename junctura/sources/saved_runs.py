@@ -15,18 +15,24 @@ _FILE_COLUMNS = ("dataset", "engine_name", "run_stamp", "file_name")
 _STAMP = re.compile(r"\d{8}_\d{6}$")
 
 
+def _value(column: str, name: str) -> str:
+    """What a file or folder name stands for. It may be plain or Spark's ``column=value``."""
+    if name.startswith(f"{column}="):
+        return unquote(name.removeprefix(f"{column}=")).replace("__HIVE_DEFAULT_PARTITION__", "")
+    stamp = _STAMP.search(name) if column == "run_stamp" else None
+    return stamp.group() if stamp else name
+
+
 def _describe(file_uri: str) -> dict[str, str]:
-    """Name the run that a file belongs to. Folders may be plain or ``column=value``."""
     segments = file_uri.split("/")[-len(_FILE_COLUMNS) :]
-    found = {"file": "/".join(segments)}
-    for column, segment in zip(_FILE_COLUMNS, segments):
-        name = unquote(segment)
-        if name.startswith(f"{column}="):
-            name = unquote(name.removeprefix(f"{column}="))
-        elif column == "run_stamp" and (stamp := _STAMP.search(name)):
-            name = stamp.group()
-        found[column] = name
-    return found
+    run = {column: _value(column, unquote(part)) for column, part in zip(_FILE_COLUMNS, segments)}
+    return {"file": "/".join(segments), **run}
+
+
+def saved_datasets(spark: SparkSession, results_dir: str) -> list[str]:
+    """The graphs that have a folder, whether or not it holds results."""
+    names = files.child_names(spark, results_dir)
+    return [_value("dataset", name) for name in names if not name.startswith(("_", "."))]
 
 
 def read_saved_runs(

@@ -37,6 +37,7 @@ _TOTALS = TableSpec(
        volume bigint, record_count bigint, changed_in bigint""",
     SENSOR_HOUR,
 )
+_FOLDING = (*volumes.FOLDED_READING, "max(changed_in) AS changed_in")
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class MetricsConsumer:
             readings = messages.accepted(batch).selectExpr(
                 "*", "1L AS record_count", f"{batch_id}L AS changed_in"
             )
-            folding = [F.expr(e) for e in (*volumes.FOLDED_READING, "max(changed_in) AS changed_in")]
+            folding = list(map(F.expr, _FOLDING))
             dates, _ = run_together(
                 batch.sparkSession,
                 [
@@ -126,7 +127,8 @@ class MetricsConsumer:
         for metric in self.metrics:
             rows = derive[metric]()
             if self.store:
-                writes.append(partial(self.store.table(metric).upsert, as_stored(metric, rows), now))
+                table = self.store.table(metric)
+                writes.append(partial(table.upsert, as_stored(metric, rows), now))
             if self.topics:
                 topic, events = EVENT_KINDS[metric].topic, to_events(metric, rows, now)
                 writes.append(partial(self.topics.publish, topic, events, batch_id=batch_id))
@@ -142,7 +144,8 @@ class MetricsConsumer:
         if not self.store:
             return 0
         days = availability.named_reporting_hours(self.totals.read())
-        per_date = self.store.table(AVAILABILITY).upsert(availability.rate_days(days, full_day=True))
+        restated = availability.rate_days(days, full_day=True)
+        per_date = self.store.table(AVAILABILITY).upsert(restated)
         flushed = sum(per_date.values())
         log.info("closed the run and flushed %d availability rows", flushed)
         return flushed

@@ -63,13 +63,15 @@ class ClosingHours:
 
     def __init__(self, spark: SparkSession, output_dir: str, allowed_delay_hours: int = 24):
         counters = ", ".join(f"{name} bigint" for name in self._COUNTERS)
-        spec = TableSpec(f"metric_date date, metric_hour int, device_id bigint, {counters}", SENSOR_HOUR)
+        schema = f"metric_date date, metric_hour int, device_id bigint, {counters}"
+        spec = TableSpec(schema, SENSOR_HOUR)
         self.totals = KeyedTable(spark, f"{output_dir}/totals", spec).create_if_missing()
         self.late_readings = BatchLog(spark, f"{output_dir}/late", SCHEMAS["sensor_readings"])
         self.allowed_delay_hours = allowed_delay_hours
 
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        closes_at = hour_start(F.col("metric_date"), F.col("metric_hour") + 1 + self.allowed_delay_hours)
+        closing_hour = F.col("metric_hour") + 1 + self.allowed_delay_hours
+        closes_at = hour_start(F.col("metric_date"), closing_hour)
         judged = usable_readings(source).withColumn("late", F.col("sent_at") > closes_at)
         counted = judged.selectExpr(
             *SENSOR_HOUR,
@@ -93,7 +95,8 @@ class ClosingHours:
 
     def late_per_batch(self) -> DataFrame:
         """The number of ``late_readings`` in each batch that had any."""
-        return self.late_readings.history().groupBy("batch_id").agg(F.expr("count(*) AS late_readings"))
+        batches = self.late_readings.history().groupBy("batch_id")
+        return batches.agg(F.expr("count(*) AS late_readings"))
 
     def current(self) -> DataFrame:
         return self.totals.read()

@@ -53,7 +53,9 @@ class MessageArchive:
                device_id string, intersection_name string, volume int, metric_date date""",
             partition_by=["metric_date"],
         )
-        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine", messages.REJECTED_MESSAGE_SCHEMA)
+        self.quarantine = BatchLog(
+            spark, f"{output_dir}/quarantine", messages.REJECTED_MESSAGE_SCHEMA
+        )
         self._writers = shuffle_partitions(spark)
 
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -62,8 +64,9 @@ class MessageArchive:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            readings = messages.accepted(batch)
             # Ranges give a quiet date one file and share a busy date between tasks.
-            by_date = messages.accepted(batch).repartitionByRange(self._writers, "metric_date", "seq")
+            by_date = readings.repartitionByRange(self._writers, "metric_date", "seq")
             run_together(
                 batch.sparkSession,
                 [

@@ -30,7 +30,7 @@ class LiveDistribution:
         return start_stream(both, self._write, settings, "update")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        keys = (F.expr(f"coalesce(updated.{key}, arrived.{key}) AS {key}") for key in ("dataset", "node"))
+        keys = (F.expr(f"coalesce(updated.{k}, arrived.{k}) AS {k}") for k in ("dataset", "node"))
         moves = (
             batch.groupBy(*keys)
             .agg(F.expr("max(updated.in_degree) AS new"), F.expr("count(arrived) AS gained"))

@@ -124,7 +124,8 @@ class CriticalAlerts:
     were cut into batches.
     """
 
-    _ALERT = "metric_date date, device_id bigint, alert_seq bigint, actual_hours int, expected_hours int"
+    _ALERT = """metric_date date, device_id bigint, alert_seq bigint, actual_hours int,
+        expected_hours int"""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.alerts = BatchLog(spark, f"{output_dir}/alerts", self._ALERT)

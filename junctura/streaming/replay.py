@@ -6,55 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.operators.ordering import range_bounds, range_slice
-from junctura.session import partitions_for
+from junctura.session import estimated_bytes, partitions_for, shuffle_partitions
 from junctura.sources import files
 from junctura.sources.outputs import numbered_folders
 from junctura.sources.scratch import scratch_path
 from junctura.streaming.runner import StreamJob, StreamSettings
 
-DEFAULT_BATCHES = 3
+BATCHES = 3
+
+# A larger table is cut into more batches, of about this size per shuffle partition.
+BATCH_BYTES_PER_PARTITION = 128 << 20
+MAX_BATCHES = 1000
 
 
 class Replay:
-    """A table cut into consecutive ranges of ``order``, an integer SQL expression.
+    """A table cut into ``batches`` consecutive ranges of ``order``, an integer SQL expression.
 
     Each range is a folder of many files. Moving it into the watched folder releases it as one
     batch, so batches are in order and each is still read in parallel.
     """
 
-    def __init__(self, rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES):
-        self._spark = rows.sparkSession
-        root = scratch_path(self._spark, "replay")
+    def __init__(self, rows: DataFrame, order: str, batches: int = BATCHES):
+        self._spark = spark = rows.sparkSession
+        root = scratch_path(spark, "replay")
         self._waiting, self._released = f"{root}/waiting", f"{root}/released"
+        batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
         keyed = rows.withColumn("_order", F.expr(order))
-        ranged = keyed.withColumn("range", range_slice("_order", range_bounds(keyed, "_order", batches)))
-        ranged.drop("_order").write.partitionBy("range").parquet(self._waiting)
-        self._ranges = numbered_folders(self._spark, self._waiting, "range")
-        files.make_folder(self._spark, self._released)
-        self.stream = self._spark.readStream.schema(rows.schema).parquet(f"{self._released}/*")
+        needed = min(estimated_bytes(rows) // batch_bytes + 1, MAX_BATCHES)
+        bounds = range_bounds(keyed, "_order", max(batches, needed))
+        ranged = keyed.withColumn("range", range_slice("_order", bounds)).drop("_order")
+        ranged.write.partitionBy("range").parquet(self._waiting)
+        self._ranges = numbered_folders(spark, self._waiting, "range")
+        files.make_folder(spark, self._released)
+        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._released}/*")
         self.settings = StreamSettings(f"{root}/checkpoint", state_partitions=partitions_for(rows))
 
-    def release(self) -> bool:
-        """Put the next range on the stream. Returns False if none was left."""
-        if not self._ranges:
-            return False
-        number = self._ranges.pop(0)
-        files.move(self._spark, f"{self._waiting}/range={number}", f"{self._released}/{number}")
-        return True
+    @property
+    def remaining(self) -> int:
+        return len(self._ranges)
+
+    def release(self) -> None:
+        """Put the next range, if one is left, on the stream."""
+        if self._ranges:
+            number = self._ranges.pop(0)
+            files.move(self._spark, f"{self._waiting}/range={number}", f"{self._released}/{number}")
 
-    def run(self, job: StreamJob, batches: int | None = None) -> None:
-        """Start or resume the job, feed it the next ``batches`` (default: all), and stop it."""
+    def run(self, job: StreamJob, leave: int = 0) -> None:
+        """Start or resume the job, feed it all but the last ``leave`` batches, and stop it."""
         query = job.start(self.stream, self.settings)
         try:
             query.processAllAvailable()
-            for _ in self._ranges[:batches]:
+            while self.remaining > leave:
                 self.release()
                 query.processAllAvailable()
         finally:
             query.stop()
 
 
-def backfill(job: StreamJob, rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def backfill(job: StreamJob, rows: DataFrame, order: str, batches: int = BATCHES) -> DataFrame:
     """Run a whole table through a stream job and return the job's result."""
     Replay(rows, order, batches).run(job)
     return job.current()

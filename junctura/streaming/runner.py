@@ -53,7 +53,7 @@ def start_stream(
 
 @contextmanager
 def _shuffle_width(spark: SparkSession, width: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the change need only last that long."""
+    """A query copies the session's settings as it starts, so the change need not last longer."""
     before = spark.conf.get(_SHUFFLE_PARTITIONS)
     spark.conf.set(_SHUFFLE_PARTITIONS, str(width or before))
     try:

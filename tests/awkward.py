@@ -52,7 +52,7 @@ def edge_lines(random: Random) -> list[tuple]:
     odd = [
         *("", " \t ", "x", "# a b", "  # a b", "\x01#a b", "a #b", "a a", "a b c", "1 01", "n1 N1"),
         *("\x00a b\x01", "a b\x01 c", "a \x01", "a \x01 \x02b", "a\x0bb", "a\rb\r", "a\xa0b"),
-        *("a b\xa0", "a b ", "a \U0001f600", "a ￮", "a " + "z" * 2000),
+        *("a b\xa0", "a b\u2028", "a \U0001f600", "a \uffee", "a " + "z" * 2000),
     ]
     weeks = [date(2025, 2, 3) + timedelta(weeks=n) for n in range(4)]
     rows = [("a/b=c %41", random.choice(weeks), line) for line in odd * 2]
@@ -92,7 +92,8 @@ def export_rows(random: Random) -> list[tuple]:
     def number() -> str | None:
         return random.choice(NUMBER_CELLS if random.random() < 0.3 else ["2", "3", "9"])
 
-    row_numbers = [-MAX_BIGINT - 1, MAX_BIGINT, *random.sample(range(-500, 5000), 4 * len(TIME_CELLS))]
+    row_numbers = [-MAX_BIGINT - 1, MAX_BIGINT]
+    row_numbers += random.sample(range(-500, 5000), 4 * len(TIME_CELLS))
     return [
         (
             row_no,
@@ -149,6 +150,7 @@ def traffic_messages(random: Random) -> list[tuple]:
 def sensor_readings(random: Random) -> list[tuple]:
     days = [(2025, 3, day) for day in (1, 2, 8, 9, 10)]
     odd_days = [(2025, 2, 29), (0, 1, 1), (1, 1, 1), (9999, 12, 31), (None, 1, 1), (2025, 13, 1)]
+    shared_ids = ["busy", "UNKNOWN", "unknown", None]
     rows = [
         reading(
             seq,
@@ -157,7 +159,7 @@ def sensor_readings(random: Random) -> list[tuple]:
             volume=random.choice([0, 0, 1, 3, 5, -1, -9, 999, None]),
             day=random.choice(odd_days if random.random() < 0.1 else days),
             sent_at=datetime(2025, 3, 9) + timedelta(hours=random.randrange(72)),
-            record_id=random.choice([f"r{seq}", f"r{seq % 40}", "busy", "UNKNOWN", "unknown", None]),
+            record_id=random.choice([f"r{seq}", f"r{seq % 40}", *shared_ids]),
             intersection_name=random.choice(["A", "a", "", None, "é" * 500, "é" * 501]),
             direction=random.choice(["N", "UNKNOWN", None]),
             heavy_vehicle=random.choice([True, False, None]),

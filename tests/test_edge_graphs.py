@@ -57,7 +57,9 @@ def test_the_tail_fit_finds_the_exponent_whatever_the_block_size(spark):
 
 
 def test_sizes_are_estimated_within_five_percent(spark, heavy_tailed):
-    for graph, total, *estimated in rows_of(estimates.graph_size(frame(spark, EDGES, heavy_tailed))):
+    sizes = rows_of(estimates.graph_size(frame(spark, EDGES, heavy_tailed)))
+    assert len(sizes) == 2
+    for graph, total, *estimated in sizes:
         pairs = [(src, dst) for dataset, src, dst in heavy_tailed if dataset == graph]
         exact = [{dst for _, dst in pairs}, {end for pair in pairs for end in pair}, set(pairs)]
         assert total == len(pairs)
@@ -72,7 +74,8 @@ def test_hubs_are_exactly_the_nodes_with_one_percent(spark, heavy_tailed):
 
 
 def test_degree_quantiles_have_the_right_rank(spark, heavy_tailed):
-    distribution = degrees.degree_distribution(degrees.in_degrees(frame(spark, EDGES, heavy_tailed)))
+    nodes = degrees.in_degrees(frame(spark, EDGES, heavy_tailed))
+    distribution = degrees.degree_distribution(nodes)
     result = rows_of(estimates.degree_quantiles(distribution))
     assert len(result) == 8
     for graph, per_mille, nodes, degree in result:
@@ -96,7 +99,7 @@ def test_pagerank_agrees_with_plain_iteration(spark):
 
 @pytest.mark.parametrize("line_format", [edge_lists.TAB_SEPARATED, edge_lists.TUPLES])
 def test_distributions_are_saved_in_numeric_order_and_read_back(spark, tmp_path, line_format):
-    rows = [(graph, degree, 500 - degree) for graph in ("", "01", "a/b") for degree in range(1, 300)]
+    rows = [(name, degree, 500 - degree) for name in ("", "01", "a/b") for degree in range(1, 300)]
     shuffled = frame(spark, DISTRIBUTION, Random(1).sample(rows, len(rows))).repartition(3)
     edge_lists.write_distribution(shuffled, str(tmp_path / "out"), line_format)
     expected = [line_format % (degree, 500 - degree) for degree in range(1, 300)]
@@ -174,7 +177,7 @@ def test_the_comparison_job_finds_the_newest_runs(spark, tmp_path, caplog):
     for name, lines in saved.items():
         write_lines(tmp_path / "results" / name, lines)
     comparison = compare_saved_runs(
-        spark, str(tmp_path / "results"), str(tmp_path / "out"), ["my web", "mail", "lost"], "old", "new"
+        spark, f"{tmp_path}/results", f"{tmp_path}/out", ["my web", "mail", "lost"], "old", "new"
     )
     verdicts = rows_of(comparison.table.groupBy("dataset", "verdict", "identical").count())
     assert verdicts == [("mail", "N/A", False, 5), ("my web", "YES", True, 5)]

@@ -56,7 +56,8 @@ def test_times_agree_with_strptime(spark):
 
     parsed = dates.parse_time(F.col("c"), dates.time_form(F.col("c")))
     rows = [(cell,) for cell in awkward.TIME_CELLS]
-    assert applied(spark, "c string", rows, dates.iso_text(parsed)) == [expected(c) for (c,) in rows]
+    result = applied(spark, "c string", rows, dates.iso_text(parsed))
+    assert result == [expected(cell) for cell in awkward.TIME_CELLS]
 
 
 def test_real_dates_agree_with_the_calendar(spark):
@@ -101,7 +102,8 @@ def test_the_last_hour_is_labelled_up_to_24(spark):
 
 def test_quotients(spark):
     rows, a, b = [(201, 200), (203, 200), (1, 0), (1, -2)], F.col("a"), F.col("b")
-    to_even = applied(spark, "a bigint, b bigint", rows, F.bround(numbers.decimal_quotient(a, b), 2))
+    rounded = F.bround(numbers.decimal_quotient(a, b), 2)
+    to_even = applied(spark, "a bigint, b bigint", rows, rounded)
     assert to_even == [Decimal("1.00"), Decimal("1.02"), None, Decimal("-0.50")]
     ratios = applied(spark, "a bigint, b bigint", rows, numbers.ratio_or_zero(a, b))
     assert ratios == [1.005, 1.015, 0, 0]

@@ -24,7 +24,8 @@ def graph_of(spark, users, pairs, rel_type=FOLLOWS) -> SocialGraph:
 
 @pytest.fixture
 def hub_graph(spark, awkward_dir) -> SocialGraph:
-    return SocialGraph(*(read_table(spark, awkward_dir, t) for t in ("social_users", "social_links")))
+    users = read_table(spark, awkward_dir, "social_users")
+    return SocialGraph(users, read_table(spark, awkward_dir, "social_links"))
 
 
 @pytest.mark.parametrize(("min_hops", "max_hops"), [(1, 1), (2, 2), (3, 3), (1, 4), (3, 5), (5, 5)])
@@ -107,7 +108,7 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_a_ring_of_cliques_splits_into_its_cliques(spark, as_if_large):
-    cliques = [pair for first in range(0, 36, 6) for pair in combinations(range(first, first + 6), 2)]
+    cliques = [(a, b) for a, b in combinations(range(36), 2) if a // 6 == b // 6]
     bridges = [(first, (first + 7) % 36) for first in range(0, 36, 6)]
     graph = graph_of(spark, range(37), [*cliques, *bridges, (36, 36), (1, 0)], FRIENDS_WITH)
     members = groups.communities(graph)
@@ -143,7 +144,7 @@ def test_the_link_model_finds_hidden_links_of_held_out_users(spark, data_root):
 
 @pytest.mark.parametrize("weights", [(1, 0.5, 2, 1, 1, 1, 1, 1), (0, 0, 0, 3, 0, 0, 0, 0)])
 def test_shortcuts_around_hubs_do_not_change_predictions(hub_graph, monkeypatch, weights):
-    model = LogisticModel(-3.0, dict(zip(link_prediction.FEATURES, map(float, weights), strict=True)))
+    model = LogisticModel(-3, dict(zip(link_prediction.FEATURES, weights, strict=True)))
     with_shortcuts = rows_of(link_prediction.predict(hub_graph, model, limit=2))
     monkeypatch.setattr(reach, "MAX_HUBS", 0)
     assert with_shortcuts == rows_of(link_prediction.predict(hub_graph, model, limit=2))
@@ -152,7 +153,8 @@ def test_shortcuts_around_hubs_do_not_change_predictions(hub_graph, monkeypatch,
 def test_predictions_are_indirect_connections(spark, awkward_dir):
     follows = sql_rows(f"{queries.WITH_LINKS} SELECT * FROM follows", awkward_dir)
     pairs = {(link["src_id"], link["dst_id"]) for link in follows}
-    via = Counter((a, d) for a, b in pairs for c, d in pairs if b == c and a != d and (a, d) not in pairs)
+    two_steps = [(a, d) for a, b in pairs for c, d in pairs if b == c and a != d]
+    via = Counter(pair for pair in two_steps if pair not in pairs)
     predicted = queries.follow_link_prediction(spark, awkward_dir).collect()
     options = Counter(user for user, _ in via)
     assert Counter(row.user_id for row in predicted) == {u: min(n, 5) for u, n in options.items()}

@@ -23,7 +23,8 @@ COLUMNS = "metric_date date, k int, v int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    spec = TableSpec(f"{COLUMNS}, created_at timestamp_ntz", ("metric_date", "k"), {"small": "v < 99"})
+    schema = f"{COLUMNS}, created_at timestamp_ntz"
+    spec = TableSpec(schema, ("metric_date", "k"), {"small": "v < 99"})
     table = KeyedTable(spark, str(tmp_path / "table"), spec).create_if_missing()
     table.upsert(frame(spark, COLUMNS, [(MONDAY, 1, 1), (TUESDAY, 1, 1), (TUESDAY, 2, 2)]), THEN)
     return table
@@ -95,7 +96,8 @@ def test_a_batch_log_takes_each_batch_once(spark, tmp_path):
 
 def test_a_folder_topic_keeps_its_order_across_publications(spark, tmp_path):
     folder = topics.open_topics(spark, str(tmp_path))
-    messages = spark.range(200).repartition(3).selectExpr("'k' AS msg_key", "string(id) AS payload", "id")
+    numbers = spark.range(200).repartition(3)
+    messages = numbers.selectExpr("'k' AS msg_key", "string(id) AS payload", "id")
     for part, size in [("id < 150", 150), ("id < 0", 0), ("id >= 150", 50)]:
         assert folder.publish("t", messages.where(part), ["id"]) == size
     assert [int(row.payload) for row in folder.read("t").orderBy("seq").collect()] == [*range(200)]
@@ -103,7 +105,8 @@ def test_a_folder_topic_keeps_its_order_across_publications(spark, tmp_path):
 
 def test_kafka_records_have_the_shape_of_messages(spark):
     assert isinstance(topics.open_topics(spark, "kafka://example.invalid:9092"), topics.KafkaTopics)
-    messages = frame(spark, "msg_key string, payload string, n int", [("7", "b", 2), ("", "c", 3), ("7", "a", 1)])
+    rows = [("7", "b", 2), ("", "c", 3), ("7", "a", 1)]
+    messages = frame(spark, "msg_key string, payload string, n int", rows)
     sent = topics.to_kafka_records(messages, ["n"]).collect()
     assert [row.value for row in sent if row.key == "7"] == ["a", "b"]
     assert [row.value for row in sent if row.key is None] == ["c"]

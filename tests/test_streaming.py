@@ -23,7 +23,7 @@ from tests.compare import assert_matches_sql, rows_of
 
 DAY = date(2025, 2, 3)
 STATED_STREAMS = [
-    name for name, query in QUERIES.items() if query.__module__ == streams.__name__ and defining_sql(name)
+    name for name in QUERIES if QUERIES[name].__module__ == streams.__name__ and defining_sql(name)
 ]
 
 
@@ -41,12 +41,11 @@ def crashes(monkeypatch) -> list[int]:
 
         return for_each_batch(writer, write_then_crash)
 
-    def run_and_restart(replay, job, batches=None):
-        if crashed:
-            return run(replay, job, batches)
-        with pytest.raises(StreamingQueryException, match="crash"):
-            run(replay, job, 1)
-        return run(replay, job, batches and batches - 1)
+    def run_and_restart(replay, job, leave=0):
+        if not crashed:
+            with pytest.raises(StreamingQueryException, match="crash"):
+                run(replay, job, leave)
+        run(replay, job, leave)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing_sink)
     monkeypatch.setattr(Replay, "run", run_and_restart)
@@ -55,14 +54,15 @@ def crashes(monkeypatch) -> list[int]:
 
 @pytest.mark.parametrize("name", STATED_STREAMS)
 def test_a_crash_and_other_batch_sizes_change_nothing(spark, awkward_dir, crashes, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir, batches=2), defining_sql(name), awkward_dir)
+    result = QUERIES[name](spark, awkward_dir, batches=2)
+    assert_matches_sql(result, defining_sql(name), awkward_dir)
     assert crashes == [0]
 
 
 def test_a_crash_publishes_no_line_twice(spark, tmp_path, crashes):
     texts = [CSV_HEADER, "cut", *(f"r{n}" + "," * 11 for n in range(6))]
     lines = frame(spark, "export_lines", [("f", n, text) for n, text in enumerate(texts, 1)])
-    job = feeds.ExportPublisher(FolderTopics(spark, str(tmp_path / "topics")), str(tmp_path / "bad"))
+    job = feeds.ExportPublisher(FolderTopics(spark, f"{tmp_path}/topics"), f"{tmp_path}/bad")
     published = backfill(job, lines, "line_no", 2).orderBy("seq").collect()
     assert [row.line_no for row in published] == [3, 4, 5, 6, 7, 8]
     assert rows_of(job.quarantine.read()) == [("f", 2, "wrong_field_count", "cut")]
@@ -76,7 +76,8 @@ def test_export_files_are_published_as_they_land(spark, tmp_path):
         for name in names:
             write_lines(tmp_path / f"csv/{name}.csv", [CSV_HEADER, name + "," * 11])
         job.start(stream_export_files(spark, str(tmp_path / "csv"), 1), settings).awaitTermination()
-    published = [(json.loads(row.payload)["Record ID"], row.line_no) for row in job.current().collect()]
+    sent = job.current().collect()
+    published = [(json.loads(row.payload)["Record ID"], row.line_no) for row in sent]
     assert sorted(published) == [("a", 2), ("b", 2), ("c", 2)]
     assert topics.batch_ids("traffic-data") == [0, 1, 2]
 
@@ -85,8 +86,8 @@ def test_an_alert_is_written_in_the_batch_that_causes_it(spark, tmp_path):
     hours = [(1, 0), (2, 9), (1, 5), (2, 10), (1, 1), (1, 1)]
     readings = frame(spark, "sensor_readings", [reading(n, *each) for n, each in enumerate(hours)])
     job, replay = live_metrics.CriticalAlerts(spark, str(tmp_path)), Replay(readings, "seq", 3)
-    for _ in range(3):
-        replay.run(job, 1)
+    for leave in (2, 1, 0):
+        replay.run(job, leave)
     assert rows_of(job.alerts.history()) == [(DAY, 1, 2, 2, 6, 1), (DAY, 2, 1, 1, 10, 0)]
     assert rows_of(job.current().select("device_id", "recovered")) == [(1, True), (2, False)]
 
@@ -128,7 +129,7 @@ def test_every_message_is_archived_or_quarantined(spark, tmp_path, messages):
 
 
 def test_the_consumer_refuses_a_store_without_tables(spark, tmp_path, messages):
-    consumer = MetricsConsumer(spark, str(tmp_path / "run"), MetricStore(spark, str(tmp_path / "store")))
+    consumer = MetricsConsumer(spark, f"{tmp_path}/run", MetricStore(spark, f"{tmp_path}/store"))
     with pytest.raises(FileNotFoundError, match=AVAILABILITY):
         Replay(messages, "seq").run(consumer)
 
@@ -138,7 +139,7 @@ def test_closing_flushes_the_last_batch_and_can_be_repeated(spark, tmp_path, mes
     topics = FolderTopics(spark, str(tmp_path / "topics"))
     consumer = MetricsConsumer(spark, str(tmp_path / "run"), store, topics)
     table, replay = store.table(AVAILABILITY), Replay(messages, "seq", 2)
-    replay.run(consumer, 1)
+    replay.run(consumer, leave=1)
     (live,) = rows_of(table.read())
     assert live[3:7] == (1, 1, Decimal(100), "EXCELLENT")
     assert published_events(topics).select("topic").distinct().count() == 3

@@ -40,7 +40,9 @@ def test_a_day_in_progress_rates_better_than_the_full_day(spark):
 
 
 @pytest.mark.parametrize("name", ["rolling_hourly_average", "hourly_snapshot_changes"])
-def test_the_hour_of_a_stuck_clock_is_summed_in_pieces(spark, tmp_path, as_if_large, monkeypatch, name):
+def test_the_hour_of_a_stuck_clock_is_summed_in_pieces(
+    spark, tmp_path, as_if_large, monkeypatch, name
+):
     monkeypatch.setattr(history, "SNAPSHOTS_PER_PIECE", 2)
     rows = [reading(n * n, hour=n % 2 and n % 25, volume=n % 7 - 1) for n in range(600)]
     data_dir = write_tables(tmp_path, {"sensor_readings": rows})
@@ -53,7 +55,8 @@ def test_dashboard_series_come_in_order(spark, generated_dir):
     hourly = table_queries.dashboard_hourly_volume(spark, generated_dir).collect()
     order = [(row.time, int(row.metric.removeprefix("Sensor "))) for row in hourly]
     assert order == sorted(order)
-    days = [row.time for row in table_queries.dashboard_peak_vs_average(spark, generated_dir).collect()]
+    daily = table_queries.dashboard_peak_vs_average(spark, generated_dir).collect()
+    days = [row.time for row in daily]
     assert days == sorted(days)
 
 
