@@ -6,14 +6,13 @@ import logging
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.functions.dates import wall_clock
 from junctura.operators.edges import degrees
 from junctura.operators.edges.parsing import parse_edges
 from junctura.operators.edges.runs import parse_pairs
-from junctura.operators.ordering import top_per_group
 from junctura.operators.skew import join_lookup
 from junctura.session import cached, run_together
 from junctura.sources import edge_lists
@@ -70,18 +69,18 @@ def summarize_graphs(
     once. A rerun replaces the output.
     """
     started_at, clock = datetime.now(), time.monotonic()
-    lines = edge_lists.read_graph_lines(spark, input_path, dataset)
+    tally = degrees.tally_lines(edge_lists.read_graph_lines(spark, input_path, dataset))
+    # Both branches need the same columns of the tally, so Spark shares its scan and shuffle.
+    top = degrees.top_nodes(tally, TOP_NODES_REPORTED).withColumnRenamed("input_bytes", "own_bytes")
+    digest = degrees.tally_degrees(tally)
+    if dataset is not None:
+        # An empty file has no lines, but its graph still gets a summary.
+        digest = digest.union(spark.sql("SELECT :name, 0L, 0L, 0L", {"name": dataset}))
+    both = digest.unionByName(top, allowMissingColumns=True)
     output = VersionedFolder(spark, output_dir)
-    with work_folder(spark, "summary") as work, output.replace() as path:
-        tally = materialize(degrees.tally_lines(lines), work)
-        if dataset is not None:
-            # An empty file has no lines, but its graph still gets a summary.
-            tally = tally.union(spark.sql("SELECT :name, '', 0L, 0L", {"name": dataset}))
-        nodes = tally.where("in_degree > 0")
-        distribution = degrees.degree_distribution(nodes)
+    with cached(both), output.replace() as path:
+        distribution = both.where("degree > 0")
         edge_lists.write_distribution(distribution, f"{path}/distribution", edge_lists.TUPLES)
-        lowest = top_per_group(distribution, ["dataset"], ["degree"], LOWEST_DEGREES_REPORTED)
-        top = degrees.top_nodes(nodes, TOP_NODES_REPORTED)
         run = {
             "input_path": F.lit(input_path),
             "output_dir": F.lit(output_dir),
@@ -89,21 +88,25 @@ def summarize_graphs(
             "started_at": wall_clock(started_at),
             "elapsed_seconds": F.lit(time.monotonic() - clock),
         }
-        summary = (
-            degrees.graph_totals(tally)
-            .withColumnsRenamed({"total_nodes": "unique_nodes", "entries": "distribution_entries"})
-            .join(_as_list(lowest, "lowest_degrees", "degree", "node_count"), "dataset", "left")
-            .join(_as_list(top, "top_nodes", "node", "in_degree"), "dataset", "left")
-            .withColumns(run)
-        )
+        summary = _summary(both).withColumns(run)
         summary.write.json(f"{path}/summary")
     log.info("saved the distributions and the summary in %s", output.current())
     return spark.read.schema(summary.schema).json(f"{output.current()}/summary")
 
 
-def _as_list(short_list: DataFrame, name: str, *fields: str) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("place", *fields)))
-    return short_list.groupBy("dataset").agg(entries.alias(name))
+def _summary(degrees_and_top_nodes: DataFrame) -> DataFrame:
+    def short_list(fields: str, condition: str) -> Column:
+        return F.expr(f"sort_array(collect_list(struct({fields})) FILTER (WHERE {condition}))")
+
+    rank = F.expr("count_if(degree > 0) OVER (PARTITION BY dataset ORDER BY degree)")
+    lowest = short_list("degree, node_count", f"rank BETWEEN 1 AND {LOWEST_DEGREES_REPORTED}")
+    totals = degrees.graph_totals(
+        degrees_and_top_nodes.withColumn("rank", rank),
+        lowest.alias("lowest_degrees"),
+        short_list("place, node, in_degree", "in_degree > 0").alias("top_nodes"),
+    )
+    names = {"total_nodes": "unique_nodes", "entries": "distribution_entries"}
+    return totals.withColumnsRenamed(names)
 
 
 def save_edge_table(lines: DataFrame, table_dir: str) -> DataFrame:

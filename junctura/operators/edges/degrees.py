@@ -7,7 +7,7 @@ all edges costs one row per task. A distribution is small whatever the graph's s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.functions.numbers import ratio_or_zero
@@ -41,26 +41,31 @@ def tally_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def graph_totals(tally: DataFrame) -> DataFrame:
-    """One row per graph of ``tally_lines``: its size and the key figures of its distribution."""
-    by_degree = tally.groupBy("dataset", "in_degree").agg(
-        F.expr("count_if(in_degree > 0) AS nodes"), F.expr("sum(input_bytes) AS input_bytes")
+def tally_degrees(tally: DataFrame) -> DataFrame:
+    """Fold ``tally_lines`` into a distribution with ``input_bytes``. Degree 0 has no nodes."""
+    return tally.groupBy("dataset", F.expr("in_degree AS degree")).agg(
+        F.expr("count_if(in_degree > 0) AS node_count"), F.expr("sum(input_bytes) AS input_bytes")
     )
-    edges = F.expr("sum(in_degree * nodes)")
-    return by_degree.groupBy("dataset").agg(
+
+
+def graph_totals(tallied_degrees: DataFrame, *more: Column) -> DataFrame:
+    """One row per graph: its size, its distribution's key figures and ``more`` aggregates."""
+    edges = F.expr("sum(degree * node_count)")
+    return tallied_degrees.groupBy("dataset").agg(
         F.expr("sum(input_bytes) AS input_bytes"),
-        F.expr("sum(nodes) AS total_nodes"),
+        F.expr("sum(node_count) AS total_nodes"),
         edges.alias("total_edges"),
-        ratio_or_zero(edges, F.sum("nodes")).alias("avg_degree"),
-        F.expr("max(in_degree) AS max_degree"),
-        F.expr("count_if(in_degree > 0) AS entries"),
+        ratio_or_zero(edges, F.sum("node_count")).alias("avg_degree"),
+        F.expr("max(degree) AS max_degree"),
+        F.expr("count_if(degree > 0) AS entries"),
+        *more,
     )
 
 
 def top_nodes(nodes: DataFrame, limit: int = 5) -> DataFrame:
     """The most linked-to nodes of each graph. Ties go to the smaller id as text."""
     best = top_per_group(nodes, ["dataset"], [F.desc("in_degree"), "node"], limit)
-    return best.select("dataset", "place", "node", "in_degree")
+    return best.selectExpr("dataset", "place", "* EXCEPT (dataset, place)")
 
 
 def highlights(

@@ -87,7 +87,8 @@ NODE_IN_DEGREE_SQL = f"{WITH_EDGES} SELECT * FROM in_degrees"
 
 def degree_distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each distribution: nodes, edges, mean and greatest degree, distinct degrees."""
-    return degrees.graph_totals(degrees.tally_lines(_lines(spark, data_dir))).drop("input_bytes")
+    tally = degrees.tally_lines(_lines(spark, data_dir))
+    return degrees.graph_totals(degrees.tally_degrees(tally)).drop("input_bytes")
 
 
 DEGREE_DISTRIBUTION_STATS_SQL = f"""{WITH_EDGES}

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to the path."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).depth()
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError`` unless the file, folder or glob pattern matches something."""
     system, pattern = _resolve(spark, path)
@@ -38,7 +44,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, folder = _resolve(spark, path)
     if not system.exists(folder):
         return []
-    return [child.getPath().getName() for child in system.listStatus(folder)]
+    # Joined in the JVM, because a stream's folder can have too many entries to fetch one by one.
+    entries = system.listStatus(folder)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [posixpath.basename(child) for child in joined.split("\0") if child]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

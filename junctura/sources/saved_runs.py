@@ -1,57 +1,56 @@
-"""The results folder in which degree runs are kept: ``<dataset>/<engine>/<run>/part-*``."""
+"""The results folder in which degree runs are kept, as ``<dataset>/<engine>/<run>/``."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Collection
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.sources import files
 
-_FILE_COLUMNS = ("dataset", "engine_name", "run_stamp", "file_name")
+_FOLDERS = ("dataset", "engine_name", "run_stamp")
+_LISTING = pa.schema([(column, pa.string()) for column in ("path", *_FOLDERS, "file_name")])
 _STAMP = re.compile(r"\d{8}_\d{6}$")
 
 
-def _value(column: str, name: str) -> str:
-    """What a file or folder name stands for. It may be plain or Spark's ``column=value``."""
+def _folder_value(column: str, name: str) -> str:
+    """What a folder's name stands for. It may be plain or Spark's ``column=value``."""
     if name.startswith(f"{column}="):
         return unquote(name.removeprefix(f"{column}=")).replace("__HIVE_DEFAULT_PARTITION__", "")
-    stamp = _STAMP.search(name) if column == "run_stamp" else None
-    return stamp.group() if stamp else name
-
-
-def _describe(file_uri: str) -> dict[str, str]:
-    segments = file_uri.split("/")[-len(_FILE_COLUMNS) :]
-    run = {column: _value(column, unquote(part)) for column, part in zip(_FILE_COLUMNS, segments)}
-    return {"file": "/".join(segments), **run}
+    if column == "run_stamp" and name.startswith("version="):
+        return name.removeprefix("version=").zfill(12)
+    if column == "run_stamp" and (stamp := _STAMP.search(name)):
+        return stamp.group()
+    return name
 
 
 def saved_datasets(spark: SparkSession, results_dir: str) -> list[str]:
     """The graphs that have a folder, whether or not it holds results."""
     names = files.child_names(spark, results_dir)
-    return [_value("dataset", name) for name in names if not name.startswith(("_", "."))]
+    return [_folder_value("dataset", name) for name in names if not name.startswith(("_", "."))]
 
 
 def read_saved_runs(
     spark: SparkSession, results_dir: str, datasets: Collection[str] | None = None
 ) -> DataFrame:
-    """Read the output files of the saved runs, in the shape of the ``run_lines`` table.
+    """Read the ``part-*`` files of the saved runs, in the shape of the ``run_lines`` table.
 
-    A run's stamp is the ``YYYYMMDD_HHMMSS`` that ends its folder's name, or else the whole
-    name. An empty file gives one blank line, so that a run without output is still seen.
+    A run's stamp is the ``YYYYMMDD_HHMMSS`` that ends its folder's name, or the version number
+    if a job of this library wrote to ``<dataset>/<engine>``. An empty file gives one blank
+    line, so that a run without output is still seen.
     """
     files.require_input(spark, results_dir, "results folder")
     lines = spark.read.text(
         results_dir, lineSep="\n", pathGlobFilter="part-*", recursiveFileLookup=True
-    ).selectExpr(
-        f"substring_index(_metadata.file_path, '/', -{len(_FILE_COLUMNS)}) AS file",
-        "value AS line_text",
-    )
-    described = (_describe(uri) for uri in lines.inputFiles())
-    wanted = [file for file in described if datasets is None or file["dataset"] in datasets]
-    schema = pa.schema([(column, pa.string()) for column in ("file", *_FILE_COLUMNS)])
-    listing = spark.createDataFrame(pa.Table.from_pylist(wanted, schema))
-    return listing.join(lines, "file", "left").fillna({"line_text": ""}).drop("file")
+    ).selectExpr("parse_url(_metadata.file_path, 'PATH') AS path", "value AS line_text")
+    top, listed = files.depth(spark, results_dir) + 1, []
+    for path in (urlsplit(uri).path for uri in lines.inputFiles()):
+        *folders, file_name = map(unquote, path.split("/")[top:])
+        run = {column: _folder_value(column, name) for column, name in zip(_FOLDERS, folders)}
+        if "run_stamp" in run and (datasets is None or run["dataset"] in datasets):
+            listed.append({"path": path, **run, "file_name": file_name})
+    listing = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
+    return listing.join(lines, "path", "left").fillna({"line_text": ""}).drop("path")

@@ -182,3 +182,15 @@ def test_the_comparison_job_finds_the_newest_runs(spark, tmp_path, caplog):
     verdicts = rows_of(comparison.table.groupBy("dataset", "verdict", "identical").count())
     assert verdicts == [("mail", "N/A", False, 5), ("my web", "YES", True, 5)]
     assert comparison.without_results == ["lost"] and "lost" in caplog.text
+
+
+def test_the_distribution_job_can_be_checked_against_another_tool(spark, tmp_path):
+    write_lines(tmp_path / "results/g/baseline/output-20250101_000000/part-0", ["2 1"])
+    write_lines(tmp_path / "results/g/candidate/version=9/part-0", ["7 7"])
+    edges = write_lines(tmp_path / "g.txt", ["a b", "c b"])
+    output = f"{tmp_path}/results/g/candidate"
+    in_degree.save_distributions(spark, edges, f"{tmp_path}/nodes", output, "g")
+    (tmp_path / "results/unfinished").mkdir()
+    comparison = compare_saved_runs(spark, f"{tmp_path}/results/", f"{tmp_path}/out")
+    assert rows_of(comparison.table.select("verdict", "identical")) == [("YES", True)] * 5
+    assert comparison.without_results == ["unfinished"]
