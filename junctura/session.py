@@ -38,6 +38,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def current_stream(spark: SparkSession) -> str:
+    """The id of the stream whose batch is being handled; empty outside a batch.
+
+    The id survives restarts and changes only with the checkpoint.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: close for a file scan, far too high after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

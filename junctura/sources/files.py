@@ -94,10 +94,10 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
 
 
 @contextmanager
-def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden place to write to, which becomes ``path`` if the block succeeds.
 
-    Readers see the whole folder or nothing, provided that the file system renames folders
+    Readers see the whole file or folder or nothing, provided that the file system renames
     atomically. ``FileExistsError`` is raised at the end if ``path`` is taken.
     """
     with temporary_folder(spark, posixpath.dirname(path), "_staging") as staging:

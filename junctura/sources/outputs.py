@@ -8,6 +8,7 @@ from contextlib import contextmanager, suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from junctura.session import current_stream
 from junctura.sources import files
 
 
@@ -18,6 +19,19 @@ def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
+def claim_for_stream(spark: SparkSession, path: str) -> None:
+    """Tie an output to the first stream that writes to it.
+
+    Another stream counts its batches from 0 again, and they would be mistaken for repeats.
+    """
+    note, claim = f"{path}/_stream.json", {"stream": current_stream(spark)}
+    if not files.exists(spark, note):
+        with files.staged(spark, note) as staging:
+            files.write_note(spark, staging, claim)
+    elif files.read_note(spark, note) != claim:
+        raise ValueError(f"{path} was written by a stream with another checkpoint")
+
+
 class VersionedFolder:
     """An output that every run replaces as a whole.
 
@@ -51,7 +65,7 @@ class VersionedFolder:
     def replace(self) -> Iterator[str]:
         """Yield a path to write to, which becomes the current output if the block succeeds."""
         next_version = self.version_path(self.latest_version() + 1)
-        with files.staged_folder(self.spark, next_version) as staging:
+        with files.staged(self.spark, next_version) as staging:
             yield staging
 
 
@@ -70,9 +84,10 @@ class BatchLog:
         self.partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        claim_for_stream(self.spark, self.path)
         # A repeated batch is still computed in full: that is what commits the stream's state.
         target = f"{self.path}/batch_id={batch_id}"
-        with suppress(FileExistsError), files.staged_folder(self.spark, target) as staging:
+        with suppress(FileExistsError), files.staged(self.spark, target) as staging:
             rows.write.parquet(staging, partitionBy=self.partition_by)
 
     def batch_ids(self) -> list[int]:

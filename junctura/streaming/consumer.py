@@ -58,7 +58,7 @@ class MetricsConsumer:
     instead folded into a table of this run's hourly totals in ``run_dir``, exactly once, and
     the changed rows of all ``metrics`` are derived from that. They go to the ``store`` and the
     ``topics``, if given. Writing them is repeatable, so a failed batch is simply run again.
-    ``run_dir`` belongs to one checkpoint and must be kept or discarded with it.
+    ``run_dir`` belongs to one checkpoint; a new checkpoint needs a new ``run_dir``.
     """
 
     def __init__(

@@ -68,6 +68,16 @@ def test_a_crash_publishes_no_line_twice(spark, tmp_path, crashes):
     assert rows_of(job.quarantine.read()) == [("f", 2, "wrong_field_count", "cut")]
 
 
+def test_a_new_stream_appends_to_a_topic_but_cannot_take_over_an_output(spark, tmp_path):
+    lines = frame(spark, "export_lines", [("f", 1, "," * 11)])
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    for published in (1, 2):
+        job = feeds.ExportPublisher(topics, f"{tmp_path}/bad-{published}")
+        assert backfill(job, lines, "line_no").count() == published
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        backfill(job, lines, "line_no")
+
+
 def test_export_files_are_published_as_they_land(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path / "topics"))
     job = feeds.ExportPublisher(topics, str(tmp_path / "bad"))
@@ -79,7 +89,7 @@ def test_export_files_are_published_as_they_land(spark, tmp_path):
     sent = job.current().collect()
     published = [(json.loads(row.payload)["Record ID"], row.line_no) for row in sent]
     assert sorted(published) == [("a", 2), ("b", 2), ("c", 2)]
-    assert topics.batch_ids("traffic-data") == [0, 1, 2]
+    assert topics.publications("traffic-data") == [1, 2, 3]
 
 
 def test_an_alert_is_written_in_the_batch_that_causes_it(spark, tmp_path):
