@@ -19,7 +19,7 @@ FRIENDS_WITH = "FRIENDS_WITH"
 ENDS = ("src_id", "dst_id")
 
 # A preview first looks at this many raw links per match that it has to show.
-PREVIEW_MARGIN = 20
+PREVIEW_MARGIN = 4
 
 
 class SocialGraph:
@@ -44,6 +44,10 @@ class SocialGraph:
     def links(self) -> DataFrame:
         return self.only_users(self.raw_links, ENDS, self.hot)
 
+    def with_links_checked(self) -> SocialGraph:
+        """The same graph with its links checked once, for a job that reads them often."""
+        return self if self._checked else SocialGraph(self.users, materialize(self.links), True)
+
     def only_users(
         self, rows: DataFrame, ends: Sequence[str], hot: HotKeys = NO_HOT_KEYS
     ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from junctura.functions.hours import HOURS_PER_DAY, availability_status, last_ho
 from junctura.operators.learning import fit_logistic
 from junctura.operators.traffic.availability import reporting_hours
 from junctura.operators.traffic.volumes import SENSOR_HOUR
+from junctura.session import run_together
 from junctura.sources.scratch import materialize
 
 # Ever finer groups of a sensor's history, each with the number of observations that the
 # estimate of the coarser group before it is worth.
-FORECAST_LEVELS = {"metric_hour": 1, "metric_hour, weekend": 2}
+FORECAST_LEVELS = {"metric_hour": 0.5, "metric_hour, weekend": 1.0}
 
 RISK_FEATURES = ("active_hours", "critical_today", "last_hour", "past_log_odds")
 
@@ -28,32 +31,36 @@ def _with_days_before_end(rows: DataFrame) -> DataFrame:
 def forecast_hourly(readings: DataFrame, test_days: int = 7) -> DataFrame:
     """Forecast each sensor's hourly volumes for the last ``test_days`` from the days before.
 
-    The forecast is the sensor's median for that hour and kind of day, drawn towards coarser
-    medians where history is thin. Medians ignore stuck counters and minimise the absolute
-    error. ``baseline_volume``, the sensor's plain mean, is the figure to beat. A window holds
-    one sum per hour of one sensor's history.
+    The forecast is the sensor's usual number of readings per hour times its median volume per
+    reading for that hour and kind of day. Medians ignore stuck counters; where history is thin
+    they are drawn towards coarser ones. ``baseline_volume``, the sensor's plain mean, is the
+    figure to beat. A window holds one row per hour of one sensor's history.
     """
-    sums = readings.groupBy(*SENSOR_HOUR).agg(F.expr("sum(volume) AS actual_volume"))
+    sums = readings.groupBy(*SENSOR_HOUR).agg(
+        F.expr("sum(volume) AS actual_volume"), F.expr("count(*) AS records")
+    )
+    is_known, sensor = f"days_before_end >= {test_days:d}", "OVER (PARTITION BY device_id)"
     history = _with_days_before_end(sums).selectExpr(
         "*",
         "weekday(metric_date) >= 5 AS weekend",
-        f"if(days_before_end >= {test_days:d}, actual_volume, NULL) AS known",
+        f"if({is_known}, actual_volume / records, NULL) AS known",
     )
     history = history.selectExpr(
         "*",
-        "avg(known) OVER (PARTITION BY device_id) AS baseline_volume",
-        "percentile(known, 0.5) OVER (PARTITION BY device_id) AS estimate",
+        f"avg(if({is_known}, actual_volume, NULL)) {sensor} AS baseline_volume",
+        f"avg(if({is_known}, records, NULL)) {sensor} AS usual_records",
+        f"percentile(known, 0.5) {sensor} AS estimate",
     )
     for level, prior in FORECAST_LEVELS.items():
         group = f"OVER (PARTITION BY device_id, {level})"
         own = f"coalesce(count(known) {group} * percentile(known, 0.5) {group}, 0)"
-        blended = f"({own} + {prior} * estimate) / (count(known) {group} + {prior})"
+        blended = f"({own} + {prior}D * estimate) / (count(known) {group} + {prior}D)"
         history = history.withColumn("estimate", F.expr(blended))
     return history.where("known IS NULL AND baseline_volume IS NOT NULL").selectExpr(
         *SENSOR_HOUR,
         "actual_volume",
         "baseline_volume",
-        "greatest(estimate, 0) AS predicted_volume",
+        "greatest(usual_records * estimate, 0) AS predicted_volume",
     )
 
 
@@ -125,7 +132,18 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def _best_k_means(points: DataFrame, clusters: int, attempts: int) -> KMeansModel:
+    """The most compact of several runs, since one can settle on a poor grouping."""
+    # One seeding step per cluster finds that many distinct centres even among few sensors.
+    learners = [
+        KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-7, seed=seed)
+        for seed in range(attempts)
+    ]
+    fitted = run_together(points.sparkSession, (partial(each.fit, points) for each in learners))
+    return min(fitted, key=lambda model: model.summary.trainingCost)
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
     """Group profiles by k-means, with each one's ``squared_distance`` to its group's mean.
 
     If there are no more distinct profiles than ``clusters``, each is a group of its own.
@@ -137,10 +155,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
         number = F.array_position(shapes, F.col("profile")).cast("int") - 1
         assigned = points.withColumn("cluster_no", number)
     else:
-        # One seeding step per cluster finds that many distinct centres even among few sensors.
-        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-7, seed=seed)
         points = points.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
+        model = _best_k_means(points, clusters, attempts)
+        assigned = model.setPredictionCol("cluster_no").transform(points)
     hourly_means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS_PER_DAY))
     centre = F.expr(f"array({hourly_means}) AS centre")
     one_row_per_cluster = assigned.groupBy("cluster_no").agg(centre)
