@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from junctura.sources.metric_store import DAILY_PEAKS, HOURLY, METRIC_TABLES, Me
 from junctura.sources.topics import TRAFFIC_TOPIC, open_topics
 from junctura.streaming.consumer import MetricsConsumer
 from junctura.streaming.feeds import ExportPublisher, MessageArchive
-from junctura.streaming.runner import StreamSettings
+from junctura.streaming.runner import StreamSettings, run_until_stopped
 
 Args = argparse.Namespace
 
@@ -64,13 +63,13 @@ def _watch_exports(spark: SparkSession, args: Args) -> None:
     """Publish CSV exports to the traffic topic as they land in a folder."""
     job = ExportPublisher(open_topics(spark, args.topics), f"{args.run_dir}/quarantine")
     source = stream_export_files(spark, args.csv, args.max_per_batch or 100)
-    job.start(source, _stream_settings(args)).awaitTermination()
+    run_until_stopped(job.start(source, _stream_settings(args)))
 
 
 def _archive(spark: SparkSession, args: Args) -> None:
     """Stream the traffic topic into a typed archive by date."""
     source = open_topics(spark, args.source).stream(TRAFFIC_TOPIC, args.max_per_batch)
-    MessageArchive(spark, args.run_dir).start(source, _stream_settings(args)).awaitTermination()
+    run_until_stopped(MessageArchive(spark, args.run_dir).start(source, _stream_settings(args)))
 
 
 def _consume(spark: SparkSession, args: Args) -> object:
@@ -79,8 +78,7 @@ def _consume(spark: SparkSession, args: Args) -> object:
     topics = open_topics(spark, args.topics) if args.topics else None
     consumer = MetricsConsumer(spark, args.run_dir, store, topics)
     source = open_topics(spark, args.source).stream(TRAFFIC_TOPIC, args.max_per_batch)
-    with suppress(KeyboardInterrupt):
-        consumer.start(source, _stream_settings(args)).awaitTermination()
+    run_until_stopped(consumer.start(source, _stream_settings(args)))
     if args.close:
         consumer.close()
     return consumer.report()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import signal
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
+from threading import Event, Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,23 @@ def start_stream(
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
+def run_until_stopped(query: StreamingQuery) -> None:
+    """Wait, in the main thread, until the query ends or SIGINT or SIGTERM asks it to.
+
+    PySpark's own handler calls the JVM in the middle of the wait, which breaks the connection
+    and leaves no way to close the run.
+    """
+    asked, stopping = Event(), (signal.SIGINT, signal.SIGTERM)
+    previous = {number: signal.signal(number, lambda *_: asked.set()) for number in stopping}
+    try:
+        while not query.awaitTermination(1) and not asked.is_set():
+            continue
+    finally:
+        query.stop()
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 @contextmanager
 def _shuffle_width(spark: SparkSession, width: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the change need not last longer."""

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import json
+import signal
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from threading import Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +19,7 @@ from junctura.sources.topics import FolderTopics
 from junctura.streaming import delivery, feeds, live_metrics
 from junctura.streaming.consumer import MetricsConsumer
 from junctura.streaming.replay import Replay, backfill
-from junctura.streaming.runner import StreamSettings
+from junctura.streaming.runner import StreamSettings, run_until_stopped
 from tests.build import CSV_HEADER, frame, reading, write_lines
 from tests.compare import assert_matches_sql, rows_of
 
@@ -138,6 +140,15 @@ def test_every_message_is_archived_or_quarantined(spark, tmp_path, messages):
     assert (tmp_path / "archive/batch_id=0/metric_date=2024-01-01").is_dir()
 
 
+def test_a_signal_stops_a_stream_in_good_order(spark, tmp_path, messages):
+    replay, handler = Replay(messages, "seq", 1), signal.getsignal(signal.SIGTERM)
+    query = feeds.MessageArchive(spark, str(tmp_path)).start(replay.stream, replay.settings)
+    Timer(0.5, signal.raise_signal, [signal.SIGTERM]).start()
+    run_until_stopped(query)
+    assert not query.isActive and query.exception() is None
+    assert signal.getsignal(signal.SIGTERM) == handler
+
+
 def test_the_consumer_refuses_a_store_without_tables(spark, tmp_path, messages):
     consumer = MetricsConsumer(spark, f"{tmp_path}/run", MetricStore(spark, f"{tmp_path}/store"))
     with pytest.raises(FileNotFoundError, match=AVAILABILITY):
