@@ -33,7 +33,8 @@ def digits_only(cell: Column | str) -> Column:
 
     The result is 0 for null, for text without digits and for numbers beyond 64 bits.
     """
-    return F.coalesce(F.regexp_replace(cell, "[^0-9]+", "").try_cast("bigint"), F.lit(0))
+    digits = F.concat(F.lit("0"), F.regexp_replace(cell, "[^0-9]+", ""))
+    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 
 def to_flag(cell: Column | str) -> Column:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.operators.edges import runs
+from junctura.session import cached
 from junctura.sources.outputs import VersionedFolder
 from junctura.sources.saved_runs import read_saved_runs, saved_datasets
 
@@ -34,10 +35,10 @@ def compare_saved_runs(
     The comparison replaces the table in ``output_dir``. A graph for which neither
     implementation has a readable result is reported, and the others are still compared.
     """
-    pairs = runs.newest_pairs(read_saved_runs(spark, results_dir, datasets))
-    comparison = runs.compare_runs(runs.side_by_side(pairs, baseline, candidate))
     output = VersionedFolder(spark, output_dir)
-    with output.replace() as path:
+    # The runs are many small files, which are opened only once.
+    with cached(read_saved_runs(spark, results_dir, datasets)) as lines, output.replace() as path:
+        comparison = runs.compare_runs(lines, baseline, candidate)
         comparison.write.parquet(path)
     table = spark.read.schema(comparison.schema).parquet(output.current())
     expected = saved_datasets(spark, results_dir) if datasets is None else datasets

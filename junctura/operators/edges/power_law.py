@@ -16,20 +16,20 @@ def plot_points(distribution: DataFrame) -> DataFrame:
     )
 
 
-def fit_line(distribution: DataFrame) -> DataFrame:
-    """The least-squares line on log-log axes of each graph that has two distinct degrees."""
-    fits = (
-        plot_points(distribution)
-        .groupBy("dataset")
-        .agg(
-            F.expr("count(*) AS points"),
-            F.expr("regr_slope(log_count, log_degree) AS slope"),
-            F.expr("regr_intercept(log_count, log_degree) AS intercept"),
-            F.expr("min(degree) AS min_degree"),
-            F.expr("max(degree) AS max_degree"),
-        )
+def fit_lines(distribution: DataFrame, *by: str) -> DataFrame:
+    """The least-squares line on log-log axes, per graph and any further columns ``by``.
+
+    Entries without logarithms are ignored. ``slope`` and ``intercept`` are null unless two
+    distinct degrees are left.
+    """
+    usable = "FILTER (WHERE degree > 0 AND node_count > 0)"
+    return distribution.groupBy("dataset", *by).agg(
+        F.expr(f"count(*) {usable} AS points"),
+        F.expr("regr_slope(log10(node_count), log10(degree)) AS slope"),
+        F.expr("regr_intercept(log10(node_count), log10(degree)) AS intercept"),
+        F.expr(f"min(degree) {usable} AS min_degree"),
+        F.expr(f"max(degree) {usable} AS max_degree"),
     )
-    return fits.where("min_degree < max_degree")
 
 
 def trend_curve(fits: DataFrame, points: int = 50) -> DataFrame:
@@ -39,7 +39,8 @@ def trend_curve(fits: DataFrame, points: int = 50) -> DataFrame:
     along = F.col("point_no") / (points - 1)
     x = F.pow("min_degree", 1 - along) * F.pow("max_degree", along)
     return (
-        fits.withColumn("point_no", F.expr(f"explode(sequence(0, {points - 1}))"))
+        fits.where("min_degree < max_degree")
+        .withColumn("point_no", F.expr(f"explode(sequence(0, {points - 1}))"))
         .withColumn("x", x)
         .selectExpr("dataset", "point_no", "x", "pow(10, intercept + slope * log10(x)) AS y")
     )

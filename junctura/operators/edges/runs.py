@@ -5,12 +5,14 @@ A *pair* is one ``degree`` and ``node_count`` read from a line of a run's output
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.numbers import ratio_or_zero
 from junctura.operators.columns import computed_once
-from junctura.operators.skew import HotKeys
+from junctura.operators.ordering import top_per_group
+from junctura.operators.skew import HotKeys, join_lookup
+from junctura.sources.scratch import materialize
 
 BASELINE = "baseline"
 CANDIDATE = "candidate"
@@ -27,11 +29,6 @@ _IS_OUTPUT_FILE = "startswith(file_name, 'part-')"
 _IS_PAIR = "degree IS NOT NULL AND node_count IS NOT NULL"
 
 
-def _join_by_graph(rows: DataFrame, per_graph: DataFrame, on: list[str]) -> DataFrame:
-    """Join on keys that begin with ``dataset``. One graph may have most of the rows."""
-    return HotKeys.find(rows, "dataset").join(rows, per_graph, on)
-
-
 def _with_pair(lines: DataFrame) -> DataFrame:
     is_tuple = F.col("line_text").rlike(r"^\s*+\(")
     numbers = {
@@ -57,7 +54,7 @@ def run_catalog(run_lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(DISTINCT file_name) AS output_files"),
             F.expr(f"count_if({_IS_PAIR}) AS pair_lines"),
-            F.expr(f"count_if(NOT ({_IS_PAIR})) AS skipped_lines"),
+            F.expr(f"count(line_text) - count_if({_IS_PAIR}) AS skipped_lines"),
         )
     )
     newest = "max(run_stamp) OVER (PARTITION BY dataset, engine_name)"
@@ -69,19 +66,17 @@ def newest_pairs(run_lines: DataFrame) -> DataFrame:
     output = run_lines.where(_IS_OUTPUT_FILE).drop("file_name")
     runs = output.select(*_RUN).distinct()
     newest = runs.groupBy("dataset", "engine_name").agg(F.max("run_stamp").alias("run_stamp"))
-    return parse_pairs(_join_by_graph(output, newest, _RUN))
+    return parse_pairs(join_lookup(output, materialize(newest), _RUN))
 
 
-def side_by_side(
-    pairs: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
-) -> DataFrame:
-    """How often each of two implementations reports each pair.
+def _side_by_side(run_lines: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """How often the newest run of each of two implementations reports each pair.
 
     This lines the sides up without a join, and a line repeated any number of times is one row.
     """
     engine = F.col("engine_name")
     return (
-        pairs.where(engine.isin(baseline, candidate))
+        newest_pairs(run_lines.where(engine.isin(baseline, candidate)))
         .groupBy("dataset", "degree", "node_count")
         .agg(
             F.count_if(engine == baseline).alias("baseline_lines"),
@@ -90,22 +85,27 @@ def side_by_side(
     )
 
 
-def pair_mismatches(sides: DataFrame) -> DataFrame:
+def preferred(per_engine: DataFrame, first: str = BASELINE, second: str = CANDIDATE) -> DataFrame:
+    """Of rows per graph and implementation, the ``first`` one's, or else the ``second`` one's."""
+    engine = F.col("engine_name")
+    usable = per_engine.where(engine.isin(first, second))
+    return top_per_group(usable, ["dataset"], [engine != first], 1).drop("place")
+
+
+def pair_mismatches(
+    run_lines: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
+) -> DataFrame:
     """The pairs that the sides hold unequally often, for graphs that both have results for."""
+    sides = _side_by_side(run_lines, baseline, candidate)
     has_both = F.expr("max(baseline_lines) > 0 AND max(candidate_lines) > 0 AS has_both")
     compared = sides.groupBy("dataset").agg(has_both).where("has_both").drop("has_both")
-    return _join_by_graph(sides.where("baseline_lines != candidate_lines"), compared, ["dataset"])
-
-
-def preferred_pairs(pairs: DataFrame, first: str = BASELINE, second: str = CANDIDATE) -> DataFrame:
-    """Each graph's pairs from the ``first`` implementation, or the ``second`` if it has none."""
-    engine = F.col("engine_name")
-    usable = pairs.where(engine.isin(first, second)).withColumn("is_first", engine == first)
-    chosen = usable.groupBy("dataset").agg(F.max("is_first").alias("is_first"))
-    return _join_by_graph(usable, chosen, ["dataset", "is_first"]).drop("is_first")
+    unequal = sides.where("baseline_lines != candidate_lines")
+    return HotKeys.find(run_lines, "dataset").join(unequal, compared, "dataset")
 
 
-def common_degree_differences(sides: DataFrame) -> DataFrame:
+def common_degree_differences(
+    run_lines: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
+) -> DataFrame:
     """Baseline count minus candidate count at each degree that both report.
 
     Where a side repeats a degree, its smallest count is used. Each row also carries its graph's
@@ -114,7 +114,8 @@ def common_degree_differences(sides: DataFrame) -> DataFrame:
     difference = """try_subtract(min(node_count) FILTER (WHERE baseline_lines > 0),
                                  min(node_count) FILTER (WHERE candidate_lines > 0))"""
     common = (
-        sides.groupBy("dataset", "degree")
+        _side_by_side(run_lines, baseline, candidate)
+        .groupBy("dataset", "degree")
         .agg(
             F.expr(f"{difference} AS difference"),
             F.expr("max(baseline_lines) > 0 AND max(candidate_lines) > 0 AS on_both_sides"),
@@ -126,10 +127,12 @@ def common_degree_differences(sides: DataFrame) -> DataFrame:
         F.expr("max(abs(difference)) AS max_abs_difference"),
         F.expr("avg(abs(difference)) AS mean_abs_difference"),
     )
-    return _join_by_graph(common, spread, ["dataset"])
+    return HotKeys.find(run_lines, "dataset").join(common, spread, "dataset")
 
 
-def compare_runs(sides: DataFrame) -> DataFrame:
+def compare_runs(
+    run_lines: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
+) -> DataFrame:
     """Five figures per graph from both sides, each with a ``verdict`` of YES, NO or N/A.
 
     ``identical`` says whether the sides hold the same pairs equally often. Totals are compared
@@ -145,7 +148,7 @@ def compare_runs(sides: DataFrame) -> DataFrame:
             max(degree) FILTER (WHERE {side}_lines > 0) AS max_degree,
             sum({lines}) AS entries) AS {side}"""
 
-    def mean_degree(side: str):
+    def mean_degree(side: str) -> Column:
         mean = ratio_or_zero(F.col(f"{side}.total_edges"), F.col(f"{side}.total_nodes"))
         return F.when(F.col(f"{side}.entries").isNotNull(), mean)
 
@@ -156,7 +159,8 @@ def compare_runs(sides: DataFrame) -> DataFrame:
     ]
     mean = f"'avg_degree', left_mean, right_mean, abs(left_mean - right_mean) < {MEAN_TOLERANCE}D"
     return (
-        sides.groupBy("dataset")
+        _side_by_side(run_lines, baseline, candidate)
+        .groupBy("dataset")
         .agg(
             F.expr(figures("baseline")),
             F.expr(figures("candidate")),

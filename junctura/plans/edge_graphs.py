@@ -137,7 +137,8 @@ SELECT *, log10(degree) AS log_degree, log10(node_count) AS log_count FROM distr
 
 def power_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line to each distribution on log-log axes."""
-    return power_law.fit_line(_distribution(spark, data_dir)).drop("min_degree", "max_degree")
+    fits = power_law.fit_lines(_distribution(spark, data_dir))
+    return fits.where("points >= 2").drop("min_degree", "max_degree")
 
 
 POWER_LAW_FIT_SQL = f"""{WITH_EDGES}

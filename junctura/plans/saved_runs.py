@@ -54,8 +54,7 @@ LATEST_RUN_DISTRIBUTION_SQL = f"{WITH_PAIRS} SELECT * FROM pairs"
 
 def run_common_degree_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the two implementations differ at each degree that both report."""
-    sides = runs.side_by_side(latest_run_distribution(spark, data_dir))
-    return runs.common_degree_differences(sides)
+    return runs.common_degree_differences(read_table(spark, data_dir, "run_lines"))
 
 
 RUN_COMMON_DEGREE_DIFF_SQL = f"""{WITH_PAIRS}
@@ -67,7 +66,7 @@ FROM (SELECT dataset, degree, min(b.node_count) - min(c.node_count) AS differenc
 
 def run_pair_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are missing, changed or repeated between the two implementations."""
-    return runs.pair_mismatches(runs.side_by_side(latest_run_distribution(spark, data_dir)))
+    return runs.pair_mismatches(read_table(spark, data_dir, "run_lines"))
 
 
 RUN_PAIR_MISMATCHES_SQL = f"""{WITH_PAIRS}
@@ -80,8 +79,8 @@ GROUP BY ALL HAVING baseline_lines <> candidate_lines"""
 
 def power_law_curve(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
     """Compute the power-law trend line of each graph's newest saved distribution."""
-    pairs = runs.preferred_pairs(latest_run_distribution(spark, data_dir))
-    return power_law.trend_curve(power_law.fit_line(pairs), points)
+    fits = power_law.fit_lines(latest_run_distribution(spark, data_dir), "engine_name")
+    return power_law.trend_curve(runs.preferred(fits), points)
 
 
 POWER_LAW_CURVE_SQL = f"""{WITH_PAIRS}, fits AS (

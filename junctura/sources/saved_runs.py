@@ -39,8 +39,8 @@ def read_saved_runs(
     """Read the ``part-*`` files of the saved runs, in the shape of the ``run_lines`` table.
 
     A run's stamp is the ``YYYYMMDD_HHMMSS`` that ends its folder's name, or the version number
-    if a job of this library wrote to ``<dataset>/<engine>``. An empty file gives one blank
-    line, so that a run without output is still seen.
+    if a job of this library wrote to ``<dataset>/<engine>``. Every file also gives one row
+    with a null line, so that a run whose files are empty is still seen.
     """
     files.require_input(spark, results_dir, "results folder")
     lines = spark.read.text(
@@ -53,4 +53,4 @@ def read_saved_runs(
         if "run_stamp" in run and (datasets is None or run["dataset"] in datasets):
             listed.append({"path": path, **run, "file_name": file_name})
     listing = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
-    return listing.join(lines, "path", "left").fillna({"line_text": ""}).drop("path")
+    return lines.join(listing, "path").unionByName(listing, allowMissingColumns=True).drop("path")

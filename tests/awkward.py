@@ -82,6 +82,7 @@ def run_lines() -> list[tuple]:
         ("blank", "baseline", "20250101_000000", "part-0"): ["1 1", "2 2"],
         ("blank", "baseline", "20250102_000000", "part-0"): ["# nothing"],
         ("blank", "candidate", "20250101_000000", "part-0"): ["1 9", "3 1"],
+        ("flat", "baseline", "20250101_000000", "part-0"): ["3 1", "3 7", "3 9", "0 2"],
         ("zeros", "baseline", "20250101_000000", "part-0"): ["1 0", "2 0"],
         ("zeros", "candidate", "20250101_000000", "part-0"): ["1 9", "3 1"],
     }

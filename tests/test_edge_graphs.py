@@ -41,9 +41,9 @@ def test_random_lines_are_parsed_like_trim_and_split(spark):
 
 def test_an_exact_power_law_is_recovered(spark):
     law = frame(spark, DISTRIBUTION, [("g", 2**k, 4 ** (6 - k)) for k in range(7)] + [("g", 0, 5)])
-    (fit,) = power_law.fit_line(law).collect()
+    (fit,) = power_law.fit_lines(law).collect()
     assert (fit.points, fit.slope, fit.intercept) == pytest.approx((7, -2, math.log10(4096)))
-    curve = rows_of(power_law.trend_curve(power_law.fit_line(law), points=3))
+    curve = rows_of(power_law.trend_curve(power_law.fit_lines(law), points=3))
     assert [value for row in curve for value in row[2:]] == pytest.approx([1, 4096, 8, 64, 64, 1])
 
 
