@@ -24,7 +24,8 @@ TIME_CELLS = [
 DIGIT_CELLS = ["7", "10,007", "CAM-7", "-1,024", "?", " ", "", None, "9" * 25, "0" * 25 + "7", "٣7"]
 FLAG_CELLS = ["true", " TRUE ", "1", "Yes", "t", "y", "1.0", "false", "", None]
 TEXT_CELLS = ["A / B", "  pad\t", " ", "", None, 'say "hi", ok', "a\\b\\", "é 節\xa0", "x" * 600]
-NUMBER_CELLS = ["3", " 3 ", "+3", "03", "-1", "3.0", "1,200", "offline", "", None, "9" * 25]
+TEXT_CELLS += ["a\rb", "a\r\nb", "a\x00b", "\x01a\x1f", '"', '\\"', "#"]
+NUMBER_CELLS = ["3", " 3\r", "+3", "03", "-1", "3.0", "1,200", "offline", "", None, "9" * 25]
 
 CSV_LINES = [
     CSV_HEADER,
