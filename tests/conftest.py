@@ -17,11 +17,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Clocks here skip an hour on 2025-03-09, which exposes any use of the session zone.
         "spark.sql.session.timeZone": "America/Chicago",
-        # Hundreds of tiny queries run faster with little bookkeeping and small buffers.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.buffer.pageSize": "1m",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("junctura-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
