@@ -1,8 +1,9 @@
-"""Keeping costly columns from being computed more than once."""
+"""Helpers that work on the columns of any table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
@@ -13,3 +14,8 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     packed = rows.selectExpr("*", f"struct({', '.join(columns)}) AS _row").drop(*columns)
     return packed.selectExpr("* EXCEPT (_row)", "inline(array(_row))")
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of the whole row. Spark refuses to hash maps, so they go in as JSON."""
+    return F.xxhash64(*(F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes))

@@ -37,7 +37,8 @@ def range_bounds(rows: DataFrame, key: str, slices: int | None = None) -> list[i
     return sorted({min(int(value), _MAX_BIGINT) for value in quantiles})
 
 
-def _bigint_array(values: Iterable[int]) -> str:
+def bigint_array(values: Iterable[int]) -> str:
+    """The values as an SQL array literal."""
     return f"array({', '.join(f'{value}L' for value in values)})"
 
 
@@ -46,7 +47,7 @@ def range_slice(key: str, bounds: Sequence[int]) -> Column:
     if not bounds:
         return F.lit(0)
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
-    passed = f"{key} > get({_bigint_array(bounds)}, below + stride - 1)"
+    passed = f"{key} > get({bigint_array(bounds)}, below + stride - 1)"
     return F.expr(
         f"aggregate(array({strides}), 0, (below, stride) -> if({passed}, below + stride, below))"
     )
@@ -68,7 +69,7 @@ def with_position(rows: DataFrame, key: str, limit: int | None = None) -> DataFr
     within = f"row_number() OVER (PARTITION BY _slice ORDER BY {key})"
     numbered = sliced.selectExpr(
         "* EXCEPT (_slice)",
-        f"{_bigint_array(starts)}[_slice] + {within} AS position",
+        f"{bigint_array(starts)}[_slice] + {within} AS position",
         f"{starts[-1]}L AS total_rows",
     )
     return numbered if limit is None else numbered.where(f"position <= {limit:d}")

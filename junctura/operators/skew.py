@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from junctura.operators.columns import content_hash
 from junctura.session import cached, estimated_bytes, partitions_for, shuffle_partitions
 
 # A table below this size is not searched: any one task can take all of it.
@@ -89,7 +90,7 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else list(on)
         if not self.values:
             return many, keys
-        by_content = F.pmod(F.hash(*many.columns), F.lit(self.slices))
+        by_content = F.pmod(content_hash(many), F.lit(self.slices)).cast("int")
         salt = F.when(self._is_hot(keys[0]), by_content).otherwise(0)
         return many.withColumn("_salt", salt), [*keys, "_salt"]
 
