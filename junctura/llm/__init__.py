@@ -4,8 +4,8 @@ Functions and models that run in tasks travel with the job, so executors need nu
 and xxhash but no copy of this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import junctura
+
+cloudpickle.register_pickle_by_value(junctura)

@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 
 from junctura.llm import markup
 from junctura.llm.boilerplate import remove_boilerplate
+from junctura.llm.decontamination import contamination_report
+from junctura.llm.language import TextModel, identify_languages
 from junctura.llm.mixing import Mix, cyclic_weights, word_count
+from junctura.llm.near_duplicates import near_duplicate_groups
+from junctura.llm.quality import score_quality
 from junctura.llm.sharding import assign_shards, record_bytes
+from junctura.llm.shingles import Resemblance
+from junctura.llm.toxicity import ToxicityModel, score_toxicity
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import table_path
 
 SHARDS = 24
+TOXIC_FROM = 0.3
+
+# The classifiers never see the labels of this quarter of the documents, so it can test them.
+HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +47,53 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(materialize(pages))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with a text model learned from the documents."""
+    model = TextModel.fit(read_corpus_table(spark, data_dir, "documents"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return identify_languages(
+        pages.withColumn("text", markup.visible_text("html")),
+        model,
+        key="page_id",
+        host=markup.host_of("url"),
+        declared=markup.declared_language("html"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are linked by 85% of their five-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Resemblance(0.85))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, items)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being of good quality, and what each view makes of it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_quality(docs, _training_labels(spark, data_dir, "quality"), ("source", "lang"))
+    return scored.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "content_score",
+        "metadata_score",
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether that is enough to flag it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
+    return score_toxicity(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -90,3 +147,8 @@ SHARD_PLACES_SQL = f"""
                    // (2 * sum(size) OVER ()))::INTEGER AS shard
         FROM sized)
     SELECT *, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot FROM placed"""
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return labels.select("doc_id", F.col(column).alias("label"))

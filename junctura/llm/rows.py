@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from junctura.operators.columns import content_hash
 from junctura.operators.skew import join_lookup
 from junctura.sources.scratch import materialize
 
@@ -30,3 +31,26 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id."""
     ids = materialize(unwanted.select(null_safe("doc_id").alias("id")).distinct())
     return unpacked(join_lookup(packed(docs, id=null_safe("doc_id")), ids, ["id"], "anti"))
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows sharing a ``doc_id``, the one with the greatest ``text``. Only they are shuffled."""
+    counts = docs.select(F.col("doc_id").alias("id")).dropna().groupBy("id").count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs
+    rows = packed(docs, id=F.col("doc_id"), text=F.col("text"))
+    greatest = F.max_by("row", F.struct("text", content_hash(rows))).alias("row")
+    merged = join_lookup(rows, repeated, ["id"], "semi").groupBy("id").agg(greatest)
+    return unpacked(join_lookup(rows, repeated, ["id"], "anti")).union(unpacked(merged))
+
+
+def binary_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """One ``label`` of 0 or 1 per ``doc_id`` of ``docs``, and a ``draw`` to take samples by.
+
+    Other labels, null among them, are ignored, and so are documents labelled both ways.
+    """
+    valid = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
+    agreed = valid.groupBy("doc_id").agg(F.expr("min(label) AS label"), F.expr("max(label) AS most"))
+    present = agreed.where("label = most").join(docs.select("doc_id"), "doc_id", "semi")
+    return present.selectExpr("doc_id", "label", "xxhash64(doc_id) AS draw")
