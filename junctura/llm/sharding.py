@@ -73,7 +73,8 @@ class _Layout:
     @classmethod
     def of(cls, sizes: DataFrame) -> _Layout:
         bounds = range_bounds(sizes, "key")
-        totals = sizes.groupBy(range_slice("key", bounds)).agg(F.sum("size"), F.count("*"))
+        parts = sizes.withColumn("part", range_slice("key", bounds)).groupBy("part")
+        totals = parts.agg(F.sum("size"), F.count("*"))
         found = {part: (size, count) for part, size, count in totals.collect()}
         measures = zip(*(found.get(part, (0, 0)) for part in range(len(bounds) + 1)))
         return cls(bounds, *(list(accumulate(measure, initial=0)) for measure in measures))
