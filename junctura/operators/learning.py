@@ -20,23 +20,28 @@ class LogisticModel:
     intercept: float
     weights: Mapping[str, float]
 
-    def probability(self) -> Column:
-        """The prediction as a plain expression over the feature columns."""
-        terms = [f"{weight!r}D * double({feature})" for feature, weight in self.weights.items()]
+    def probability(self, **fixed: float) -> Column:
+        """The prediction as a plain expression over the feature columns that are not ``fixed``."""
+        terms = [f"{w!r}D * double({fixed.get(name, name)})" for name, w in self.weights.items()]
         return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, non_negative: bool = False
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    non_negative: bool = False,
+    weight: str = "1",
 ) -> LogisticModel:
     """Learn the chance of a boolean ``label`` from ``features``, which are SQL expressions.
 
-    Equal examples are first merged into one weighted row, so the optimizer's many passes run
-    over the distinct feature values rather than over the data. Without examples of both
-    outcomes the model is a constant.
+    Each row stands for ``weight`` examples. Equal examples are first merged into one row, so the
+    optimizer's many passes run over the distinct feature values rather than over the data.
+    Without examples of both outcomes the model is a constant.
     """
     values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)}) AS values")
-    merged = examples.groupBy(values, F.expr(f"double({label}) AS label")).count()
+    alike = examples.groupBy(values, F.expr(f"double({label}) AS label"))
+    merged = alike.agg(F.expr(f"sum({weight}) AS count"))
     with work_folder(examples.sparkSession, "logistic") as work:
         cells = materialize(merged, work)
         outcomes = dict(cells.groupBy("label").sum("count").collect())

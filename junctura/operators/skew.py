@@ -21,7 +21,8 @@ SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_SHARE = 0.001
 
 # The largest written table, in compressed bytes, that is copied to every executor.
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_SETTING = "spark.junctura.skew.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,8 @@ def join_lookup(
 
     The table is broadcast if its files are small enough. If not, the join is salted.
     """
-    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+    limit = table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST))
+    if estimated_bytes(table) <= int(limit):
         return many.join(F.broadcast(table), list(on), how)
     many, table = (rows.withColumn("_key", F.xxhash64(*on)) for rows in (many, table))
     return HotKeys.find(many, "_key").join(many, table, ["_key", *on], how).drop("_key")

@@ -1,8 +1,9 @@
 """Learning which indirect connections a user is likely to follow.
 
 A share of the FOLLOWS links is hidden. Every two-step connection in what remains is an example,
-and it is positive if it is one of the hidden links. The weights are kept from going negative,
-so more evidence never lowers a score; ``suggestions.candidates`` relies on that around hubs.
+and it is positive if it is one of the hidden links. Examples behind hubs are counted by their
+features instead of being listed. The weights are kept from going negative, so more evidence never
+lowers a score; the shortlists behind hubs rely on that.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from junctura.operators.social.graph import (
     from_both_ends,
     user_cities,
 )
-from junctura.operators.social.reach import Follows
-from junctura.operators.social.suggestions import PAIR, candidates
+from junctura.operators.social.hubs import PAIR, Follows
+from junctura.operators.social.suggestions import Offers, listed_pairs
+from junctura.sources.scratch import materialize
 
 HIDDEN_LINK_PERCENT = 20
 TEST_USER_PERCENT = 30
@@ -37,70 +39,114 @@ TIES = {
 
 FEATURES = ("ln(via_users)", "popularity", "same_city", *TIES)
 
+_CELL = ("is_test", "via_users", "popularity", "same_city", *TIES, "follows")
+
 
 def _in_share(percent: int, *columns: str) -> Column:
     """A repeatable random choice of rows, the same in every run and on every retry."""
     return F.expr(f"pmod(xxhash64({', '.join(columns)}), 100) < {percent}")
 
 
-def candidate_features(graph: SocialGraph, pairs: DataFrame, limit: int) -> DataFrame:
-    """Every user's candidates with their features, taking ``pairs`` as all that is followed."""
-    follows = Follows.of(pairs, graph.hot)
-    popularity = follows.pairs.groupBy(F.expr("dst_id AS user_id")).agg(
-        F.expr("round(ln(count(*)), 1) AS popularity")
-    )
-    traits = user_cities(graph.users).join(popularity, "user_id", "left")
-    visible = graph.links.where(F.col("rel_type") != FOLLOWS).select(*ENDS, "rel_type")
-    ties = (
-        from_both_ends(visible.union(follows.pairs.withColumn("rel_type", F.lit(FOLLOWS))))
-        .where(" OR ".join(f"({tie})" for tie in TIES.values()))
-        .groupBy(F.expr("u_id AS user_id"), F.expr("v_id AS other_id"))
-        .agg(*(F.expr(f"max({tie}) AS {name}") for name, tie in TIES.items()))
-    )
-    found = candidates(follows, limit, traits, ties).join(ties, PAIR, "left")
-    found = follows.hot.join(found, traits.toDF("other_id", "other_city", "popularity"), "other_id")
-    found = follows.hot.join(found, user_cities(graph.users), "user_id")
-    return found.selectExpr(
-        *PAIR, "via_users", "popularity", "city = other_city AS same_city", *TIES
-    ).fillna(False)
-
-
-def _examples(graph: SocialGraph, limit: int) -> DataFrame:
+class _Evidence:
+    """What is known about users and pairs, taking ``pairs`` as all that is followed."""
+
+    def __init__(self, graph: SocialGraph, pairs: DataFrame):
+        self.follows = follows = Follows.of(pairs, graph.hot)
+        popularity = follows.pairs.groupBy(F.expr("dst_id AS user_id")).agg(
+            F.expr("round(ln(count(*)), 1) AS popularity")
+        )
+        self.traits = materialize(user_cities(graph.users).join(popularity, "user_id", "left"))
+        visible = graph.links.where(F.col("rel_type") != FOLLOWS).select(*ENDS, "rel_type")
+        self.ties = (
+            from_both_ends(visible.union(follows.pairs.withColumn("rel_type", F.lit(FOLLOWS))))
+            .where(" OR ".join(f"({tie})" for tie in TIES.values()))
+            .groupBy(F.expr("u_id AS user_id"), F.expr("v_id AS other_id"))
+            .agg(*(F.expr(f"max({tie}) AS {name}") for name, tie in TIES.items()))
+        )
+        self.has_hubs = follows.hubs is not None
+        if self.has_hubs:
+            self.anywhere = Offers.of(follows, self.traits)
+            self.nearby = Offers.of(follows, self.traits, same=["city"])
+
+    def features(self, *also: DataFrame) -> DataFrame:
+        """Every pair that has more to it than hubs in between, and those in ``also``."""
+        if self.has_hubs:
+            found = self.anywhere.add_go_betweens(listed_pairs(self.follows, self.ties, *also))
+        else:
+            found = listed_pairs(self.follows)
+        found = found.where("via_users > 0").join(self.ties, PAIR, "left")
+        others = self.traits.toDF("other_id", "other_city", "popularity")
+        found = self.follows.hot.join(found, others, "other_id")
+        found = self.follows.hot.join(found, self.traits.drop("popularity"), "user_id")
+        return found.withColumn("same_city", F.expr("city = other_city")).fillna(False)
+
+
+def example_counts(graph: SocialGraph) -> DataFrame:
+    """All examples, as the number of ``pairs`` with each combination of features and outcome."""
     pairs, is_hidden = graph.pairs(FOLLOWS), _in_share(HIDDEN_LINK_PERCENT, *ENDS)
     hidden = pairs.where(is_hidden).toDF(*PAIR).withColumn("follows", F.lit(True))
-    features = candidate_features(graph, pairs.where(~is_hidden), limit)
-    return features.join(hidden, PAIR, "left").fillna(False)
-
-
-def train(graph: SocialGraph, limit: int = 5) -> LogisticModel:
-    return fit_logistic(_examples(graph, limit), FEATURES, "follows", non_negative=True)
+    evidence = _Evidence(graph, pairs.where(~is_hidden))
+    is_test = _in_share(TEST_USER_PERCENT, "user_id").alias("is_test")
+    selves = graph.users.selectExpr("user_id", "user_id AS other_id")
+    listed = evidence.features(hidden, selves).join(hidden, PAIR, "left").select("*", is_test)
+    counts = listed.where("open").selectExpr(*_CELL, "1L AS pairs")
+    if evidence.has_hubs:
+        # All pairs through hubs first count as strangers. Those from one city then move to their
+        # own cells, and those that are listed with their true features are taken out.
+        plain = ("is_test", "via_users", "popularity")
+        nearby = evidence.nearby.tally(is_test, ["popularity"])
+        for part in (
+            evidence.anywhere.tally(is_test, ["popularity"]),
+            nearby.selectExpr(*plain, "stack(2, true, pairs, false, -pairs) AS (same_city, pairs)"),
+            listed.where("via_hubs > 0")
+            .withColumn("via_users", F.col("via_hubs"))
+            .selectExpr(*plain, "same_city", "-1L AS pairs"),
+        ):
+            counts = counts.unionByName(part, allowMissingColumns=True)
+    cells = counts.fillna(False).groupBy(*_CELL).agg(F.expr("sum(pairs) AS pairs"))
+    return materialize(cells.where("pairs != 0"))
+
+
+def _fit(counts: DataFrame) -> LogisticModel:
+    return fit_logistic(counts, FEATURES, "follows", non_negative=True, weight="pairs")
+
+
+def train(graph: SocialGraph) -> LogisticModel:
+    return _fit(example_counts(graph))
 
 
 def predict(graph: SocialGraph, model: LogisticModel, limit: int = 5) -> DataFrame:
     """Each user's likeliest candidates, with their ``score`` and the evidence behind it."""
-    features = candidate_features(graph, graph.pairs(FOLLOWS), limit)
-    scored = features.withColumn("score", model.probability())
-    order = [F.desc("score"), F.desc("popularity"), "other_id"]
-    return top_per_group(scored, ["user_id"], order, limit).selectExpr(
+    evidence, shortlists = _Evidence(graph, graph.pairs(FOLLOWS)), []
+    on_ties = [F.desc("popularity"), "other_id"]
+    if evidence.has_hubs:
+        for offers, same_city in ((evidence.anywhere, False), (evidence.nearby, True)):
+            score = model.probability(same_city=same_city, **dict.fromkeys(TIES, False))
+            shortlists.append(offers.shortlist([score.desc(), *on_ties], limit, ["popularity"]))
+    scored = evidence.features(*shortlists).where("open").withColumn("score", model.probability())
+    return top_per_group(scored, ["user_id"], [F.desc("score"), *on_ties], limit).selectExpr(
         "user_id", "place", "other_id AS suggested_id", "score", "via_users", "same_city", *TIES
     )
 
 
-def evaluate(graph: SocialGraph, limit: int = 5) -> DataFrame:
+def evaluate(graph: SocialGraph) -> DataFrame:
     """How well the model, and the plain count of go-betweens, find the hidden links.
 
     The model is trained without the test users. ``auc`` is the chance that one of their hidden
     links outscores one of their other candidates, a tie counting half.
     """
-    examples, is_test = _examples(graph, limit), _in_share(TEST_USER_PERCENT, "user_id")
-    model = fit_logistic(examples.where(~is_test), FEATURES, "follows", non_negative=True)
+    counts = example_counts(graph)
+    model = _fit(counts.where("NOT is_test"))
     # Scores come from a few discrete features, so there are few distinct ones to order.
     per_score = (
-        examples.where(is_test)
+        counts.where("is_test")
         .withColumns({"model": model.probability(), "go_betweens": F.expr("double(via_users)")})
-        .unpivot("follows", ["model", "go_betweens"], "ranking", "score")
+        .unpivot(["follows", "pairs"], ["model", "go_betweens"], "ranking", "score")
         .groupBy("ranking", "score")
-        .agg(F.expr("count_if(follows) AS hits"), F.expr("count_if(NOT follows) AS misses"))
+        .agg(
+            F.expr("sum(if(follows, pairs, 0)) AS hits"),
+            F.expr("sum(if(follows, 0, pairs)) AS misses"),
+        )
         .selectExpr("*", "sum(misses) OVER (PARTITION BY ranking ORDER BY score) AS misses_so_far")
     )
     return per_score.groupBy("ranking").agg(

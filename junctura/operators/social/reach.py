@@ -1,88 +1,34 @@
-"""How far every user reaches, and from how far every user is reached.
-
-Going two steps from everybody pairs each user's followers with each user's followees. For a
-*hub*, who has very many of both, those pairs would outnumber the graph many times over. Paths
-are therefore listed only up to a hub. What lies beyond is worked out once for all users who
-reach the same hubs, and combined with their own paths. The results are exact.
-"""
+"""How far every user reaches, and from how far every user is reached."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctura.operators.skew import HotKeys, join_lookup
+from junctura.operators.skew import join_lookup
 from junctura.operators.social.graph import FOLLOWS, SocialGraph
-from junctura.operators.social.paths import near_distances
-from junctura.session import shuffle_partitions
+from junctura.operators.social.hubs import PAIR, Follows, HubSets
 from junctura.sources.scratch import materialize
 
-# The more hubs, the fewer users reach the same ones. Lesser hubs count as ordinary users.
-MAX_HUBS = 16
-
 REACH_COLUMNS = {1: "direct_users", 2: "two_hop_users", 3: "three_hop_users"}
 
 # 2^10 registers give a standard error of about 3 percent; small sets are counted exactly.
 SKETCH_BITS = 10
 
 
-@dataclass(frozen=True)
-class Follows:
-    """Distinct ``src_id`` and ``dst_id`` pairs in a table, with the hubs among their users."""
-
-    pairs: DataFrame
-    hubs: tuple[int, ...]
-    hot: HotKeys
-
-    @classmethod
-    def of(cls, pairs: DataFrame, hot: HotKeys) -> Follows:
-        """A hub's followees, times its followers or squared, are more than all the pairs."""
-        pairs = materialize(pairs)
-        hubs = (
-            pairs.selectExpr("posexplode(array(src_id, dst_id)) AS (incoming, user_id)")
-            .groupBy("user_id")
-            .agg(F.expr("sum(incoming) AS followers"), F.expr("sum(1 - incoming) AS followees"))
-            .selectExpr("user_id", "double(followees) * greatest(followers, followees) AS spread")
-            .where(F.col("spread") > pairs.count())
-            .orderBy(F.desc("spread"), "user_id")
-            .take(MAX_HUBS)
-        )
-        ids = tuple(hub.user_id for hub in hubs)
-        slices = shuffle_partitions(pairs.sparkSession)
-        return cls(pairs, ids, HotKeys(tuple(sorted({*hot.values, *ids})), slices))
-
-    def is_hub(self, column: str) -> Column:
-        return F.col(column).isin(*self.hubs) if self.hubs else F.lit(False)
-
-    def first_steps(self) -> DataFrame:
-        return self.pairs.toDF("user_id", "other_id")
-
-    def next_steps(self, paths: DataFrame) -> DataFrame:
-        """Extend paths from ``user_id`` to ``other_id`` by one link, unless they end at a hub."""
-        onward = self.pairs.where(~self.is_hub("src_id")).toDF("other_id", "next_id")
-        longer = self.hot.fan_out(paths.select("user_id", "other_id"), onward, "other_id")
-        return longer.where("user_id != next_id").selectExpr("user_id", "next_id AS other_id")
-
-
 def reach_by_distance(graph: SocialGraph, rel_type: str = FOLLOWS) -> DataFrame:
     """For every user, the exact number of others at one, two and three steps."""
-    follows = Follows.of(graph.pairs(rel_type), graph.hot)
-    own = follows.first_steps().where(~follows.is_hub("user_id")).withColumn("hops", F.lit(1))
-    for hops in range(2, max(REACH_COLUMNS) + 1):
-        farther = follows.next_steps(own.where(f"hops = {hops - 1}"))
-        own = (
-            own.union(farther.withColumn("hops", F.lit(hops)))
-            .groupBy("user_id", "other_id")
-            .agg(F.expr("min(hops) AS hops"))
-        )
-    if follows.hubs:
-        hubs = graph.users.where(follows.is_hub("user_id")).selectExpr("user_id AS start_id")
-        from_hubs = near_distances(graph, materialize(hubs), rel_type, max(REACH_COLUMNS))
-        counts = _with_reach_beyond_hubs(follows, materialize(own), materialize(from_hubs))
-    else:
+    follows = Follows.of(graph.pairs(rel_type), graph.hot, max_hops=3)
+    own = follows.first_steps().withColumn("hops", F.lit(1))
+    for hops in (2, 3):
+        farther = follows.next_steps(own.where(f"hops = {hops - 1}")).select("*", F.lit(hops))
+        own = own.union(farther).groupBy(*PAIR).agg(F.expr("min(hops) AS hops"))
+    if follows.hubs is None:
         counts = own.selectExpr("user_id", "hops", "1L AS users")
+    else:
+        counts = _with_reach_beyond_hubs(follows, materialize(own))
     return (
         counts.union(graph.users.selectExpr("user_id", "0", "0L"))
         .groupBy("user_id")
@@ -90,39 +36,37 @@ def reach_by_distance(graph: SocialGraph, rel_type: str = FOLLOWS) -> DataFrame:
     )
 
 
-def _with_reach_beyond_hubs(follows: Follows, own: DataFrame, from_hubs: DataFrame) -> DataFrame:
+def _with_reach_beyond_hubs(follows: Follows, own: DataFrame) -> DataFrame:
     """Rows of ``user_id``, ``hops`` and ``users`` that sum to each user's reach.
 
-    A user's *gates* are the hubs within reach and their distances. Users with the same gates
-    share one count of what lies behind them. Each of a user's own paths then corrects that
-    count, if it finds somebody new or finds them sooner.
+    A user's gates are the hubs within two steps. Users with the same gates share one count of
+    what lies behind them, which is those hubs' own paths. Each of a user's own paths then
+    corrects that count, if it finds somebody new or finds them sooner.
     """
-    max_hops = max(REACH_COLUMNS)
-    gate = "struct(other_id AS start_id, hops AS to_hub)"
-    gates = materialize(
-        own.where(follows.is_hub("other_id") & (F.col("hops") < max_hops))
-        .union(from_hubs.where("hops = 0"))
-        .groupBy("user_id")
-        .agg(F.expr(f"sort_array(collect_list({gate})) AS gates"))
-    )
-    entries = gates.select("gates").distinct().selectExpr("gates", "inline(gates)")
-    shared = materialize(
-        follows.hot.fan_out(from_hubs, entries, "start_id")
-        .where(f"to_hub + hops <= {max_hops}")
-        .groupBy("gates", F.expr("user_id AS other_id"))
-        .agg(F.expr("min(to_hub + hops) AS shared_hops"))
-    )
-    behind = shared.groupBy("gates", "shared_hops").count()
-    own_and_self = own.join(gates, "user_id", "left").union(
-        gates.selectExpr("user_id", "user_id", "0", "gates")
+    near = own.where("hops <= 2")
+    sets = HubSets.of(follows.at_hubs(near, "other_id").withColumnRenamed("hops", "to_hub"))
+    from_hubs = follows.at_hubs(near, "user_id")
+    between = follows.at_hubs(from_hubs.where("hops = 1").toDF("first", "next", "hops"), "next")
+    first = sets.gates.where("to_hub = 1").selectExpr("hub_set", "hub_id AS first")
+    second = follows.hot.fan_out(first, between, "first").selectExpr("hub_set", "hub_id", "2")
+    selves = sets.users.selectExpr("user_id", "user_id", "0", "hub_set")
+    known = follows.hot.join(own, sets.users, "user_id", "left").union(selves)
+    shared = replace(sets, gates=sets.gates.union(second).distinct()).summarize(
+        from_hubs.selectExpr("*", "explode(sequence(1, 3 - hops)) AS to_hub"),
+        "min(to_hub + hops) AS shared_hops",
+        lambda pairs: pairs.groupBy(
+            "hub_set", F.expr("if(asked, other_id, NULL) AS other_id"), "shared_hops"
+        ).count(),
+        asked=known.dropna(),
     )
     corrections = (
-        follows.hot.join(own_and_self, shared, ["other_id", "gates"], "left")
+        follows.hot.join(known, shared.dropna(), ["other_id", "hub_set"], "left")
         .where("shared_hops IS NULL OR hops < shared_hops")
         .selectExpr("user_id", "stack(2, hops, 1L, shared_hops, -1L) AS (hops, users)")
     )
-    inherited = join_lookup(gates, materialize(behind), ["gates"])
-    return corrections.union(inherited.select("user_id", "shared_hops", "count"))
+    behind = shared.groupBy("hub_set", "shared_hops").agg(F.expr("sum(count) AS users"))
+    inherited = join_lookup(sets.users, materialize(behind), ["hub_set"])
+    return corrections.union(inherited.select("user_id", "shared_hops", "users"))
 
 
 def estimate_audience(graph: SocialGraph, rel_type: str = FOLLOWS, max_hops: int = 3) -> DataFrame:

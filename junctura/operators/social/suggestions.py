@@ -1,125 +1,123 @@
-"""Whom a user might follow next: those followed by the people they follow."""
+"""Whom a user might follow next: those followed by the people they follow.
+
+A user's *candidates* are the others whom they reach in two steps but not in one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.operators.ordering import top_per_group
 from junctura.operators.skew import join_lookup
 from junctura.operators.social.graph import FOLLOWS, SocialGraph
-from junctura.operators.social.reach import Follows
+from junctura.operators.social.hubs import PAIR, Follows, HubSets
 from junctura.sources.scratch import materialize
 
-# The longest ranking that Spark cuts off before the shuffle.
-SHORTLIST_LENGTH = 1000
-
-PAIR = ["user_id", "other_id"]
+_GO_BETWEENS = "count(hub_id) AS via_users"
 
 
 def suggest(graph: SocialGraph, limit: int = 5, rel_type: str = FOLLOWS) -> DataFrame:
     """Each user's best candidates by their number of go-betweens. Ties go to the smaller id."""
-    found = candidates(Follows.of(graph.pairs(rel_type), graph.hot), limit)
-    best = top_per_group(found, ["user_id"], [F.desc("via_users"), "other_id"], limit)
+    follows, order = Follows.of(graph.pairs(rel_type), graph.hot), [F.desc("via_users"), "other_id"]
+    if follows.hubs is None:
+        counted = listed_pairs(follows)
+    else:
+        offers = Offers.of(follows)
+        counted = offers.add_go_betweens(listed_pairs(follows, offers.shortlist(order, limit)))
+    best = top_per_group(counted.where("open"), ["user_id"], order, limit)
     return best.selectExpr("user_id", "place", "other_id AS suggested_id", "via_users")
 
 
-def candidates(
-    follows: Follows,
-    limit: int,
-    traits: DataFrame | None = None,
-    also: DataFrame | None = None,
-) -> DataFrame:
-    """The ``other_id`` that a user reaches in two steps but not in one, with ``via_users``.
+def listed_pairs(follows: Follows, *also: DataFrame) -> DataFrame:
+    """The pairs that are one step apart, or two without a hub between them, or in ``also``.
 
-    Left out are only those that provably cannot be among the user's best ``limit``, because
-    they are reached through hubs alone and enough others are at least as good. Better means:
-    more go-betweens, then the smaller id. With ``traits`` (``user_id``, ``city`` and
-    ``popularity``) it also means more popular or from the user's city, in any weighting. The
-    pairs in ``also`` have merits of their own and are never left out.
+    ``via_users`` counts the go-betweens that are no hubs. A pair is ``open`` unless the user
+    follows the other, or is the other.
     """
     direct = follows.first_steps()
-    evidence = follows.next_steps(direct).selectExpr(*PAIR, "1 AS via", "false AS followed")
-    evidence = evidence.union(direct.selectExpr(*PAIR, "0", "true"))
-    if not follows.hubs:
-        return _not_yet_followed(evidence)
-    followed_hubs = _hub_sets(follows, owner="user_id", hub="other_id", name="hubs")
-    following_hubs = _hub_sets(follows, owner="other_id", hub="user_id", name="hub_followers")
-    contenders = _hub_contenders(follows, followed_hubs, limit, traits)
-    if also is not None:
-        contenders = contenders.union(also.select(*PAIR))
-    counted = _not_yet_followed(
-        evidence.union(contenders.where("user_id != other_id").selectExpr(*PAIR, "0", "false"))
-    )
-    counted = follows.hot.join(counted, followed_hubs.drop("links"), "user_id", "left")
-    counted = follows.hot.join(counted, following_hubs.drop("links"), "other_id", "left")
-    via_hubs = "coalesce(bit_count(hubs & hub_followers), 0)"
-    return counted.selectExpr(*PAIR, f"via_users + {via_hubs} AS via_users").where("via_users > 0")
-
-
-def _not_yet_followed(evidence: DataFrame) -> DataFrame:
-    counted = evidence.groupBy(*PAIR).agg(
-        F.expr("sum(via) AS via_users"), F.expr("max(followed) AS followed")
-    )
-    return counted.where("NOT followed").drop("followed")
-
-
-def _hub_sets(follows: Follows, owner: str, hub: str, name: str) -> DataFrame:
-    """The hubs that each ``owner`` is linked with, one bit for each, and all its ``links``."""
-    bits = " ".join(f"WHEN {hub_id}L THEN {1 << n}" for n, hub_id in enumerate(follows.hubs))
-    sets = (
-        follows.first_steps()
-        .groupBy(owner)
-        .agg(F.expr(f"bit_or(CASE {hub} {bits} END) AS {name}"), F.expr("count(*) AS links"))
-    )
-    return materialize(sets.where(f"{name} IS NOT NULL"))
-
-
-def _hub_contenders(
-    follows: Follows, followed_hubs: DataFrame, limit: int, traits: DataFrame | None
-) -> DataFrame:
-    """For each follower of hubs, those followed by the hubs who could be among their best.
-
-    The hubs' followees are ranked once per set of hubs. A user needs the top of that ranking:
-    ``limit`` places, and one more for themself and for everyone they already follow.
-    """
-    members = (
-        followed_hubs.select("hubs")
-        .distinct()
-        .select("hubs", F.posexplode(F.lit(list(follows.hubs))).alias("bit", "src_id"))
-        .where("bit_get(hubs, bit) = 1")
-    )
-    offered = materialize(
-        follows.hot.fan_out(follows.pairs.where(follows.is_hub("src_id")), members, "src_id")
-        .groupBy("hubs", F.expr("dst_id AS other_id"))
-        .agg(F.expr("count(*) AS via_hubs"))
-    )
-    users = followed_hubs.withColumn("needed", F.col("links") + (limit + 1))
-    modest = users.where(f"needed <= {SHORTLIST_LENGTH}")
-    if traits is None:
-        shortlisted = _shortlist(modest, offered, ["hubs"], [], [F.desc("via_hubs")])
-    else:
-        modest = modest.join(traits.select("user_id", "city"), "user_id")
-        known = offered.join(traits.withColumnRenamed("user_id", "other_id"), "other_id")
-        anywhere, nearby = (
-            _shortlist(modest, known, shared, ["via_hubs"], [F.desc("popularity")])
-            for shared in (["hubs"], ["hubs", "city"])
+    evidence = follows.next_steps(direct).selectExpr(*PAIR, "1 AS via", "true AS open")
+    evidence = evidence.union(direct.selectExpr(*PAIR, "0", "false"))
+    for pairs in also:
+        evidence = evidence.union(pairs.selectExpr(*PAIR, "0", "user_id != other_id"))
+    return evidence.groupBy(*PAIR).agg(F.expr("sum(via) AS via_users"), F.expr("min(open) AS open"))
+
+
+@dataclass(frozen=True)
+class Offers:
+    """Whom the hubs follow, as seen by each set of hubs that somebody follows."""
+
+    follows: Follows
+    sets: HubSets
+    beyond: DataFrame
+
+    @classmethod
+    def of(cls, follows: Follows, traits: DataFrame | None = None, same: Sequence[str] = ()):
+        """``traits`` describe each ``user_id``. An offer must match its user in ``same``."""
+        gates = follows.at_hubs(follows.first_steps(), "other_id")
+        beyond = follows.at_hubs(follows.first_steps(), "user_id")
+        if traits is not None:
+            gates = follows.hot.join(gates, traits.select("user_id", *same).dropna(), "user_id")
+            described = traits.withColumnRenamed("user_id", "other_id")
+            beyond = follows.hot.join(beyond, described, "other_id")
+        return cls(follows, HubSets.of(gates), beyond)
+
+    def add_go_betweens(self, listed: DataFrame) -> DataFrame:
+        """Add the hubs between the users of ``listed_pairs``, ``via_hubs``, to ``via_users``."""
+        listed = materialize(self.follows.hot.join(listed, self.sets.users, "user_id", "left"))
+        answer = ("hub_set", "other_id", "via_users AS via_hubs")
+        answers = self.sets.summarize(
+            self.beyond,
+            _GO_BETWEENS,
+            lambda pairs: pairs.where("asked").selectExpr(*answer),
+            asked=listed.dropna(),
+        )
+        found = self.follows.hot.join(listed, answers, ["other_id", "hub_set"], "left")
+        return found.fillna({"via_hubs": 0}).withColumn("via_users", F.expr("via_users + via_hubs"))
+
+    def shortlist(
+        self, order: Sequence[Column | str], limit: int, traits: Sequence[str] = ()
+    ) -> DataFrame:
+        """The pairs that could be among a user's best ``limit`` on the strength of hubs alone.
+
+        ``order`` ranks by ``via_users``, ``traits`` and ``other_id``. A user needs the top of each
+        lane: ``limit`` places, and one more for themself and for everyone there they follow.
+        """
+        sets = self.sets
+        spare = sets.users.selectExpr(
+            "user_id",
+            f"explode(sequence(0L, {sets.side - 1})) AS lane",
+            f"{limit + 1:d}L AS places",
+        )
+        taken = self.follows.first_steps().select("user_id", sets.lane(), F.lit(1))
+        needs = spare.union(taken).groupBy("user_id", "lane").agg(F.expr("sum(places) AS needed"))
+        needs = materialize(needs.join(sets.users, "user_id"))
+        most = materialize(needs.groupBy("hub_set").agg(F.expr("max(needed) AS needed")))
+        place = F.row_number().over(Window.partitionBy("tile", "hub_set").orderBy(*order))
+        ranked = replace(sets, gates=join_lookup(sets.gates, most, ["hub_set"])).summarize(
+            self.beyond,
+            _GO_BETWEENS,
+            lambda pairs: (
+                pairs.withColumns({"place": place, "lane": sets.lane()})
+                .where("place <= needed")
+                .select("hub_set", "lane", "place", "other_id")
+            ),
+            carried=[*traits, "needed"],
+        )
+        places = needs.selectExpr("*", "explode(sequence(1, int(needed))) AS place")
+        return join_lookup(places, ranked, ["hub_set", "lane", "place"]).select(*PAIR)
+
+    def tally(self, group: Column, traits: Sequence[str]) -> DataFrame:
+        """Count the ``pairs`` through hubs by the user's ``group``, go-betweens and traits."""
+        cells = self.sets.summarize(
+            self.beyond,
+            _GO_BETWEENS,
+            lambda pairs: pairs.groupBy("hub_set", "via_users", *traits).count(),
+            carried=traits,
         )
-        shortlisted = anywhere.union(nearby)
-    avid = materialize(users.where(f"needed > {SHORTLIST_LENGTH}"))
-    return shortlisted.union(join_lookup(offered, avid, ["hubs"]).select(*PAIR))
-
-
-def _shortlist(
-    users: DataFrame,
-    offered: DataFrame,
-    shared: Sequence[str],
-    strata: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
-    """Give each user the ``needed`` first places in every stratum of their ``shared`` ranking."""
-    ranked = top_per_group(offered, [*shared, *strata], [*order, "other_id"], SHORTLIST_LENGTH)
-    places = users.selectExpr("user_id", *shared, "explode(sequence(1, int(needed))) AS place")
-    return join_lookup(places, materialize(ranked), [*shared, "place"]).select(*PAIR)
+        users = self.sets.users.groupBy("hub_set", group).agg(F.expr("count(*) AS users"))
+        counted = join_lookup(cells, materialize(users), ["hub_set"])
+        return counted.selectExpr("* EXCEPT (hub_set, count, users)", "count * users AS pairs")

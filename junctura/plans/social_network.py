@@ -246,7 +246,7 @@ def approx_follow_reach(spark: SparkSession, data_dir: str, max_hops: int = 3) -
 def follow_link_prediction(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Learn which indirect connections users go on to follow, and list each user's likeliest."""
     social = _graph(spark, data_dir).with_links_checked()
-    return link_prediction.predict(social, link_prediction.train(social, limit), limit)
+    return link_prediction.predict(social, link_prediction.train(social), limit)
 
 
 def follow_link_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

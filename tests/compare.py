@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from junctura.sources.camera_csv import CAMERA_FIELDS
 from junctura.sources.tables import SCHEMAS, table_path
@@ -48,6 +50,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that afterwards holds the rows that each stage shuffled or wrote."""
+    context, group, moved = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in map(store.lastStageAttempt, tracker.getJobInfo(job).stageIds):
+            moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     return _sorted_rows(frame.toArrow())

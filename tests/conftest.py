@@ -4,15 +4,17 @@ import os
 
 import pytest
 
-from junctura.operators.skew import MIN_BYTES_SETTING
-from junctura.session import build_session
+from junctura.operators.skew import MAX_BROADCAST_SETTING, MIN_BYTES_SETTING
+from junctura.operators.social.hubs import HUB_LINKS_SETTING
+from junctura.session import build_session, temporary_settings
 from tests import awkward
-from tests.build import session_settings, write_tables
+from tests.build import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Clocks here skip an hour on 2025-03-09, which exposes any use of the session zone.
@@ -47,7 +49,12 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the routes of large ones: no broadcasts, and hot keys salted."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BYTES_SETTING: "0"}
-    with session_settings(spark, settings):
+    """Make small tables take the routes of large ones: no broadcasts, salted keys, and hubs."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        MIN_BYTES_SETTING: "0",
+        MAX_BROADCAST_SETTING: "-1",
+        HUB_LINKS_SETTING: "4",
+    }
+    with temporary_settings(spark, settings):
         yield

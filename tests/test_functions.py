@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from junctura.functions import dates, hours, numbers, text
+from junctura.session import temporary_settings
 from tests import awkward
-from tests.build import frame, session_settings
+from tests.build import frame
 
 
 def applied(spark, schema, rows, expression) -> list:
@@ -20,7 +21,7 @@ def applied(spark, schema, rows, expression) -> list:
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"], autouse=True)
 def ansi_mode(spark, request):
-    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

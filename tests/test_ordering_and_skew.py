@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from junctura.operators import ordering, skew
 from junctura.operators.skew import HotKeys
+from junctura.session import temporary_settings
 from junctura.sources.scratch import materialize
-from tests.build import frame, session_settings
+from tests.build import frame
 from tests.compare import plan_of, rows_of
 
 
@@ -60,16 +61,17 @@ def test_salting_does_not_change_a_join(spark, lopsided, as_if_large, how):
 
 def test_a_hot_key_is_joined_by_several_tasks(spark, lopsided, as_if_large):
     wide = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
-    with session_settings(spark, wide):
+    with temporary_settings(spark, wide):
         joined = HotKeys.find(lopsided, "k").join(lopsided, spark.range(9).toDF("k"), "k", "left")
         per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < 150
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, lopsided, as_if_large, monkeypatch):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, lopsided, as_if_large):
     table = materialize(spark.range(9).selectExpr("id AS k", "-id AS other"))
-    small = skew.join_lookup(lopsided, table, ["k"])
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
-    large = skew.join_lookup(lopsided, table, ["k"])
+    with temporary_settings(spark, {skew.MAX_BROADCAST_SETTING: str(skew.DEFAULT_MAX_BROADCAST)}):
+        small = skew.join_lookup(lopsided, table, ["k"])
+    with temporary_settings(spark, {skew.MAX_BROADCAST_SETTING: "10"}):
+        large = skew.join_lookup(lopsided, table, ["k"])
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert rows_of(small) == rows_of(large) == rows_of(lopsided.join(table, "k"))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from junctura.plans.catalog import QUERIES
-from tests.build import session_settings
+from junctura.session import temporary_settings
 from tests.compare import plan_of
 
 
@@ -15,7 +15,7 @@ from tests.compare import plan_of
 def plan(spark, generated_dir, as_if_large):
     def explained(name: str, **options) -> str:
         whole = {"spark.sql.maxMetadataStringLength": "10000"}
-        with session_settings(spark, whole):
+        with temporary_settings(spark, whole):
             return plan_of(QUERIES[name](spark, generated_dir, **options))
 
     return explained

@@ -7,13 +7,12 @@ from random import Random
 import pytest
 
 from junctura.jobs import social_graph
-from junctura.operators.learning import LogisticModel
-from junctura.operators.social import groups, link_prediction, paths, reach, suggestions
+from junctura.operators.social import groups, paths
 from junctura.operators.social.graph import FOLLOWS, FRIENDS_WITH, SocialGraph, preview
 from junctura.plans import social_network as queries
 from junctura.sources.tables import read_table, table_path
 from tests.build import frame, write_tables
-from tests.compare import assert_matches_sql, rows_of, sql_rows
+from tests.compare import rows_of, sql_rows
 
 
 def graph_of(spark, users, pairs, rel_type=FOLLOWS) -> SocialGraph:
@@ -59,30 +58,6 @@ def test_a_preview_looks_past_many_broken_links(spark):
     assert matches == [(100, 2, True), (101, 1, False)]
 
 
-def test_the_awkward_graph_has_hubs(hub_graph):
-    assert {1, 2, 3} <= set(reach.Follows.of(hub_graph.pairs(FOLLOWS), hub_graph.hot).hubs)
-
-
-def test_users_who_follow_more_than_a_shortlist_holds(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(suggestions, "SHORTLIST_LENGTH", 9)
-    suggested = queries.follow_suggestions(spark, awkward_dir)
-    assert_matches_sql(suggested, queries.FOLLOW_SUGGESTIONS_SQL, awkward_dir)
-
-
-def test_a_hub_does_not_pair_its_followers_with_its_followees(spark):
-    """Listing the paths through this hub would take 10^10 rows."""
-    size = 100_000
-    users = spark.range(size + 1).selectExpr("id AS user_id")
-    links = spark.range(1, size + 1).selectExpr(
-        "stack(2, id, id, 0L, -id, 0L, id) AS (rel_id, src_id, dst_id)", f"'{FOLLOWS}' AS rel_type"
-    )
-    graph = SocialGraph(users, links)
-    counts = reach.reach_by_distance(graph).groupBy(*reach.REACH_COLUMNS.values()).count()
-    assert rows_of(counts) == [(1, size - 1, 0, size), (size, 0, 0, 1)]
-    suggested = rows_of(suggestions.suggest(graph, limit=2).groupBy("suggested_id").count())
-    assert suggested == [(1, size - 1), (2, size - 1), (3, 2)]
-
-
 def test_audiences_are_estimated_closely(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     followers = defaultdict(set)
@@ -142,14 +117,6 @@ def test_the_link_model_finds_hidden_links_of_held_out_users(spark, data_root):
     assert auc["model"] > max(0.7, auc["go_betweens"])
 
 
-@pytest.mark.parametrize("weights", [(1, 0.5, 2, 1, 1, 1, 1, 1), (0, 0, 0, 3, 0, 0, 0, 0)])
-def test_shortcuts_around_hubs_do_not_change_predictions(hub_graph, monkeypatch, weights):
-    model = LogisticModel(-3, dict(zip(link_prediction.FEATURES, weights, strict=True)))
-    with_shortcuts = rows_of(link_prediction.predict(hub_graph, model, limit=2))
-    monkeypatch.setattr(reach, "MAX_HUBS", 0)
-    assert with_shortcuts == rows_of(link_prediction.predict(hub_graph, model, limit=2))
-
-
 def test_predictions_are_indirect_connections(spark, awkward_dir):
     follows = sql_rows(f"{queries.WITH_LINKS} SELECT * FROM follows", awkward_dir)
     pairs = {(link["src_id"], link["dst_id"]) for link in follows}
