@@ -17,6 +17,11 @@ TIME_FORMS = {
     "date_only": rf"^{_YEAR}-\d\d-\d\d\z",
 }
 
+# Looser shapes: month, day and hour may have one digit, and seconds may be absent or fractional.
+_MINUTES_ON = r":\d\d(?::\d\d(?:\.\d{1,6})?)?"
+_LOOSE_ISO = rf"^{_YEAR}-\d\d?-\d\d?[T ]\d\d?{_MINUTES_ON}\z"
+_LOOSE_MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR}) (0?[1-9]|1[0-2])({_MINUTES_ON}) [AP]M\z"
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal that shows the same clock time in every session time zone."""
@@ -60,3 +65,21 @@ def parse_time(text: Column, form: Column) -> Column:
     year_first = F.concat(day, F.lit(" "), hour.cast("string"), text.substr(14, 6))
     iso = F.when(form == "month_first", year_first).when(form.isNotNull(), text)
     return iso.try_cast("timestamp_ntz")
+
+
+def parse_loose_time(text: Column) -> Column:
+    """The time in a text like ``2025-2-3 9:15`` or ``2/3/2025 1:15:00.5 PM``, or else null."""
+    parts = (F.regexp_extract(text, _LOOSE_MONTH_FIRST, group) for group in range(1, 6))
+    month, day, year, hour, rest = parts
+    hour = hour.try_cast("int") % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    year_first = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), hour.cast("string"), rest)
+    return F.when(text.rlike(_LOOSE_ISO), text).otherwise(year_first).try_cast("timestamp_ntz")
+
+
+def parse_pattern(text: Column, pattern: str) -> Column:
+    """The time in a text of a Spark datetime pattern; null if it does not fit.
+
+    Only the file parsers read a pattern both without failing and without a time zone.
+    """
+    wrapped = F.to_json(F.struct(text.alias("time")))
+    return F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]

@@ -32,6 +32,7 @@ EVENT_KINDS = {
         update_frequency="every_batch",
         headline="current_total_volume",
         renamed={
+            "metric_hour": "hour",
             "total_hourly_volume": "current_total_volume",
             "record_count": "current_record_count",
             "average_per_record": "current_average_per_record",

@@ -65,17 +65,19 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
     Ties go to the earliest hour. One pass sums the day both by hour and by sensor.
     """
     sums = readings.groupingSets([["metric_date", "metric_hour"], list(SENSOR_DAY)], *SENSOR_HOUR)
+    is_sensor = F.expr("int(grouping(metric_hour)) AS sensors")
+    return peaks_of_sums(sums.agg(F.expr("sum(volume) AS total"), is_sensor))
+
+
+def peaks_of_sums(sums: DataFrame) -> DataFrame:
+    """``daily_peaks`` from each hour's ``total``. The ``sensors`` of a date's rows add up."""
     by_hour = "FILTER (WHERE metric_hour IS NOT NULL)"
-    days = (
-        sums.agg(F.expr("sum(volume) AS total"))
-        .groupBy("metric_date")
-        .agg(
-            F.expr(f"max_by(metric_hour, (total, -metric_hour)) {by_hour} AS peak_hour"),
-            F.expr(f"max(total) {by_hour} AS peak_hour_volume"),
-            F.expr(f"sum(total) {by_hour} AS total_daily_volume"),
-            F.expr("int(count(metric_hour)) AS hours_with_data"),
-            F.expr("count(device_id) AS active_sensors_count"),
-        )
+    days = sums.groupBy("metric_date").agg(
+        F.expr(f"max_by(metric_hour, (total, -metric_hour)) {by_hour} AS peak_hour"),
+        F.expr(f"max(total) {by_hour} AS peak_hour_volume"),
+        F.expr(f"sum(total) {by_hour} AS total_daily_volume"),
+        F.expr("int(count(metric_hour)) AS hours_with_data"),
+        F.expr("sum(sensors) AS active_sensors_count"),
     )
     total, hours = F.col("total_daily_volume"), F.col("hours_with_data")
     ratio = F.when(total > 0, decimal_quotient(F.col("peak_hour_volume") * hours, total))
@@ -105,8 +107,12 @@ def daily_peak_sensors(readings: DataFrame) -> DataFrame:
 
 
 def latest_names(readings: DataFrame) -> DataFrame:
-    """The name in each sensor's last reading to arrive."""
-    return readings.groupBy("device_id").agg(
+    """The name in each sensor's last reading to arrive.
+
+    The name is first part of the key: keeping text in an aggregate would sort all readings.
+    """
+    names = readings.groupBy("device_id", "intersection_name").agg(F.expr("max(seq) AS seq"))
+    return names.groupBy("device_id").agg(
         F.expr("max_by(intersection_name, seq) AS intersection_name"),
         F.expr("max(seq) AS last_seq"),
     )
@@ -154,3 +160,34 @@ def volume_quantiles(
     return sensors.selectExpr(
         "device_id", "record_count", "inline(arrays_zip(percentile_no, approx_volume))"
     ).select(*sensors.columns)
+
+
+def hourly_anomalies(
+    readings: DataFrame, history_days: int = 30, min_history: int = 7, deviations: float = 5
+) -> DataFrame:
+    """The hours in which a sensor's volume is a ``spike`` or a ``drop`` against its usual one.
+
+    Usual is the median of that hour on the days before, and far means more than ``deviations``
+    times their median absolute deviation, which is at least 1. Silent hours are no history. A
+    window holds one sum per day, so the exact medians are safe.
+    """
+
+    def median(ascending: str) -> str:
+        middles = (f"double(get({ascending}, (size({ascending}) - {n}) >> 1))" for n in (0, 1))
+        return f"({' + '.join(middles)}) / 2"
+
+    history = f"""sort_array(collect_list(total_hourly_volume) OVER (
+        PARTITION BY device_id, metric_hour ORDER BY unix_date(metric_date)
+        RANGE BETWEEN {history_days:d} PRECEDING AND 1 PRECEDING))"""
+    return (
+        readings.groupBy(*SENSOR_HOUR)
+        .agg(F.expr("sum(volume) AS total_hourly_volume"))
+        .withColumn("history", F.expr(history))
+        .where(f"size(history) >= {min_history:d}")
+        .withColumn("usual_volume", F.expr(median("history")))
+        .withColumn("gaps", F.expr("sort_array(transform(history, v -> abs(v - usual_volume)))"))
+        .withColumn("usual_deviation", F.expr(f"greatest({median('gaps')}, 1)"))
+        .where(f"abs(total_hourly_volume - usual_volume) > {deviations} * usual_deviation")
+        .withColumn("anomaly", F.expr("if(total_hourly_volume > usual_volume, 'spike', 'drop')"))
+        .drop("history", "gaps")
+    )

@@ -215,3 +215,38 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MESSAGE_QUARANTINE_SQL = f"""{WITH_DECODED}
 SELECT seq, reason, payload FROM decoded WHERE reason IS NOT NULL"""
+
+
+def camera_event_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescue records with an unusable year, month, day or hour by way of their read date."""
+    return exports.recover_event_time(read_table(spark, data_dir, "export_rows"))
+
+
+CAMERA_EVENT_TIME_RECOVERY_SQL = rf"""
+WITH cells AS (
+    SELECT row_no, {_trimmed("read_date")} AS text, {_digits("read_year")} AS y,
+           TRY_CAST(regexp_extract(COLUMNS('read_month|read_day|read_hour'),
+                                   '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS INT)
+    FROM export_rows
+), parts AS (
+    SELECT *, regexp_extract(
+        if(text LIKE '%M',
+           regexp_replace(' ' || text, '^ (\d+)/(\d+)/(\d+) (0?[1-9]|1[0-2])(:.*) [AP]M$',
+                          '\3-\1-\2 \4\5'), text),
+        '^(\d{{4}})-(\d\d?)-(\d\d?)[T ]([01]?\d|2[0-3])(:[0-5]\d(?::[0-5]\d(?:\.\d{{1,6}})?)?)$',
+        ['y', 'm', 'd', 'h', 'rest']) AS part
+    FROM cells
+), timed AS (
+    SELECT *, CASE WHEN part.y > '0000' THEN try(
+               make_date(part.y::INT, part.m::INT, part.d::INT) + (
+               if(text LIKE '%M', part.h::INT % 12 + 12 * (text LIKE '%PM')::INT, part.h::INT)
+               || part.rest)::TIME) END AS read_ts,
+           CASE WHEN y BETWEEN 1 AND 9999 AND read_hour BETWEEN 0 AND 23
+                THEN try(make_date(y, read_month, read_day)) + to_hours(read_hour) END AS own
+    FROM parts
+)
+SELECT row_no, read_ts,
+       CASE WHEN own IS NOT NULL THEN 'fields' WHEN read_ts IS NOT NULL THEN 'read_date'
+            ELSE 'none' END AS time_source,
+       coalesce(own, read_ts)::DATE AS metric_date, hour(coalesce(own, read_ts))::INT AS metric_hour
+FROM timed"""

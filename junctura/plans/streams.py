@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from junctura.operators.traffic.exports import with_export_order
 from junctura.operators.traffic.messages import with_payload_fields
 from junctura.operators.traffic.stored import hours_in_context
 from junctura.plans.camera_feeds import RUN_TIME, WITH_DECODED
@@ -77,12 +78,47 @@ SELECT * EXCLUDE (created_at)
 FROM stored_availability ANTI JOIN whole_days USING (metric_date, device_id)"""
 
 
+def traffic_monitor_job(
+    spark: SparkSession, data_dir: str, every: int = 50, batches: int = BATCHES
+) -> DataFrame:
+    """Report a running consumer's progress and its critical sensors after every 50 messages."""
+    store = working_copy(spark, data_dir, AVAILABILITY).create_missing()
+    run_dir = scratch_path(spark, "run")
+    consumer = MetricsConsumer(spark, run_dir, store, metrics=[AVAILABILITY], report_every=every)
+    Replay(read_table(spark, data_dir, "traffic_messages"), "seq", batches).run(consumer)
+    return consumer.progress.read()
+
+
+TRAFFIC_MONITOR_JOB_SQL = f"""{WITH_DECODED}, reports AS (
+    SELECT seq AS last_seq, sent_at::DATE AS report_date,
+           row_number() OVER (ORDER BY seq) AS records_processed
+    FROM traffic_messages
+    QUALIFY records_processed % 50 = 0 OR records_processed = count(*) OVER ()
+), days AS (
+    SELECT last_seq, metric_date, device_id, count(DISTINCT metric_hour) AS hours,
+           2 * hours < max(metric_hour) + 1 AS critical
+    FROM reports JOIN decoded ON seq <= last_seq AND reason IS NULL GROUP BY 1, 2, 3
+), stored AS (
+    SELECT last_seq, metric_date, device_id, status = 'CRITICAL' AS was_critical
+    FROM reports JOIN stored_availability ON metric_date = report_date
+)
+SELECT reports.*, coalesce(sum(hours), 0)::BIGINT AS hourly_groups,
+       count(DISTINCT device_id) FILTER (hours > 0) AS active_sensors,
+       count(*) FILTER (critical) AS critical_sensor_days,
+       count(*) FILTER (metric_date = report_date AND coalesce(critical, was_critical))
+           AS critical_today
+FROM reports
+LEFT JOIN (FROM days FULL JOIN stored USING (last_seq, metric_date, device_id)) USING (last_seq)
+GROUP BY ALL"""
+
+
 def stream_export_publish(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Feed export lines into the traffic topic in bounded batches, each record once."""
     root = scratch_path(spark, "publisher")
     topics = FolderTopics(spark, f"{root}/topics")
     job = feeds.ExportPublisher(topics, f"{root}/quarantine", RUN_TIME)
-    published = backfill(job, read_table(spark, data_dir, "export_lines"), "line_no", batches)
+    lines = with_export_order(read_table(spark, data_dir, "export_lines"))
+    published = backfill(job, lines, "export_order", batches)
     described = with_payload_fields(published, record_id="string")
     return described.select("file_name", "line_no", "msg_key", "record_id", "payload")
 

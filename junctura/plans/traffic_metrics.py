@@ -324,3 +324,19 @@ def sensor_outage_risk(spark: SparkSession, data_dir: str, test_days: int = 7) -
 def sensor_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group sensors by the shape of their traffic over the day."""
     return models.cluster_profiles(models.daily_profiles(_usable(spark, data_dir)), clusters)
+
+
+def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the hours in which a sensor counted far more or less traffic than it usually does."""
+    return volumes.hourly_anomalies(_usable(spark, data_dir))
+
+
+HOURLY_VOLUME_ANOMALIES_SQL = f"""{WITH_READINGS}
+SELECT now.metric_date, metric_hour, device_id, now.total_hourly_volume,
+       median(past.total_hourly_volume) AS usual_volume,
+       greatest(mad(past.total_hourly_volume::DOUBLE), 1) AS usual_deviation,
+       if(now.total_hourly_volume > usual_volume, 'spike', 'drop') AS anomaly
+FROM hourly now JOIN hourly past USING (metric_hour, device_id)
+WHERE now.metric_date - past.metric_date BETWEEN 1 AND 30
+GROUP BY 1, 2, 3, 4
+HAVING count(*) >= 7 AND abs(now.total_hourly_volume - usual_volume) > 5 * usual_deviation"""

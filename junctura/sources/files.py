@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -51,6 +51,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [posixpath.basename(child) for child in joined.split("\0") if child]
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a reader found, empty ones included. None is opened."""
+    spark = rows.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     system, old = _resolve(spark, source)
@@ -61,10 +69,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Save a small JSON document as a new file."""
+def write_note(spark: SparkSession, path: str, note: dict, overwrite: bool = False) -> None:
+    """Save a small JSON document."""
     system, target = _resolve(spark, path)
-    with closing(system.create(target, False)) as stream:
+    with closing(system.create(target, overwrite)) as stream:
         stream.write(json.dumps(note, sort_keys=True).encode())
 
 

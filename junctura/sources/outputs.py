@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.session import current_stream
 from junctura.sources import files
 
+# A stream adds thousands of numbered folders a day. Every so often, the number is noted down.
+_HINT_FILE = "_recent.json"
+_HINT_EVERY = 16
+
 
 def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers *n* of the folders ``path/label=n``, ascending."""
@@ -19,6 +24,30 @@ def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
+def last_number(spark: SparkSession, path: str, label: str) -> int:
+    """The highest *n* among the folders that ``next_folder`` made; 0 if there is none."""
+    try:
+        number = files.read_note(spark, f"{path}/{_HINT_FILE}")[label]
+    except (Py4JJavaError, ValueError):
+        # There is no hint yet, or it is being written just now.
+        number = 0
+    if not (number and files.exists(spark, f"{path}/{label}={number}")):
+        return max(numbered_folders(spark, path, label), default=0)
+    while files.exists(spark, f"{path}/{label}={number + 1}"):
+        number += 1
+    return number
+
+
+@contextmanager
+def next_folder(spark: SparkSession, path: str, label: str) -> Iterator[str]:
+    """Yield a place to write to, which becomes the next ``path/label=n`` if the block succeeds."""
+    number = last_number(spark, path, label) + 1
+    with files.staged(spark, f"{path}/{label}={number}") as staging:
+        yield staging
+    if number % _HINT_EVERY == 0:
+        files.write_note(spark, f"{path}/{_HINT_FILE}", {label: number}, overwrite=True)
+
+
 def claim_for_stream(spark: SparkSession, path: str) -> None:
     """Tie an output to the first stream that writes to it.
 
@@ -37,19 +66,20 @@ class VersionedFolder:
 
     A run writes ``path/version=n``, and the highest number is the output. A failed run leaves
     the previous output in force, and nobody loses the files they are reading. Replaced
-    versions are left to the storage's retention rules.
+    versions are left to the storage's retention rules, which must take the oldest first.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
-        return numbered_folders(self.spark, self.path, "version")
+    def old_versions(self) -> list[int]:
+        """The versions that are not needed for finding the latest."""
+        return numbered_folders(self.spark, self.path, "version")[: -2 * _HINT_EVERY]
 
     def latest_version(self) -> int:
         """The number of the version in force; 0 before the first."""
-        return max(self.versions(), default=0)
+        return last_number(self.spark, self.path, "version")
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -61,12 +91,9 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.version_path(version)
 
-    @contextmanager
-    def replace(self) -> Iterator[str]:
+    def replace(self) -> AbstractContextManager[str]:
         """Yield a path to write to, which becomes the current output if the block succeeds."""
-        next_version = self.version_path(self.latest_version() + 1)
-        with files.staged(self.spark, next_version) as staging:
-            yield staging
+        return next_folder(self.spark, self.path, "version")
 
 
 class BatchLog:
@@ -103,7 +130,10 @@ class BatchLog:
 
     def last_batch(self, before: int | None = None) -> DataFrame:
         """The newest snapshot of a log whose batches each hold the whole result."""
-        batch_ids = [n for n in self.batch_ids() if before is None or n < before]
+        if before and files.exists(self.spark, f"{self.path}/batch_id={before - 1}"):
+            batch_ids = [before - 1]
+        else:
+            batch_ids = [n for n in self.batch_ids() if before is None or n < before]
         newest = [f"{self.path}/batch_id={n}" for n in batch_ids[-1:]]
         return self.spark.read.schema(self.schema).parquet(*newest)
 

@@ -6,24 +6,30 @@ also tells Spark the table's true size, so a later join broadcasts it only if it
 
 from __future__ import annotations
 
-import tempfile
+import os
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.sources import files
 
+# Names the working folder for sessions on a single machine that have no checkpoint folder.
+LOCAL_FOLDER_VARIABLE = "JUNCTURA_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then works in its warehouse, unless the
+    environment names another folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="junctura-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> str:

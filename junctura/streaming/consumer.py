@@ -10,15 +10,13 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from junctura.operators.traffic import availability, messages, volumes
 from junctura.operators.traffic.events import EVENT_KINDS, to_events
 from junctura.operators.traffic.stored import as_stored
-from junctura.operators.traffic.volumes import SENSOR_DAY, SENSOR_HOUR
 from junctura.session import cached, run_together
-from junctura.sources.keyed_table import KeyedTable, TableSpec
 from junctura.sources.metric_store import (
     AVAILABILITY,
     DAILY_PEAKS,
@@ -27,17 +25,20 @@ from junctura.sources.metric_store import (
     MetricStore,
 )
 from junctura.sources.outputs import BatchLog
+from junctura.sources.scratch import work_folder
 from junctura.sources.topics import Topics
+from junctura.streaming.progress import ProgressReports
+from junctura.streaming.run_state import Changes, RunState
 from junctura.streaming.runner import StreamSettings, start_stream
 
 log = logging.getLogger(__name__)
 
-_TOTALS = TableSpec(
-    """metric_date date, metric_hour int, device_id bigint, seq bigint, intersection_name string,
-       volume bigint, record_count bigint, changed_in bigint""",
-    SENSOR_HOUR,
-)
-_FOLDING = (*volumes.FOLDED_READING, "max(changed_in) AS changed_in")
+# The CRITICAL sensors of a batch that are logged one by one. All of them are saved.
+LOGGED_ALERTS = 20
+
+_ALERT_SCHEMA = """
+    metric_date date, device_id bigint, availability_percentage decimal(5,2), actual_hours int,
+    expected_hours int"""
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,12 @@ class MetricsConsumer:
     """Keeps hourly, daily-peak and availability metrics current in tables and on topics.
 
     A stream can update only one aggregate, and three streams would drift apart. Each batch is
-    instead folded into a table of this run's hourly totals in ``run_dir``, exactly once, and
-    the changed rows of all ``metrics`` are derived from that. They go to the ``store`` and the
-    ``topics``, if given. Writing them is repeatable, so a failed batch is simply run again.
+    instead folded into this run's state in ``run_dir``, exactly once, which gives the changed
+    rows of all ``metrics``. They go to the ``store`` and the ``topics``, if given. Writing them
+    is repeatable, so a failed batch is simply run again.
+
+    The sensor-days that gain an hour and are CRITICAL go to ``alerts`` and the log. With
+    ``report_every``, which needs a store, ``progress`` gets a report every so many messages.
     ``run_dir`` belongs to one checkpoint; a new checkpoint needs a new ``run_dir``.
     """
 
@@ -68,11 +72,19 @@ class MetricsConsumer:
         store: MetricStore | None = None,
         topics: Topics | None = None,
         metrics: Collection[str] = tuple(METRIC_TABLES),
+        report_every: int | None = None,
     ):
+        if report_every and not (store and AVAILABILITY in metrics):
+            raise ValueError("progress reports need a store that receives the availability")
         self.store = store
         self.topics = topics
         self.metrics = metrics
-        self.totals = KeyedTable(spark, f"{run_dir}/totals", _TOTALS).create_if_missing()
+        self.state = RunState(spark, run_dir)
+        self.alerts = BatchLog(spark, f"{run_dir}/alerts", _ALERT_SCHEMA)
+        self.progress = None
+        if report_every:
+            table = store.table(AVAILABILITY)
+            self.progress = ProgressReports(spark, f"{run_dir}/progress", table, report_every)
         self.quarantine = BatchLog(spark, f"{run_dir}/quarantine", messages.REJECTED_MESSAGE_SCHEMA)
         self._messages, self._seconds = 0, 0.0
         self._drain: Callable[[], None] = lambda: None
@@ -95,35 +107,32 @@ class MetricsConsumer:
 
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        with cached(batch):
-            size = batch.count()
-            readings = messages.accepted(batch).selectExpr(
-                "*", "1L AS record_count", f"{batch_id}L AS changed_in"
-            )
-            folding = list(map(F.expr, _FOLDING))
-            dates, _ = run_together(
+        with cached(batch), work_folder(batch.sparkSession, "batch") as work:
+            if not (size := batch.count()):
+                return
+            changes, _ = run_together(
                 batch.sparkSession,
                 [
-                    partial(self.totals.accumulate, readings, folding, batch_id),
+                    partial(self.state.fold, messages.accepted(batch), batch_id, work),
                     partial(self.quarantine.append, messages.rejected(batch), batch_id),
                 ],
             )
-        self._deliver(self.totals.read(dates), batch_id)
+            if self.progress:
+                log.info("%s", self.progress.append(batch, changes, batch_id, work).asDict())
+            self._deliver(changes, batch_id)
         seconds = time.monotonic() - started
         self._messages, self._seconds = self._messages + size, self._seconds + seconds
         log.info("batch %d: %d messages, %.0f per second", batch_id, size, size / seconds)
 
-    def _deliver(self, totals: DataFrame, batch_id: int) -> None:
-        changed = totals.where(f"changed_in = {batch_id}")
-        changed_days = totals.join(changed.select(*SENSOR_DAY), list(SENSOR_DAY), "left_semi")
+    def _deliver(self, changes: Changes, batch_id: int) -> None:
         derive = {
-            HOURLY: lambda: volumes.hourly_metrics(changed),
-            DAILY_PEAKS: lambda: volumes.daily_peaks(totals),
+            HOURLY: lambda: volumes.hourly_metrics(changes.totals),
+            DAILY_PEAKS: lambda: volumes.peaks_of_sums(changes.hour_sums),
             AVAILABILITY: lambda: availability.rate_days(
-                availability.named_reporting_hours(changed_days)
+                changes.days.drop("hours_before", "new_sensor")
             ),
         }
-        now, writes = datetime.now(), []
+        now, writes = datetime.now(), [partial(self._alert, changes.days, batch_id)]
         for metric in self.metrics:
             rows = derive[metric]()
             if self.store:
@@ -132,7 +141,17 @@ class MetricsConsumer:
             if self.topics:
                 topic, events = EVENT_KINDS[metric].topic, to_events(metric, rows, now)
                 writes.append(partial(self.topics.publish, topic, events, batch_id=batch_id))
-        run_together(totals.sparkSession, writes)
+        run_together(changes.days.sparkSession, writes)
+
+    def _alert(self, days: DataFrame, batch_id: int) -> None:
+        rated = availability.rate_days(days.where("hours != hours_before"))
+        critical = rated.where("status = 'CRITICAL'").to(StructType.fromDDL(_ALERT_SCHEMA))
+        self.alerts.append(critical, batch_id)
+        worst = critical.orderBy("availability_percentage", *critical.columns).take(LOGGED_ALERTS)
+        for alert in worst:
+            log.warning("CRITICAL on %s: sensor %d at %s%%, %d of %d hours", *alert)
+        if len(worst) == LOGGED_ALERTS:
+            log.warning("batch %d: %d alerts in %s", batch_id, critical.count(), self.alerts.path)
 
     def close(self) -> int:
         """End the run, and return the number of availability rows flushed.
@@ -143,8 +162,7 @@ class MetricsConsumer:
         self._drain()
         if not self.store:
             return 0
-        days = availability.named_reporting_hours(self.totals.read())
-        restated = availability.rate_days(days, full_day=True)
+        restated = availability.rate_days(self.state.sensor_days(), full_day=True)
         per_date = self.store.table(AVAILABILITY).upsert(restated)
         flushed = sum(per_date.values())
         log.info("closed the run and flushed %d availability rows", flushed)
@@ -153,7 +171,7 @@ class MetricsConsumer:
     def report(self) -> ConsumerReport:
         """Log and return the progress counters. This reads all of the run's totals."""
         accepted, groups, sensors = (
-            self.totals.read()
+            self.state.totals.read()
             .selectExpr("coalesce(sum(record_count), 0)", "count(*)", "count(DISTINCT device_id)")
             .first()
         )
@@ -165,4 +183,4 @@ class MetricsConsumer:
 
     def current(self) -> DataFrame:
         """This run's hourly metrics, whatever the destinations."""
-        return volumes.hourly_metrics(self.totals.read())
+        return volumes.hourly_metrics(self.state.totals.read())

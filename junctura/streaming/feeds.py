@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -25,10 +26,17 @@ class ExportPublisher:
     else the time of their batch.
     """
 
-    def __init__(self, topics: Topics, quarantine_dir: str, ingest_time: datetime | None = None):
+    def __init__(
+        self,
+        topics: Topics,
+        quarantine_dir: str,
+        ingest_time: datetime | None = None,
+        time_formats: Sequence[str] = (),
+    ):
         self.topics = topics
         self.quarantine = BatchLog(topics.spark, quarantine_dir, exports.REJECTED_LINE_SCHEMA)
         self.ingest_time = ingest_time
+        self.time_formats = time_formats
 
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
         return start_stream(source, self._write, settings)
@@ -36,7 +44,8 @@ class ExportPublisher:
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
         set_aside = partial(self.quarantine.append, batch_id=batch_id)
-        publish_lines(lines, self.topics, set_aside, self.ingest_time or datetime.now(), batch_id)
+        now = self.ingest_time or datetime.now()
+        publish_lines(lines, self.topics, set_aside, now, batch_id, time_formats=self.time_formats)
 
     def current(self) -> DataFrame:
         return self.topics.read(TRAFFIC_TOPIC, "file_name string, line_no bigint")

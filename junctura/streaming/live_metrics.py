@@ -1,7 +1,7 @@
 """Single traffic metrics, kept current over a stream of readings.
 
 There is no watermark, because a reading of any lateness still changes its hour and day. State
-grows with the sensors and the calendar, not with the readings; use the RocksDB state store.
+grows with the sensors and the calendar, not with the readings.
 """
 
 from __future__ import annotations

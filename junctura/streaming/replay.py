@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.operators.ordering import range_bounds, range_slice
-from junctura.session import estimated_bytes, partitions_for, shuffle_partitions
+from junctura.session import partitions_for
 from junctura.sources import files
 from junctura.sources.outputs import numbered_folders
 from junctura.sources.scratch import scratch_path
 from junctura.streaming.runner import StreamJob, StreamSettings
 
 BATCHES = 3
-
-# A larger table is cut into more batches, of about this size per shuffle partition.
-BATCH_BYTES_PER_PARTITION = 128 << 20
-MAX_BATCHES = 1000
+MAX_BATCH_ROWS = 100_000_000
 
 
 class Replay:
-    """A table cut into ``batches`` consecutive ranges of ``order``, an integer SQL expression.
+    """A table cut into consecutive ranges of ``order``, an integer SQL expression.
 
-    Each range is a folder of many files. Moving it into the watched folder releases it as one
-    batch, so batches are in order and each is still read in parallel.
+    There are at least ``batches`` ranges, and as many as it takes to keep them to about
+    ``max_batch_rows``. Each is a folder of many files. Moving it into the watched folder releases
+    it as one batch, so batches are in order and each is still read in parallel.
     """
 
-    def __init__(self, rows: DataFrame, order: str, batches: int = BATCHES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: str,
+        batches: int = BATCHES,
+        max_batch_rows: int = MAX_BATCH_ROWS,
+    ):
         self._spark = spark = rows.sparkSession
         root = scratch_path(spark, "replay")
         self._waiting, self._released = f"{root}/waiting", f"{root}/released"
-        batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
         keyed = rows.withColumn("_order", F.expr(order))
-        needed = min(estimated_bytes(rows) // batch_bytes + 1, MAX_BATCHES)
+        needed = ceil(rows.count() / max_batch_rows)
         bounds = range_bounds(keyed, "_order", max(batches, needed))
         ranged = keyed.withColumn("range", range_slice("_order", bounds)).drop("_order")
         ranged.write.partitionBy("range").parquet(self._waiting)

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import signal
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from threading import Event, Lock
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from junctura.session import shuffle_partitions, temporary_settings
+
+# State never expires here, so it is kept on disk, and a checkpoint holds only what changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _starting = Lock()
 
 
@@ -48,7 +56,10 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     if settings.trigger:
         writer = writer.trigger(**settings.trigger)
-    with _starting, _shuffle_width(rows.sparkSession, settings.state_partitions):
+    width = settings.state_partitions or shuffle_partitions(rows.sparkSession)
+    own = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(width)}
+    # A query copies the session's settings as it starts, so the change need not last longer.
+    with _starting, temporary_settings(rows.sparkSession, own):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -69,17 +80,6 @@ def run_until_stopped(query: StreamingQuery) -> None:
             signal.signal(number, handler)
 
 
-@contextmanager
-def _shuffle_width(spark: SparkSession, width: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the change need not last longer."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(width or before))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
-
-
 def with_arrivals(updates: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One stream of an aggregate's changed rows and the input rows that changed them.
 

@@ -19,6 +19,8 @@ TIME_CELLS = [
     *("02/30/2025 01:15:00 PM", "2/3/2025 01:15:00 PM", "01/01/0000 01:00:00 AM"),
     *("2025-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31 23:59:59"),
     *("2025-02-03T24:00:00", "2025-02-03T13:15:60", "2025-02-03T13:15:00Z", "2025-2-3"),
+    *("2025-2-3 9:05", "2025-03-09T2:15:00.5", "2025-02-03 13:15:00.1234567", "2025-2-3 1:15 PM"),
+    *("3/9/2025 12:00 AM", "3/9/2025 2:15:00.123456 PM", "2/3/2025 1:15", "2025-02-03 13:5"),
     *("2025-02-03\n", "2025-02-03\xa0", "２０２５-02-03", "pending", "  ", "", None),
 ]
 DIGIT_CELLS = ["7", "10,007", "CAM-7", "-1,024", "?", " ", "", None, "9" * 25, "0" * 25 + "7", "٣7"]

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from junctura.jobs.metric_tables import reset_store
-from junctura.sources import scratch, topics
+from junctura.sources import files, keyed_table, outputs, scratch, topics
 from junctura.sources.keyed_table import ConstraintError, KeyedTable, TableSpec
 from junctura.sources.metric_store import HOURLY, METRIC_TABLES, MetricStore
 from junctura.sources.outputs import BatchLog, VersionedFolder
@@ -43,13 +43,28 @@ def test_an_upsert_overwrites_by_key_and_keeps_the_first_insert_time(spark, tabl
         assert rows_of(table.read()) == expected
 
 
-def test_an_upsert_rewrites_only_the_dates_it_touches(spark, table, tmp_path):
+def test_an_upsert_writes_only_its_own_rows(spark, table):
     earlier_reader = table.read()
-    table.upsert(frame(spark, COLUMNS, [(MONDAY, 1, 5)]), NOW)
-    assert spark.read.parquet(str(tmp_path / "table/version=3")).count() == 1
-    assert all("version=3" in file for file in table.read(["2025-02-03"]).inputFiles())
-    assert (MONDAY, 1, 1, THEN) in rows_of(earlier_reader)
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1"]
+    table.upsert(frame(spark, COLUMNS, [(TUESDAY, 1, 5)]), NOW)
+    assert table.last_written().count() == 1
+    assert all("version=2" in file for file in table.read(["2025-02-03"]).inputFiles())
+    assert (TUESDAY, 1, 1, THEN) in rows_of(earlier_reader)
+
+
+def test_small_layers_are_combined_and_history_is_not_listed(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    monkeypatch.setattr(outputs, "_HINT_EVERY", 1)
+    table.load(frame(spark, table.spec.schema, [(MONDAY, k, 0, THEN) for k in range(1, 1000)]))
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr(files, "child_names")
+        for value in range(1, 5):
+            table.upsert(frame(spark, COLUMNS, [(MONDAY, 1, value), (MONDAY, -value, 0)]), NOW)
+            assert table.last_written().count() <= 5
+        changed = rows_of(table.read().where("k <= 1"))
+    assert changed == [*((MONDAY, k, 0, NOW) for k in range(-4, 0)), (MONDAY, 1, 4, THEN)]
+    in_force = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert in_force == {"version=3", "version=6", "version=7"}
+    assert [folder[-1] for folder in table.superseded_folders()] == list("1245")
 
 
 @pytest.mark.parametrize(
@@ -142,3 +157,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_falls_back_on_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
+    monkeypatch.delenv(scratch.LOCAL_FOLDER_VARIABLE, raising=False)
+    assert scratch.shared_folder(session) == "/warehouse"
+    monkeypatch.setenv(scratch.LOCAL_FOLDER_VARIABLE, "/elsewhere")
+    assert scratch.shared_folder(session) == "/elsewhere"

@@ -2,19 +2,23 @@ from __future__ import annotations
 
 import json
 import signal
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from threading import Timer
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from junctura.jobs.metric_tables import published_events
+from junctura.operators.traffic.events import EVENT_KINDS
+from junctura.operators.traffic.exports import with_export_order
 from junctura.plans import streams
 from junctura.plans.catalog import QUERIES, defining_sql
 from junctura.sources.camera_csv import stream_export_files
-from junctura.sources.metric_store import AVAILABILITY, MetricStore
+from junctura.sources.metric_store import AVAILABILITY, METRIC_TABLES, MetricStore
 from junctura.sources.topics import FolderTopics
 from junctura.streaming import delivery, feeds, live_metrics
 from junctura.streaming.consumer import MetricsConsumer
@@ -174,3 +178,70 @@ def test_closing_flushes_the_last_batch_and_can_be_repeated(spark, tmp_path, mes
     assert (report.messages_processed, report.messages_rejected) == (4, 2)
     assert (report.hourly_groups, report.active_sensors) == (2, 1)
     assert report.messages_per_second > 0
+
+
+def camera_messages(spark, bodies):
+    """Messages of ``(device, name, day, hour)``, each counting one vehicle."""
+    keys = ("ATD Device ID", "Intersection Name", "Day", "Hour")
+    common = {"Year": 2025, "Month": 2, "Volume": 1}
+    payloads = (json.dumps(common | dict(zip(keys, body))) for body in bodies)
+    rows = [(n, datetime(2025, 2, 3), None, payload) for n, payload in enumerate(payloads)]
+    return frame(spark, "traffic_messages", rows)
+
+
+@pytest.mark.parametrize("batches", [1, 2, 5])
+def test_tables_events_and_alerts_follow_a_renamed_camera(spark, tmp_path, caplog, batches):
+    sent = [(1, "OLD", 3, 0), (2, "B", 3, 9), (1, "OLD", 3, 0), (1, "NEW", 4, 0), (1, "NEW", 4, 1)]
+    store = MetricStore(spark, str(tmp_path / "store")).create_missing()
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    consumer = MetricsConsumer(spark, str(tmp_path / "run"), store, topics)
+    Replay(camera_messages(spark, sent), "seq", batches).run(consumer)
+    hourly, peaks, days = (rows_of(store.table(t).read().drop("created_at")) for t in METRIC_TABLES)
+    next_day = DAY + timedelta(1)
+    assert hourly == [
+        (DAY, 0, 1, "OLD", 2, 2, 1),
+        (DAY, 9, 2, "B", 1, 1, 1),
+        (next_day, 0, 1, "NEW", 1, 1, 1),
+        (next_day, 1, 1, "NEW", 1, 1, 1),
+    ]
+    assert peaks == [(DAY, 0, 2, None, None, 3, 2), (next_day, 0, 1, None, None, 2, 1)]
+    assert days == [
+        (DAY, 1, "NEW", 1, 1, 100, "EXCELLENT", 0, 0),
+        (DAY, 2, "B", 10, 1, 10, "CRITICAL", 9, 9),
+        (next_day, 1, "NEW", 2, 2, 100, "EXCELLENT", 0, 1),
+    ]
+    events = (event for kind in EVENT_KINDS.values() for event in rows_of(topics.read(kind.topic)))
+    last = {key: json.loads(payload) for _, _, key, payload in events}
+    assert len(last) == len(hourly) + len(peaks) + len(days)
+    assert last["2025-02-03|1"]["intersection_name"] == "NEW"
+    assert last["2025-02-03|0|1"]["current_total_volume"] == 2
+    assert last["2025-02-03"]["peak_hour_volume"] == 2
+    assert rows_of(consumer.alerts.read()) == [(DAY, 2, 10, 1, 10)]
+    assert "CRITICAL on 2025-02-03: sensor 2 at 10.00%, 1 of 10 hours" in caplog.text
+
+
+def test_a_batch_writes_what_it_changes_however_many_cameras_there_are(spark, tmp_path):
+    sent = camera_messages(spark, [(n % 10_000, "A", 3, n // 10_025) for n in range(10_050)])
+    store = MetricStore(spark, str(tmp_path / "store")).create_missing()
+    consumer = MetricsConsumer(spark, str(tmp_path / "run"), store)
+    Replay(sent, "seq div 10000", 2).run(consumer)
+    tables = [*tmp_path.glob("store/*/version=3"), *tmp_path.glob("run/*/version=3")]
+    assert sorted(pq.read_table(table).num_rows for table in tables) == [1, 2, 25, 50, 50, 50]
+
+
+def test_state_is_kept_on_disk_and_batches_are_bounded(spark, tmp_path):
+    readings = frame(spark, "sensor_readings", map(reading, range(6)))
+    replay = Replay(readings, "seq", 1, max_batch_rows=3)
+    job = delivery.FirstDeliveries(spark, str(tmp_path))
+    assert replay.remaining == 2
+    replay.release()
+    query = job.start(replay.stream, replace(replay.settings, trigger={"availableNow": True}))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert job.current().count() == 3
+
+
+def test_exports_are_ordered_file_by_file(spark):
+    places = [("a", -(2**63)), ("a", 2**63 - 1), ("b", 1), ("b", 7), ("c", 2)]
+    lines = with_export_order(frame(spark, "file_name string, line_no bigint", places[::-1]))
+    assert [row[:2] for row in lines.orderBy("export_order").collect()] == places

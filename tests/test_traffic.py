@@ -75,6 +75,7 @@ def test_events_carry_the_rows_of_the_three_metrics(spark, request, tables):
         "metric_date": "date",
         "total_hourly_volume": "current_total_volume",
         "record_count": "current_record_count",
+        "metric_hour": "hour",
         "average_per_record": "current_average_per_record",
         "expected_hours": "hours_elapsed_today",
         "actual_hours": "actual_hours_active",
