@@ -26,6 +26,7 @@ from junctura.streaming.runner import StreamSettings, run_until_stopped
 Args = argparse.Namespace
 
 _TOPICS_HELP = "a folder, or kafka://host:port"
+_TIME_FORMAT_HELP = "a further form of read dates, such as 'M/d/yyyy h:mm:ss a'"
 _DATASET_HELP = "the graph's name; without it, INPUT holds a dataset=NAME folder per graph"
 
 
@@ -48,10 +49,18 @@ def _compare_runs(spark: SparkSession, args: Args) -> DataFrame:
     return comparison.table.orderBy("dataset", "metric")
 
 
+def _run_history(spark: SparkSession, args: Args) -> DataFrame:
+    """Gather all saved distributions, and show which reruns changed the answer."""
+    history = run_comparison.gather_history(spark, args.results, args.output, args.engines)
+    return history.runs.orderBy("dataset", "engine_name", "run_stamp")
+
+
 def _publish(spark: SparkSession, args: Args) -> object:
     """Clean a CSV export and publish it to the traffic topic."""
     topics, now = open_topics(spark, args.topics), args.ingest_time or datetime.now()
-    return camera_export.publish_export(spark, args.csv, topics, now, args.max_records)
+    return camera_export.publish_export(
+        spark, args.csv, topics, args.quarantine, now, args.max_records, args.time_format
+    )
 
 
 def _stream_settings(args: Args) -> StreamSettings:
@@ -61,7 +70,8 @@ def _stream_settings(args: Args) -> StreamSettings:
 
 def _watch_exports(spark: SparkSession, args: Args) -> None:
     """Publish CSV exports to the traffic topic as they land in a folder."""
-    job = ExportPublisher(open_topics(spark, args.topics), f"{args.run_dir}/quarantine")
+    topics, quarantine = open_topics(spark, args.topics), f"{args.run_dir}/quarantine"
+    job = ExportPublisher(topics, quarantine, time_formats=args.time_format)
     source = stream_export_files(spark, args.csv, args.max_per_batch or 100)
     run_until_stopped(job.start(source, _stream_settings(args)))
 
@@ -73,10 +83,11 @@ def _archive(spark: SparkSession, args: Args) -> None:
 
 
 def _consume(spark: SparkSession, args: Args) -> object:
-    """Keep the three traffic metrics current from the traffic topic."""
+    """Keep the three traffic metrics current from the traffic topic, with alerts and reports."""
     store = MetricStore(spark, args.store) if args.store else None
     topics = open_topics(spark, args.topics) if args.topics else None
-    consumer = MetricsConsumer(spark, args.run_dir, store, topics)
+    every = args.report_every if store else None
+    consumer = MetricsConsumer(spark, args.run_dir, store, topics, report_every=every)
     source = open_topics(spark, args.source).stream(TRAFFIC_TOPIC, args.max_per_batch)
     run_until_stopped(consumer.start(source, _stream_settings(args)))
     if args.close:
@@ -160,14 +171,18 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--datasets", nargs="+", help="default: all that are found")
     compare.add_argument("--baseline", default="baseline")
     compare.add_argument("--candidate", default="candidate")
-    publish = command(_publish, "csv", "topics")
+    history = command(_run_history, "results", "output")
+    history.add_argument("--engines", nargs="+", default=["baseline", "candidate"])
+    publish = command(_publish, "csv", "topics", "quarantine")
     publish.add_argument("--ingest-time", **time)
     publish.add_argument("--max-records", type=int)
-    stream_command(_watch_exports, "csv", "topics")
+    for sub in (publish, stream_command(_watch_exports, "csv", "topics")):
+        sub.add_argument("--time-format", action="append", default=[], help=_TIME_FORMAT_HELP)
     stream_command(_archive, "source")
     consume = stream_command(_consume, "source")
     consume.add_argument("--store", help="the metric store to upsert into")
     consume.add_argument("--topics", help=f"where to publish metric events: {_TOPICS_HELP}")
+    consume.add_argument("--report-every", type=int, default=50, help="messages; 0 for no reports")
     consume.add_argument("--close", action="store_true", help="end the run on full 24-hour days")
     command(_load_exports, "csv", "output").add_argument("--ingest-time", **time)
     command(_reset_store, "store")

@@ -15,7 +15,7 @@ from junctura.operators.edges.parsing import parse_edges
 from junctura.operators.edges.runs import parse_pairs
 from junctura.operators.skew import join_lookup
 from junctura.session import cached, run_together
-from junctura.sources import edge_lists
+from junctura.sources import edge_lists, files
 from junctura.sources.outputs import VersionedFolder
 from junctura.sources.scratch import materialize, work_folder
 
@@ -31,7 +31,14 @@ _DELIVERY = ["dataset", "file_date"]
 
 
 def read_distribution(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
-    """Read saved distributions in either text form as ``dataset``, ``degree``, ``node_count``."""
+    """Read saved distributions in either text form as ``dataset``, ``degree``, ``node_count``.
+
+    Of a location that a job has written to, only the last run's output is read.
+    """
+    output = VersionedFolder(spark, path)
+    if output.latest_version():
+        summarized = f"{output.current()}/distribution"
+        path = summarized if files.exists(spark, summarized) else output.current()
     return parse_pairs(edge_lists.read_graph_lines(spark, path, dataset))
 
 

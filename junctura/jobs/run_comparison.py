@@ -1,4 +1,4 @@
-"""The job that verifies one implementation's saved distributions against another's."""
+"""Jobs over saved distributions: do two implementations agree, and did a rerun change anything?"""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.operators.edges import runs
-from junctura.session import cached
 from junctura.sources.outputs import VersionedFolder
-from junctura.sources.saved_runs import read_saved_runs, saved_datasets
+from junctura.sources.saved_runs import NAMED_IN_LOG, SavedRuns
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,16 @@ log = logging.getLogger(__name__)
 @dataclass(frozen=True)
 class Comparison:
     table: DataFrame
-    without_results: list[str]
+    without_results: DataFrame
+
+
+@dataclass(frozen=True)
+class History:
+    """Every run with its totals and changes, the pairs of all runs, and the unstamped folders."""
+
+    runs: DataFrame
+    pairs: DataFrame
+    skipped: DataFrame
 
 
 def compare_saved_runs(
@@ -35,15 +44,36 @@ def compare_saved_runs(
     The comparison replaces the table in ``output_dir``. A graph for which neither
     implementation has a readable result is reported, and the others are still compared.
     """
+    saved = SavedRuns(spark, results_dir, [baseline, candidate])
+    if datasets is None:
+        expected = saved.datasets()
+    else:
+        names = pa.array(set(datasets), pa.string())
+        expected = spark.createDataFrame(pa.table({"dataset": names}))
+    pairs = runs.parse_pairs(saved.newest_lines(expected))
+    comparison = runs.compare_pairs(pairs, baseline, candidate)
     output = VersionedFolder(spark, output_dir)
-    # The runs are many small files, which are opened only once.
-    with cached(read_saved_runs(spark, results_dir, datasets)) as lines, output.replace() as path:
-        comparison = runs.compare_runs(lines, baseline, candidate)
+    with output.replace() as path:
         comparison.write.parquet(path)
     table = spark.read.schema(comparison.schema).parquet(output.current())
-    expected = saved_datasets(spark, results_dir) if datasets is None else datasets
-    compared = table.where("metric = 'entries'").select("dataset").collect()
-    without_results = sorted(set(expected) - {row.dataset for row in compared})
-    for dataset in without_results:
-        log.warning("no results for %s in %s", dataset, results_dir)
+    without_results = expected.join(table, "dataset", "anti")
+    for graph in without_results.take(NAMED_IN_LOG):
+        log.warning("no results for %s in %s", graph.dataset, results_dir)
     return Comparison(table, without_results)
+
+
+def gather_history(
+    spark: SparkSession,
+    results_dir: str,
+    history_dir: str,
+    engines: Collection[str] = (runs.BASELINE, runs.CANDIDATE),
+) -> History:
+    """Replace the tables ``runs`` and ``pairs`` in ``history_dir`` by all runs of these engines."""
+    saved, output = SavedRuns(spark, results_dir, engines), VersionedFolder(spark, history_dir)
+    pairs = runs.parse_pairs(saved.all_lines())
+    with output.replace() as path:
+        pairs.write.parquet(f"{path}/pairs")
+        written = spark.read.schema(pairs.schema).parquet(f"{path}/pairs")
+        runs.run_history(saved.runs, written).write.parquet(f"{path}/runs")
+    tables = (spark.read.parquet(f"{output.current()}/{name}") for name in ("runs", "pairs"))
+    return History(*tables, saved.skipped)

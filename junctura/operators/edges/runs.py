@@ -69,19 +69,20 @@ def newest_pairs(run_lines: DataFrame) -> DataFrame:
     return parse_pairs(join_lookup(output, materialize(newest), _RUN))
 
 
-def _side_by_side(run_lines: DataFrame, baseline: str, candidate: str) -> DataFrame:
-    """How often the newest run of each of two implementations reports each pair.
+def _newest_sides(run_lines: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    compared = run_lines.where(F.col("engine_name").isin(baseline, candidate))
+    return _side_by_side(newest_pairs(compared), baseline, candidate)
+
+
+def _side_by_side(pairs: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """How often each of two implementations reports each pair.
 
     This lines the sides up without a join, and a line repeated any number of times is one row.
     """
     engine = F.col("engine_name")
-    return (
-        newest_pairs(run_lines.where(engine.isin(baseline, candidate)))
-        .groupBy("dataset", "degree", "node_count")
-        .agg(
-            F.count_if(engine == baseline).alias("baseline_lines"),
-            F.count_if(engine == candidate).alias("candidate_lines"),
-        )
+    return pairs.groupBy("dataset", "degree", "node_count").agg(
+        F.count_if(engine == baseline).alias("baseline_lines"),
+        F.count_if(engine == candidate).alias("candidate_lines"),
     )
 
 
@@ -96,7 +97,7 @@ def pair_mismatches(
     run_lines: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
 ) -> DataFrame:
     """The pairs that the sides hold unequally often, for graphs that both have results for."""
-    sides = _side_by_side(run_lines, baseline, candidate)
+    sides = _newest_sides(run_lines, baseline, candidate)
     has_both = F.expr("max(baseline_lines) > 0 AND max(candidate_lines) > 0 AS has_both")
     compared = sides.groupBy("dataset").agg(has_both).where("has_both").drop("has_both")
     unequal = sides.where("baseline_lines != candidate_lines")
@@ -114,7 +115,7 @@ def common_degree_differences(
     difference = """try_subtract(min(node_count) FILTER (WHERE baseline_lines > 0),
                                  min(node_count) FILTER (WHERE candidate_lines > 0))"""
     common = (
-        _side_by_side(run_lines, baseline, candidate)
+        _newest_sides(run_lines, baseline, candidate)
         .groupBy("dataset", "degree")
         .agg(
             F.expr(f"{difference} AS difference"),
@@ -130,8 +131,8 @@ def common_degree_differences(
     return HotKeys.find(run_lines, "dataset").join(common, spread, "dataset")
 
 
-def compare_runs(
-    run_lines: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
+def compare_pairs(
+    pairs: DataFrame, baseline: str = BASELINE, candidate: str = CANDIDATE
 ) -> DataFrame:
     """Five figures per graph from both sides, each with a ``verdict`` of YES, NO or N/A.
 
@@ -159,7 +160,7 @@ def compare_runs(
     ]
     mean = f"'avg_degree', left_mean, right_mean, abs(left_mean - right_mean) < {MEAN_TOLERANCE}D"
     return (
-        _side_by_side(run_lines, baseline, candidate)
+        _side_by_side(pairs, baseline, candidate)
         .groupBy("dataset")
         .agg(
             F.expr(figures("baseline")),
@@ -182,3 +183,46 @@ def compare_runs(
             "identical",
         )
     )
+
+
+def run_history(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each run's totals, its ``previous_stamp`` and the ``changed_degrees`` since that run.
+
+    A degree has changed if only one of the two runs has it, or if its summed counts differ.
+    Totals beyond 64 bits are null.
+    """
+    in_order = "OVER (PARTITION BY dataset, engine_name ORDER BY run_stamp)"
+    runs = materialize(
+        runs.select(*_RUN)
+        .distinct()
+        .withColumn("previous_stamp", F.expr(f"lag(run_stamp) {in_order}"))
+        .withColumn("next", F.expr(f"lead(run_stamp) {in_order}"))
+    )
+    exact = pairs.withColumn("nodes", F.expr("CAST(node_count AS decimal(19))"))
+    totals = exact.groupBy(*_RUN).agg(
+        F.expr("sum(nodes) AS nodes"), F.expr("try_sum(nodes * degree) AS edges")
+    )
+    changes = (
+        join_lookup(exact, runs, _RUN)
+        .selectExpr(
+            "dataset",
+            "engine_name",
+            "degree",
+            "stack(2, run_stamp, nodes, NULL, next, NULL, nodes) AS (run_stamp, now, before)",
+        )
+        .groupBy(*_RUN, "degree")
+        .agg(F.expr("sum(now) <=> sum(before) AS same"))
+        .groupBy(*_RUN)
+        .agg(F.expr("count_if(NOT same) AS changed"))
+    )
+    return (
+        runs.join(totals, _RUN, "left")
+        .join(changes, _RUN, "left")
+        .selectExpr(
+            *_RUN,
+            "if(nodes IS NULL, 0, try_cast(nodes AS bigint)) AS total_nodes",
+            "if(nodes IS NULL, 0, try_cast(edges AS bigint)) AS total_edges",
+            "previous_stamp",
+            "if(previous_stamp IS NULL, NULL, coalesce(changed, 0)) AS changed_degrees",
+        )
+    )

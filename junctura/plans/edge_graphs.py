@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.jobs import in_degree
-from junctura.operators.edges import degrees, estimates, parsing, power_law
+from junctura.operators.edges import degrees, estimates, parsing, power_law, triangles
 from junctura.operators.edges.pagerank import pagerank
 from junctura.sources.scratch import scratch_path
 from junctura.sources.tables import read_table
@@ -256,3 +256,23 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hub_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the nodes that receive at least one percent of their graph's edges."""
     return estimates.hub_nodes(_edges(spark, data_dir))
+
+
+def edge_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the triangles at every node and measure how tightly its neighbours are linked."""
+    return triangles.clustering(_edges(spark, data_dir))
+
+
+EDGE_GRAPH_TRIANGLES_SQL = f"""{WITH_EDGES}, adjacent AS (
+    SELECT dataset, src AS node, dst AS other FROM edges WHERE src <> dst
+    UNION SELECT dataset, dst, src FROM edges WHERE src <> dst
+), walks AS (
+    SELECT a.dataset, a.node, count(*) // 2 AS closed
+    FROM adjacent a JOIN adjacent b ON (b.dataset, b.node) = (a.dataset, a.other)
+         JOIN adjacent c ON (c.dataset, c.node, c.other) = (a.dataset, b.other, a.node)
+    GROUP BY ALL
+)
+SELECT dataset, node, count(other) AS neighbours, coalesce(any_value(closed), 0) AS triangles,
+       if(neighbours < 2, 0, 2 * triangles / (neighbours * (neighbours - 1))) AS clustering
+FROM both_degrees LEFT JOIN adjacent USING (dataset, node) LEFT JOIN walks USING (dataset, node)
+GROUP BY dataset, node"""

@@ -1,56 +1,118 @@
-"""The results folder in which degree runs are kept, as ``<dataset>/<engine>/<run>/``."""
+"""The results folder in which degree runs are kept.
+
+A run is the ``part-*`` files in ``DATASET/ENGINE/RUN`` or ``ENGINE/DATASET/RUN``. Its stamp is the
+``YYYYMMDD_HHMMSS`` that ends the name of ``RUN``. A ``version=N`` of this library's own jobs is
+stamped with the time it was written. Files directly in ``DATASET/ENGINE`` are a run with an empty
+stamp, older than any other. Folder names may also have Spark's ``column=value`` form.
+"""
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Collection
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from junctura.operators.skew import join_lookup
 from junctura.sources import files
+from junctura.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
-_FOLDERS = ("dataset", "engine_name", "run_stamp")
-_LISTING = pa.schema([(column, pa.string()) for column in ("path", *_FOLDERS, "file_name")])
-_STAMP = re.compile(r"\d{8}_\d{6}$")
+# How many folders or graphs a warning names.
+NAMED_IN_LOG = 20
 
+_KEYED = "^(dataset|engine_name|run_stamp)="
 
-def _folder_value(column: str, name: str) -> str:
-    """What a folder's name stands for. It may be plain or Spark's ``column=value``."""
-    if name.startswith(f"{column}="):
-        return unquote(name.removeprefix(f"{column}=")).replace("__HIVE_DEFAULT_PARTITION__", "")
-    if column == "run_stamp" and name.startswith("version="):
-        return name.removeprefix("version=").zfill(12)
-    if column == "run_stamp" and (stamp := _STAMP.search(name)):
-        return stamp.group()
-    return name
 
+class SavedRuns:
+    """The ``runs`` of some engines, found from the names of their files without opening any.
 
-def saved_datasets(spark: SparkSession, results_dir: str) -> list[str]:
-    """The graphs that have a folder, whether or not it holds results."""
-    names = files.child_names(spark, results_dir)
-    return [_folder_value("dataset", name) for name in names if not name.startswith(("_", "."))]
+    ``skipped`` are the run folders that have no stamp. Both tables have ``folder``, ``dataset``,
+    ``engine_name`` and ``run_stamp``.
+    """
 
+    def __init__(self, spark: SparkSession, results_dir: str, engines: Collection[str]):
+        files.require_input(spark, results_dir, "results folder")
+        self._spark, self._root, self._engines = spark, results_dir, list(engines)
+        self._depth = files.depth(spark, results_dir)
+        self._lines = self._part_files("text")
+        found = materialize(self._find())
+        self.runs, self.skipped = found.dropna(), found.where("run_stamp IS NULL")
+        for run in self.skipped.take(NAMED_IN_LOG):
+            log.warning("skipped %s, which has no stamp", run.folder)
 
-def read_saved_runs(
-    spark: SparkSession, results_dir: str, datasets: Collection[str] | None = None
-) -> DataFrame:
-    """Read the ``part-*`` files of the saved runs, in the shape of the ``run_lines`` table.
+    def datasets(self) -> DataFrame:
+        """Each ``dataset`` that has a folder, whether or not it holds results."""
+        names = pa.array(files.child_names(self._spark, self._root), pa.string())
+        top = self._spark.createDataFrame(pa.table({"name": names})).where("name RLIKE '^[^_.]'")
+        named = top.select(_folder_value(F.col("name")).alias("dataset"))
+        graphs = named.where(~F.col("dataset").isin(self._engines))
+        return graphs.union(self.runs.union(self.skipped).select("dataset")).distinct()
 
-    A run's stamp is the ``YYYYMMDD_HHMMSS`` that ends its folder's name, or the version number
-    if a job of this library wrote to ``<dataset>/<engine>``. Every file also gives one row
-    with a null line, so that a run whose files are empty is still seen.
-    """
-    files.require_input(spark, results_dir, "results folder")
-    lines = spark.read.text(
-        results_dir, lineSep="\n", pathGlobFilter="part-*", recursiveFileLookup=True
-    ).selectExpr("parse_url(_metadata.file_path, 'PATH') AS path", "value AS line_text")
-    top, listed = files.depth(spark, results_dir) + 1, []
-    for path in (urlsplit(uri).path for uri in lines.inputFiles()):
-        *folders, file_name = map(unquote, path.split("/")[top:])
-        run = {column: _folder_value(column, name) for column, name in zip(_FOLDERS, folders)}
-        if "run_stamp" in run and (datasets is None or run["dataset"] in datasets):
-            listed.append({"path": path, **run, "file_name": file_name})
-    listing = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
-    return lines.join(listing, "path").unionByName(listing, allowMissingColumns=True).drop("path")
+    def all_lines(self) -> DataFrame:
+        """The ``line_text`` of all runs."""
+        return self._lines_of(self.runs, "true")
+
+    def newest_lines(self, datasets: DataFrame) -> DataFrame:
+        """The lines of each engine's newest run of these graphs. No other file is opened."""
+        newest = "run_stamp = max(run_stamp) OVER (PARTITION BY dataset, engine_name) AS newest"
+        chosen = self.runs.join(datasets, "dataset", "semi").selectExpr("*", newest)
+        chosen = materialize(chosen.where("newest").drop("newest"))
+        # Only literals prune files. The folders are URL-encoded, so they hold no double quotes.
+        (listed,) = chosen.selectExpr("""array_join(collect_list(folder), '", "')""").first()
+        return self._lines_of(chosen, f'folder IN ("{listed}")')
+
+    def _lines_of(self, runs: DataFrame, condition: str) -> DataFrame:
+        lines = self._lines.select(self._folder("_metadata.file_path"), "value")
+        lines = lines.withColumnRenamed("value", "line_text")
+        return join_lookup(lines.where(condition), runs, ["folder"]).drop("folder")
+
+    def _part_files(self, file_format: str) -> DataFrame:
+        options = {"lineSep": "\n", "pathGlobFilter": "part-*", "recursiveFileLookup": True}
+        return self._spark.read.load(self._root, file_format, **options)
+
+    def _folder(self, file_uri: str) -> Column:
+        levels = f"^((?:/[^/]*){{{self._depth + 2},{self._depth + 3}}})/"
+        return F.regexp_extract(F.parse_url(file_uri, F.lit("PATH")), levels, 1).alias("folder")
+
+    def _find(self) -> DataFrame:
+        folders = files.input_files(self._lines).select(self._folder("uri")).distinct()
+        outer, inner, run = (F.get(F.split("folder", "/"), self._depth + n) for n in (1, 2, 3))
+        engine_is_inner = _folder_value(inner).isin(self._engines)
+        named = folders.select(
+            "folder",
+            _folder_value(F.when(engine_is_inner, outer).otherwise(inner)).alias("dataset"),
+            _folder_value(F.when(engine_is_inner, inner).otherwise(outer)).alias("engine_name"),
+        ).where(F.col("engine_name").isin(self._engines))
+        stamp = (
+            F.when(run.isNull(), "")
+            .when(run.rlike(_KEYED), F.regexp_replace(_folder_value(run), "^(final-)?output-", ""))
+            .otherwise(F.regexp_substr(run, F.lit(r"\d{8}_\d{6}$")))
+        )
+        is_version = run.rlike(r"^version=\d+$")
+        if not named.where(is_version).isEmpty():
+            named = named.join(self._write_times(), "folder", "left")
+            number = F.lpad(F.substring_index(run, "=", -1), 12, "0")
+            own_stamp = F.concat_ws(".", "written", number)
+            stamp = F.when(is_version, own_stamp).otherwise(stamp)
+        return named.withColumn("run_stamp", stamp).drop("written")
+
+    def _write_times(self) -> DataFrame:
+        listed = self._part_files("binaryFile")
+        times = listed.select(self._folder("_metadata.file_path"), "modificationTime")
+        written = F.date_format(F.max("modificationTime"), "yyyyMMdd_HHmmss").alias("written")
+        return times.groupBy("folder").agg(written)
+
+
+def _folder_value(encoded_name: Column) -> Column:
+    """What a folder's name stands for. Spark escapes the values in its own folder names."""
+
+    def decoded(text: Column) -> Column:
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    name = decoded(encoded_name)
+    value = F.regexp_replace(name, f"{_KEYED}(__HIVE_DEFAULT_PARTITION__$)?", "")
+    return F.when(name.rlike(_KEYED), F.coalesce(decoded(value), value)).otherwise(name)

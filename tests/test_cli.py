@@ -44,7 +44,7 @@ def test_from_an_export_over_the_topic_to_the_dashboard(run, tmp_path):
     topics, store = tmp_path / "topics", tmp_path / "store"
     assert "|stored_hourly|false|" in run("check-store", store)
     run("reset-store", store)
-    assert "sent=2" in run("publish", export, topics)
+    assert "sent=2" in run("publish", export, topics, tmp_path / "quarantine")
     report = run("consume", topics, tmp_path / "run", "--store", store, "--close")
     assert "messages_processed=2" in report
     assert "|2025-02-0313:00:00|Sensor7|48|" in run("hourly-series", store, "--start", "2025-02-03")

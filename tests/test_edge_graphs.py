@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from junctura.jobs import in_degree
-from junctura.jobs.run_comparison import compare_saved_runs
+from junctura.jobs.run_comparison import compare_saved_runs, gather_history
 from junctura.operators.edges import degrees, estimates, parsing, power_law
 from junctura.operators.edges.pagerank import pagerank
 from junctura.sources import edge_lists
@@ -117,6 +117,7 @@ def test_the_distribution_job_reads_files_and_replaces_its_output(spark, tmp_pat
     assert sorted(node_lines) == ["01\t1", "1\t1", "b\t3"]
     saved = in_degree.save_distributions(spark, first, nodes, final, "h")
     assert rows_of(saved) == [("h", 1, 1), ("h", 2, 1)]
+    assert rows_of(in_degree.read_distribution(spark, final, "h")) == rows_of(saved)
 
 
 def test_jobs_fail_clearly_on_bad_input_and_write_nothing(spark, tmp_path):
@@ -142,6 +143,7 @@ def test_the_summary_records_the_run(spark, tmp_path):
     assert summary.elapsed_seconds > 0
     saved = part_lines(f"{output}/version=1/distribution/dataset=g")
     assert saved == [f"({degree}, 1)" for degree in range(1, 13)]
+    assert in_degree.read_distribution(spark, output).count() == 12
 
 
 def test_an_empty_file_is_summarised_as_zeros(spark, tmp_path):
@@ -181,16 +183,51 @@ def test_the_comparison_job_finds_the_newest_runs(spark, tmp_path, caplog):
     )
     verdicts = rows_of(comparison.table.groupBy("dataset", "verdict", "identical").count())
     assert verdicts == [("mail", "N/A", False, 5), ("my web", "YES", True, 5)]
-    assert comparison.without_results == ["lost"] and "lost" in caplog.text
+    assert rows_of(comparison.without_results) == [("lost",)] and "lost" in caplog.text
 
 
 def test_the_distribution_job_can_be_checked_against_another_tool(spark, tmp_path):
     write_lines(tmp_path / "results/g/baseline/output-20250101_000000/part-0", ["2 1"])
     write_lines(tmp_path / "results/g/candidate/version=9/part-0", ["7 7"])
+    write_lines(tmp_path / "results/g/candidate/output-20200101_000000/part-0", ["7 7"])
     edges = write_lines(tmp_path / "g.txt", ["a b", "c b"])
     output = f"{tmp_path}/results/g/candidate"
     in_degree.save_distributions(spark, edges, f"{tmp_path}/nodes", output, "g")
     (tmp_path / "results/unfinished").mkdir()
     comparison = compare_saved_runs(spark, f"{tmp_path}/results/", f"{tmp_path}/out")
     assert rows_of(comparison.table.select("verdict", "identical")) == [("YES", True)] * 5
-    assert comparison.without_results == ["unfinished"]
+    assert rows_of(comparison.without_results) == [("unfinished",)]
+
+
+@pytest.fixture
+def mixed_results(tmp_path):
+    saved = {
+        "a+b/baseline/part-r-00000": ["1\t5"],
+        "candidate/a+b/output-20250301_000000/part-00000": ["(1, 5)"],
+        "a+b/candidate/final-output-20250201_000000/part-00000": ["(1, 2)", "(1, 3)", "(2, 1)"],
+        "a+b/candidate/part-00000": [],
+        "a+b/candidate/backup/part-00000": ["(9, 9)"],
+    }
+    for name, lines in saved.items():
+        write_lines(tmp_path / "results" / name, lines)
+    return tmp_path / "results"
+
+
+def test_all_layouts_are_compared_without_opening_old_runs(spark, tmp_path, mixed_results, caplog):
+    # Corrupt on purpose: reading this file would fail.
+    write_lines(mixed_results / "a+b/candidate/output-20250101_000000/part-0.gz", ["no gzip"])
+    comparison = compare_saved_runs(spark, str(mixed_results), f"{tmp_path}/out")
+    assert rows_of(comparison.table.select("dataset", "verdict")) == [("a+b", "YES")] * 5
+    assert rows_of(comparison.without_results) == [] and "backup" in caplog.text
+
+
+def test_the_history_shows_what_each_rerun_changed(spark, tmp_path, mixed_results):
+    for _ in range(2):
+        history = gather_history(spark, str(mixed_results), f"{tmp_path}/history")
+        assert rows_of(history.runs.drop("dataset")) == [
+            ("baseline", "", 5, 5, None, None),
+            ("candidate", "", 0, 0, None, None),
+            ("candidate", "20250201_000000", 6, 7, "", 2),
+            ("candidate", "20250301_000000", 5, 5, "20250201_000000", 1),
+        ]
+        assert (history.pairs.count(), history.skipped.count()) == (5, 1)
