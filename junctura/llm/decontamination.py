@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
@@ -114,11 +115,12 @@ class _BenchmarkIndex:
     def of(cls, items: pa.Table, rule: LeakRule) -> _BenchmarkIndex:
         words = Words.of(decoded_texts(items["text"]))
         by_size = defaultdict(lambda: defaultdict(set))
-        for item_id, start, end in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
+        for item_id, (start, end) in zip(items["item_id"].to_pylist(), pairwise(words.bounds)):
             if end - start >= rule.min_words:
                 cuts = ceil((end - start) / rule.max_words)
                 for passage in np.array_split(words.hashes[start:end], cuts):
-                    by_size[int(log(len(passage), _SIZE_STEP))][tuple(passage.tolist())].add(item_id)
+                    size = int(log(len(passage), _SIZE_STEP))
+                    by_size[size][tuple(passage.tolist())].add(item_id)
         sizes = []
         for passages in (sorted(of_size.items()) for of_size in by_size.values()):
             hashes = [np.array(passage, np.uint64) for passage, _ in passages]

@@ -73,7 +73,8 @@ class TextModel:
         Rows without a text or a language are ignored. With none left, no language is known.
         """
         usable = examples.select(primary_tag("lang").alias("lang"), "text")
-        usable = usable.where("lang IS NOT NULL AND text != ''").withColumn("draw", F.xxhash64("text"))
+        usable = usable.where("lang IS NOT NULL AND text != ''")
+        usable = usable.withColumn("draw", F.xxhash64("text"))
         with work_folder(examples.sparkSession, "languages") as work:
             drawn = top_per_group(usable.select("lang", "draw"), ["lang"], ["draw"], per_language)
             drawn = materialize(drawn.drop("place"), work)
@@ -159,7 +160,7 @@ def identify_languages(
 
 
 def drop_unidentified(docs: DataFrame, model: TextModel, **evidence) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is not rejected by ``identify_languages``."""
+    """The rows, with all their columns, whose ``doc_id`` ``identify_languages`` accepts."""
     return without_ids(docs, identify_languages(docs, model, **evidence).where("NOT accepted"))
 
 
@@ -205,7 +206,8 @@ def _host_priors(cells: DataFrame, model: TextModel, work: str) -> DataFrame:
     native = F.coalesce(countries[F.col("suffix")], F.col("suffix"))
     levels = levels.withColumn("native", F.array_position(F.lit(list(model.classes)), native) - 1)
     prior = _smoothed("in_corpus", "in_suffix", f"1 / {len(model.classes)}")
-    prior = f"if(native < 0, {prior}, {1 - INITIAL_TRUST}D * {prior} + {INITIAL_TRUST}D * int(n = native))"
+    hinted = f"{1 - INITIAL_TRUST}D * {prior} + {INITIAL_TRUST}D * int(n = native)"
+    prior = f"if(native < 0, {prior}, {hinted})"
     prior = _smoothed("in_domain", "votes", _smoothed("in_suffix", "in_domain", prior))
     return levels.selectExpr(
         "host", f"transform(votes, (own, n) -> own + {PRIOR_PAGES}D * {prior}) AS of_host"
@@ -216,7 +218,8 @@ def _smoothed(level: str, below: str, prior: str) -> str:
     """SQL for the share of class ``n`` among a level's other votes, drawn towards ``prior``."""
     pages, own = (f"aggregate({votes}, 0D, (sum, vote) -> sum + vote)" for votes in (level, below))
     return (
-        f"(({level}[n] - {below}[n] + {PRIOR_PAGES}D * {prior}) / ({pages} - {own} + {PRIOR_PAGES}D))"
+        f"(({level}[n] - {below}[n] + {PRIOR_PAGES}D * {prior})"
+        f" / ({pages} - {own} + {PRIOR_PAGES}D))"
     )
 
 

@@ -244,7 +244,8 @@ def _cutoffs(draws: DataFrame, work: str) -> DataFrame:
         join_lookup(draws, last_bands, ["source", "band"])
         .groupBy("source", "band", "missing", "ticket")
         .agg(F.expr("sum(size) AS size"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY source ORDER BY ticket) - size / 2 AS middle")
+        .selectExpr("*", "sum(size) OVER (PARTITION BY source ORDER BY ticket) AS so_far")
+        .selectExpr("*", "so_far - size / 2 AS middle")
         .groupBy("source")
         .agg(F.expr(f"min(if(middle > missing, ticket, (band + 1) / {bands})) AS cutoff"))
     )

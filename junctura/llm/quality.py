@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.llm.batches import decoded_texts, map_batches
-from junctura.llm.hashing import mixed, top_bits
+from junctura.llm.hashing import top_bits
 from junctura.llm.logistic import Logistic, sigmoid
-from junctura.llm.rows import binary_labels
+from junctura.llm.samples import binary_labels, sample_per_group
 from junctura.llm.words import Words, owners, trigram_buckets
-from junctura.operators.ordering import top_per_group
 from junctura.sources.scratch import materialize, work_folder
 
 VIEWS = ("content", "metadata")
@@ -39,7 +37,7 @@ _RAMPS = 8
 # One labelled document in this many is kept for calibration.
 _CALIBRATION_EVERY = 4
 
-_VIEW_PENALTY = 0.3
+_VIEW_PENALTY = 0.03
 
 
 def score_quality(
@@ -70,27 +68,27 @@ def score_quality(
     with work_folder(docs.sparkSession, "quality") as work:
         views = map_batches(described, _views, "doc_id bigint, content binary, metadata binary")
         views = materialize(views, work)
-        drawn = binary_labels(labels, views).orderBy("draw", "doc_id").limit(max_labelled)
-        sample = _one_each(views.join(F.broadcast(drawn), "doc_id"), "draw", "doc_id", "label")
-        is_held = np.arange(len(sample)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-        teach = partial(_pseudo_labels, views, sample, per_round, confidence)
-        model = _Combined.fit(_co_train(sample.filter(~is_held), teach, rounds), sample.filter(is_held))
+        drawn = binary_labels(labels, views).orderBy("draw").limit(max_labelled)
+        labelled = materialize(drawn, work)
+        sample = _with_views(labelled, views)
+        is_held = np.arange(1, len(sample) + 1) % _CALIBRATION_EVERY == 0
+        examples = {view: sample.filter(~is_held).select(["label", view]) for view in VIEWS}
+        good = round(per_round * (sample["label"].to_numpy().sum() + 1) / (len(sample) + 2))
+        unlabelled = views.dropna().join(F.broadcast(labelled), "doc_id", "anti")
+        for number in range(rounds):
+            sure = materialize(_sure_verdicts(unlabelled, _fit_views(examples), confidence), work)
+            sure = sure.withColumn("draw", F.xxhash64(F.lit(number), "doc_id"))
+            chosen = sample_per_group(sure, ["teacher", "label"], per_round, work)
+            in_ratio = chosen.where(f"place <= if(label = 1, {good}, {per_round - good})")
+            lessons = _with_views(in_ratio, views)
+            for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
+                taught = lessons.filter(pc.field("teacher") == teacher).select(["label", pupil])
+                examples[pupil] = pa.concat_tables([examples[pupil], taught])
+        model = _Combined.fit(_fit_views(examples), sample.filter(is_held))
         scores = "doc_id bigint, score double, content_score double, metadata_score double"
         return materialize(map_batches(views, model.score, scores))
 
 
-def _co_train(labelled: pa.Table, teach, rounds: int) -> dict[str, Logistic]:
-    examples = {view: labelled.select(["label", view]) for view in VIEWS}
-    models = _fit_views(examples)
-    for number in range(rounds):
-        lessons = teach(models, number)
-        for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
-            taught = lessons.filter(pc.equal(lessons["teacher"], teacher)).select(["label", pupil])
-            examples[pupil] = pa.concat_tables([examples[pupil], taught], promote_options="default")
-        models = _fit_views(examples)
-    return models
-
-
 def _fit_views(examples: Mapping[str, pa.Table]) -> dict[str, Logistic]:
     return {
         view: Logistic.fit(_features(rows, view), rows["label"].to_numpy(), _VIEW_PENALTY)
@@ -98,43 +96,27 @@ def _fit_views(examples: Mapping[str, pa.Table]) -> dict[str, Logistic]:
     }
 
 
-def _pseudo_labels(
-    views: DataFrame,
-    labelled: pa.Table,
-    count: int,
-    confidence: float,
-    models: Mapping[str, Logistic],
-    seed: int,
-) -> pa.Table:
-    """For each view as ``teacher``, a draw among the unlabelled documents that it is sure of."""
-    labelled_ids = labelled["doc_id"].to_numpy()
-    good = round(count * (labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2))
-    quotas = (count - good, good)
-
-    def nominate(batch: pa.RecordBatch) -> list:
-        ids, parts = batch["doc_id"].to_numpy(), []
-        draws = mixed(ids.view(np.uint64) + mixed(np.array([seed + 1], np.uint64))).view(np.int64)
-        order = np.argsort(draws)
-        order = order[~np.isin(ids[order], labelled_ids)]
-        for teacher, model in models.items():
-            chance = sigmoid(model.logits(_features(batch, teacher)))[order]
-            for label, is_sure in enumerate([1 - chance >= confidence, chance >= confidence]):
-                parts += [(teacher, label, row) for row in order[is_sure][: quotas[label]]]
-        rows = pa.array([row for _, _, row in parts], pa.int64())
-        named = [[part[0] for part in parts], [part[1] for part in parts], draws[rows.to_numpy()]]
-        return [*named, *batch.take(rows).columns]
-
-    columns = "teacher string, label int, draw bigint, doc_id bigint, content binary, metadata binary"
-    nominees = map_batches(views.where("doc_id IS NOT NULL"), nominate, columns)
-    chosen = top_per_group(nominees, ["teacher", "label"], ["draw", *VIEWS], max(quotas))
-    chosen = chosen.where(f"place <= if(label = 1, {quotas[1]:d}, {quotas[0]:d})")
-    return _one_each(chosen, "teacher", "draw", "label")
-
-
-def _one_each(rows: DataFrame, *keys: str) -> pa.Table:
-    """Collect both views once for each of a bounded number of keys, in the order of the keys."""
-    merged = rows.groupBy(*keys).agg(*(F.max(view).alias(view) for view in VIEWS))
-    return merged.toArrow().sort_by([(key, "ascending") for key in keys])
+def _sure_verdicts(
+    views: DataFrame, models: Mapping[str, Logistic], confidence: float
+) -> DataFrame:
+    """The ``label`` that each view, as ``teacher``, gives to every document it is sure of."""
+
+    def judge(batch: pa.RecordBatch) -> list:
+        logits = (models[view].logits(_features(batch, view)) for view in VIEWS)
+        return [batch["doc_id"], *map(sigmoid, logits)]
+
+    return (
+        map_batches(views, judge, "doc_id bigint, content double, metadata double")
+        .unpivot("doc_id", list(VIEWS), "teacher", "chance")
+        .where(F.greatest("chance", 1 - F.col("chance")) >= confidence)
+        .selectExpr("doc_id", "teacher", "int(chance > 0.5) AS label")
+    )
+
+
+def _with_views(chosen: DataFrame, views: DataFrame) -> pa.Table:
+    """Collect a bounded choice of documents, in the order of its ``draw``, with both views."""
+    joined = views.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    return joined.agg(*(F.max(view).alias(view) for view in VIEWS)).toArrow().sort_by("draw")
 
 
 @dataclass(frozen=True)
@@ -184,13 +166,18 @@ def _features(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
 
 
 def _content(words: Words) -> np.ndarray:
-    """The square roots of the shares of hashed words, and of hashed trigrams as written."""
-    characters, texts = words.characters, len(words.bounds) - 1
+    """The square roots of the shares of hashed words, and of hashed trigrams as written.
+
+    Every word that repeats the one before it counts as the same word, so stutter shows.
+    """
+    characters, texts, of_word = words.characters, len(words.bounds) - 1, owners(words.bounds)
+    tokens = words.hashes.copy()
+    tokens[1:][(np.diff(words.hashes) == 0) & (np.diff(of_word) == 0)] = 0
     inside = characters.points != ord("\n")
     trigrams = trigram_buckets(characters.points, _CONTENT_BITS)
     halves = []
     for text_of, buckets in (
-        (owners(words.bounds), top_bits(words.hashes, _CONTENT_BITS)),
+        (of_word, top_bits(tokens, _CONTENT_BITS)),
         (owners(characters.bounds)[inside], trigrams[inside]),
     ):
         counts = np.bincount(text_of << _CONTENT_BITS | buckets, minlength=texts << _CONTENT_BITS)
@@ -201,7 +188,8 @@ def _content(words: Words) -> np.ndarray:
 
 def _measures(words: Words) -> np.ndarray:
     """Eight measures of size and layout, scaled to about 0 to 1. None tells which words occur."""
-    points, symbols, bounds = words.characters.points, words.characters.symbols, words.characters.bounds
+    characters = words.characters
+    points, symbols, bounds = characters.points, characters.symbols, characters.bounds
 
     def count(mask: np.ndarray) -> np.ndarray:
         return np.add.reduceat(mask, bounds[:-1], dtype=np.int64)

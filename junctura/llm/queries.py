@@ -136,7 +136,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("crc32(binary(coalesce(text, ''))) AS text_crc32"),
     )
     return assign_shards(materialize(manifest), SHARDS, F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

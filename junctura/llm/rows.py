@@ -43,14 +43,3 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     greatest = F.max_by("row", F.struct("text", content_hash(rows))).alias("row")
     merged = join_lookup(rows, repeated, ["id"], "semi").groupBy("id").agg(greatest)
     return unpacked(join_lookup(rows, repeated, ["id"], "anti")).union(unpacked(merged))
-
-
-def binary_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``doc_id`` of ``docs``, and a ``draw`` to take samples by.
-
-    Other labels, null among them, are ignored, and so are documents labelled both ways.
-    """
-    valid = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
-    agreed = valid.groupBy("doc_id").agg(F.expr("min(label) AS label"), F.expr("max(label) AS most"))
-    present = agreed.where("label = most").join(docs.select("doc_id"), "doc_id", "semi")
-    return present.selectExpr("doc_id", "label", "xxhash64(doc_id) AS draw")

@@ -20,7 +20,7 @@ from junctura.llm import gru
 from junctura.llm.batches import decoded_texts, map_batches, piece_bounds
 from junctura.llm.embeddings import WIDTH, Embeddings, Spelling
 from junctura.llm.logistic import sigmoid
-from junctura.llm.rows import binary_labels
+from junctura.llm.samples import binary_labels
 from junctura.llm.words import Words, ranges
 from junctura.sources.scratch import materialize, work_folder
 
@@ -40,7 +40,7 @@ _LABEL_NOISE = 0.05
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, and the ``start`` and ``end`` of the worst window.
+    """Per row: ``doc_id``, ``score`` from 0 to 1, and ``start`` and ``end`` of the worst window.
 
     Positions are code points from 0, the end exclusive; of equal windows the first is given.
     Every window of a text is scored, however long it is. A null text or one without words scores
@@ -172,7 +172,8 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = np.where(sizes > 0, 1 - np.minimum(WINDOW_WORDS - sizes, 0) // STRIDE_WORDS, 0)
     text_of = np.repeat(np.arange(len(sizes)), counts)
     low, high = words.bounds[text_of], words.bounds[text_of + 1]
-    end = np.minimum(low + ranges(np.zeros_like(counts), counts) * STRIDE_WORDS + WINDOW_WORDS, high)
+    number = ranges(np.zeros_like(counts), counts)
+    end = np.minimum(low + number * STRIDE_WORDS + WINDOW_WORDS, high)
     return text_of, np.maximum(end - WINDOW_WORDS, low), end
 
 

@@ -17,18 +17,18 @@ PAGES = "page_id bigint, host string, text string"
 def test_lines_go_by_their_share_of_their_own_site(spark, as_if_large):
     random = Random(1)
     pages = [
-        (n, host, "\n".join(f"{' ' * (n % 2)}line {int(random.paretovariate(0.5))}" for _ in range(9)))
-        for n, host in enumerate(random.choices(["big", "mid", "tiny", None], [60, 30, 2, 8], k=150))
+        (n, host, "\n".join(f"{int(random.paretovariate(0.5))}".rjust(n % 4) for _ in range(9)))
+        for n, host in enumerate(["big"] * 90 + ["mid"] * 45 + ["tiny"] * 3 + [None] * 12)
     ]
     totals = Counter(host for _, host, _ in pages)
-    on = Counter((host, line) for _, host, text in pages for line in {*map(str.strip, text.split("\n"))})
+    on = Counter((host, line) for _, host, text in pages for line in set(text.split()))
 
     def stays(host, line) -> bool:
         count = on[host, line.strip()]
         return host is None or count < 3 or count / totals[host] <= 0.2
 
     kept = [[line for line in text.split("\n") if stays(host, line)] for _, host, text in pages]
-    expected = [(*page[:2], "\n".join(lines), 9, 9 - len(lines)) for page, lines in zip(pages, kept)]
+    expected = [(*p[:2], "\n".join(lines), 9, 9 - len(lines)) for p, lines in zip(pages, kept)]
     assert rows_of(remove_boilerplate(frame(spark, PAGES, pages), 0.2)) == expected
 
 
@@ -67,7 +67,7 @@ def test_markup_gives_host_tag_and_text(spark):
     # Made-up addresses and pages.
     cases = [
         ("HTTP://me:pw@WWW.Example.com.:80/a@b", "<html class=x LANG='de-AT'><p>a<b>b</b><br/>c"),
-        ("//example.org?x=1", '<script>"</p>"</SCRIPT>1 < 2<!-- <p>x --> &amp;lt; &copy;<li> </li>'),
+        ("//example.org?x", '<script>"</p>"</SCRIPT>1 < 2<!-- <p>x --> &amp;lt; &copy;<li> </li>'),
         ("http://[::1]:8/", "<pre>a</pre><param>b<style>never closed<p>c"),
         ("no address", ""),
         (None, None),

@@ -36,7 +36,8 @@ def test_a_header_a_closing_marker_and_trimming_are_no_rewrite():
     def template(turns):
         return "<s>" + "".join(f"[{role}]{text.strip()};" for role, text in turns) + "</s>"
 
-    [(text, spans)] = chat.render_incrementally([("a", " a "), ("b", "a"), ("a", "")], template, "a")
+    turns = [("a", " a "), ("b", "a"), ("a", "")]
+    [(text, spans)] = chat.render_incrementally(turns, template, ["a"])
     assert [text[span.start : span.end] for span in spans] == ["<s>[a]a;", "[b]a;", "[a];</s>"]
     assert masked(text, spans) == ["a", ""]
 
@@ -44,13 +45,15 @@ def test_a_header_a_closing_marker_and_trimming_are_no_rewrite():
 def test_a_template_that_rewrites_history_is_detected_and_split(spark):
     def forgetful(turns):
         *earlier, (role, text) = turns
-        return "".join(f"{who}: {said.split('|')[-1]}\n" for who, said in earlier) + f"{role}: {text}\n"
+        history = "".join(f"{who}: {said.split('|')[-1]}\n" for who, said in earlier)
+        return f"{history}{role}: {text}\n"
 
     said = ["q1", "think|a1", "q2", "more|a2"]
     rows = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(said)]
     turns = frame(spark, TURNS, [*rows, (2, 0, "user", "q"), (2, 1, "assistant", "think|a")])
     examples = sorted(chat.format_conversations(turns, forgetful).collect())
-    assert [(e.conv_id, e.first_turn, e.rewrites_history, masked(e.text, e.spans)) for e in examples] == [
+    found = [(*e[:2], e.rewrites_history, masked(e.text, e.spans)) for e in examples]
+    assert found == [
         (1, 0, True, ["think|a1"]),
         (1, 2, True, ["more|a2"]),
         (2, 0, False, ["think|a"]),

@@ -38,12 +38,15 @@ def distances_to_prefixes(pattern, text) -> list[int]:
 def edited(random: Random, original: list[str], edits: int) -> list[str]:
     copy = list(original)
     for _ in range(edits):
-        place, (removed, added) = random.randrange(len(copy)), random.choice([(1, 1), (0, 1), (1, 0)])
+        place = random.randrange(len(copy))
+        removed, added = random.choice([(1, 1), (0, 1), (1, 0)])
         copy[place : place + removed] = words(random, added)
     return copy
 
 
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=9), st.lists(st.integers(0, 3), max_size=14))
+@given(
+    st.lists(st.integers(0, 2), min_size=1, max_size=9), st.lists(st.integers(0, 3), max_size=14)
+)
 def test_the_closest_match_is_that_of_the_textbook_algorithm(pattern, text):
     edits, start, end = closest_match(pattern, text)
     assert edits == min(min(distances_to_prefixes(pattern, text[n:])) for n in range(len(text) + 1))
@@ -53,7 +56,10 @@ def test_the_closest_match_is_that_of_the_textbook_algorithm(pattern, text):
 def test_the_screen_passes_every_window_that_matches():
     random = Random(10)
     item = random.choices("abcdefgh", k=15)
-    texts = [words(random, n % 4) + edited(random, item, n % 6) + words(random, n % 3) for n in range(300)]
+    texts = [
+        words(random, n % 4) + edited(random, item, n % 6) + words(random, n % 3)
+        for n in range(300)
+    ]
     index = WindowIndex.build([Words.of([" ".join(item)]).hashes], [3], recall=0.5)
     read = Words.of(list(map(" ".join, texts)))
     matching = [
@@ -82,7 +88,8 @@ def test_edited_copies_are_found_at_the_target_recall_and_nothing_else(spark):
 
 def test_every_verbatim_item_in_the_documents_is_caught(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    docs, items = (queries.read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    items = queries.read_corpus_table(spark, data_dir, "benchmark")
     texts = [item.text for item in items.collect()]
     expected = sorted((doc.doc_id, any(t in doc.text for t in texts)) for doc in docs.collect())
     report = queries.benchmark_contamination(spark, data_dir)
@@ -92,7 +99,8 @@ def test_every_verbatim_item_in_the_documents_is_caught(spark, data_root):
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     random, question = Random(12), "What is six times seven?"
     essay, filler = words(random, 300), prose(random, 200_000, "de")
-    items = [(1, question), (1, question), (None, question), (2, None), (3, "Yes"), (4, " ".join(essay))]
+    items = [(1, question), (1, question), (None, question), (2, None), (3, "Yes")]
+    items.append((4, " ".join(essay)))
     rows = [
         (1, "😀 WHAT is, six\ntimes seven; what is six times seven"),
         (2, f"{filler} {question}"),
@@ -107,7 +115,7 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     benchmark = with_clashing_columns(frame(spark, ITEMS, items))
     leaks = find_leaks(docs, benchmark, LeakRule(block_bytes=1000))
     at_end = (len(filler) + 1, len(filler) + len(question), 0)
-    assert rows_of(leaks.where("item_id = 1")) == [(1, 1, 2, 26, 0), (2, 1, *at_end), (2, 1, *at_end)]
+    assert rows_of(leaks.where("item_id = 1")) == [(1, 1, 2, 26, 0), *[(2, 1, *at_end)] * 2]
     report = rows_of(decontamination.contamination_report(docs, benchmark))
     assert [row[2] for row in report] == [1, 2, 2, 2, 0, 0, 0, 0]
     clean = without_clashing_columns(decontamination.decontaminate(docs, benchmark))

@@ -37,7 +37,9 @@ def test_each_kind_of_evidence_decides_a_text_that_cannot(spark, model, as_if_la
     # Made-up sites.
     sites = {"a.one.com": "en", "b.two.com": "de", "c.three.com": "es", "d.four.cat": "es"}
     sites |= {"e.five.net": "en", "f.six.net": "de"}
-    crawl = [(0, host, lang, prose(random, 30, lang)) for host, lang in sites.items() for _ in range(40)]
+    crawl = [
+        (0, host, lang, prose(random, 30, lang)) for host, lang in sites.items() for _ in range(40)
+    ]
     cases = [
         (1, "b.two.com", None, AMBIGUOUS),
         (2, "new.one.com", None, AMBIGUOUS),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from junctura.llm import queries
 from junctura.llm.mixing import Mix
-from tests.build import frame, session_settings
+from junctura.session import temporary_settings
+from tests.build import frame
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import sql_over, with_clashing_columns, without_clashing_columns
 
@@ -54,7 +55,7 @@ def test_heavy_tails_converge_and_the_layout_does_not_matter(spark, as_if_large)
 
     first = assigned(docs)
     assert_balanced(first, max_copies=4)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
         assert assigned(docs.repartition(3)) == first
 
 
@@ -73,7 +74,8 @@ def test_odd_rows_have_defined_copies(spark):
     given = [(None, 1.0), ("full", 1.0), ("full", None), ("blank", 1.0), ("negative", -1.0)]
     mix = Mix.fit(docs, frame(spark, WEIGHTS, given), budget=5.0)
     taken = without_clashing_columns(mix.apply(docs))
-    assert Counter((row["doc_id"], row["copies"]) for row in taken) == {(1, "mine"): 4, (None, "mine"): 2}
+    assert Counter(row["doc_id"] for row in taken) == {1: 4, None: 2}
+    assert {row["copies"] for row in taken} == {"mine"}
     assert rows_of(mix.assign(docs).select("doc_id", "size", "target", "copies")) == [
         (None, 200_000, 400_000, 2),
         (1, 2, 8, 2),

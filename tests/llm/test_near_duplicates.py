@@ -11,7 +11,8 @@ from junctura.llm.components import connected_components
 from junctura.llm.forest import REGION_SIZE, Forest
 from junctura.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from junctura.llm.shingles import Resemblance
-from tests.build import frame, session_settings
+from junctura.session import temporary_settings
+from tests.build import frame
 from tests.compare import rows_of
 from tests.llm.corpus import (
     prose,
@@ -38,7 +39,7 @@ def brute_force(texts: dict[int, str], percent: int) -> list[tuple]:
 def variant(random: Random, original: list[str], edits: int) -> str:
     """A made-up near copy, with some words replaced."""
     changed = set(random.sample(range(len(original)), edits))
-    return " ".join(str(random.random()) if n in changed else word for n, word in enumerate(original))
+    return " ".join(str(random.random()) if n in changed else w for n, w in enumerate(original))
 
 
 def test_the_documents_are_grouped_as_by_comparing_all_pairs(spark, generated_dir):
@@ -57,7 +58,7 @@ def test_crowds_chains_and_shared_passages_lose_no_link(spark, as_if_large, monk
     texts += [" ".join(passage + words(random, random.randint(10, 150))) for _ in range(150)]
     texts += texts[:40]
     monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 8000)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         found = rows_of(near_duplicate_groups(texts_frame(spark, texts), Resemblance(0.85)))
     assert found == brute_force(dict(enumerate(texts)), 85)
 
@@ -94,7 +95,8 @@ def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
     merged = {doc_id: component for doc_id, _, component, kept in groups if not kept}
     assert merged == {2: 1, 4: -5, 12: 11, 13: 7}
     assert [row[1] for row in groups[:12]] == [1, 1, 20, 16, 15, 1, 1, 1, 0, 0, 0, groups[11][1]]
-    kept = [row["doc_id"] for row in without_clashing_columns(drop_near_duplicates(docs.union(docs)))]
+    of_doubled = without_clashing_columns(drop_near_duplicates(docs.union(docs)))
+    kept = [row["doc_id"] for row in of_doubled]
     assert kept.count(None) == 2 and sorted(filter(None, kept)) == [-5, 1, 3, 6, 7, 8, 9, 10, 11]
 
 

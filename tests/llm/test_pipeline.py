@@ -16,8 +16,10 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     random = Random(22)
     # A made-up benchmark item, leaked into one document.
     item, original = prose(random, 30), prose(random, 300)
-    frame(spark, "item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
-    clean = [(n, prose(random, 80, lang), lang, "a", None) for n, lang in enumerate(["en", "de"] * 10)]
+    benchmark = frame(spark, "item_id bigint, text string", [(1, item)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    languages = enumerate(["en", "de"] * 10)
+    clean = [(n, prose(random, 80, lang), lang, "a", None) for n, lang in languages]
     odd = [
         (None, prose(random, 80), None, None, None),
         (20, None, "en", "a", None),
@@ -51,5 +53,6 @@ def test_the_documents_end_in_shards_without_copies_or_leaks(spark, generated_di
     assert len({row.text for row in rows}) == len({row.doc_id for row in rows})
     assert not any(item in row.text for row in rows for item in items)
     sizes = Counter(row.shard for row in rows)
-    assert sorted(row[-2:] for row in rows) == [(n, s) for n in range(SHARDS) for s in range(sizes[n])]
+    places = [(shard, slot) for shard in range(SHARDS) for slot in range(sizes[shard])]
+    assert sorted(row[-2:] for row in rows) == places
     assert len(sizes) == SHARDS

@@ -44,7 +44,8 @@ def test_the_metadata_view_teaches_the_content_view_words_that_no_label_covers(s
 
     def content_error(rounds: int) -> float:
         scored = score_quality(frame(spark, DOCS, rows), labels, ["source"], rounds=rounds)
-        return scored.where("doc_id % 4 >= 2").selectExpr("avg(abs(content_score - doc_id % 2))").first()[0]
+        unseen = scored.where("doc_id % 4 >= 2")
+        return unseen.selectExpr("avg(abs(content_score - doc_id % 2))").first()[0]
 
     assert content_error(rounds=1) < 0.1 < 0.3 < content_error(rounds=0)
 

@@ -29,7 +29,8 @@ def model() -> ToxicityModel:
 
 def test_gradients_agree_with_finite_differences():
     random, noise = np.random.default_rng(0), 0.05
-    weights = {name: w + random.normal(0, 0.3, w.shape) for name, w in gru.initial_weights(3, 2, random).items()}
+    initial = gru.initial_weights(3, 2, random)
+    weights = {name: w + random.normal(0, 0.3, w.shape) for name, w in initial.items()}
     inputs, labels = random.normal(size=(5, 3, 4)), np.array([0.0, 1, 1, 0])
     present = np.arange(5)[:, None] < [5, 1, 3, 4]
 
@@ -38,7 +39,7 @@ def test_gradients_agree_with_finite_differences():
         return -np.log(np.where(labels, chance, 1 - chance)).mean()
 
     found, at_inputs = gru.gradients(weights, inputs, present, labels, noise)
-    for values, gradient in [(inputs, at_inputs), *((weights[name], found[name]) for name in weights)]:
+    for values, gradient in [(inputs, at_inputs), *zip(weights.values(), found.values())]:
         for place in np.ndindex(values.shape):
             before = loss()
             values[place] += 1e-7
@@ -56,8 +57,9 @@ def test_an_unseen_insult_is_found_at_every_place_in_a_text(model):
 
 def test_odd_rows_are_scored_without_a_shuffle(spark, model):
     long = f"{prose(Random(21), 200_000)} {INSULTS[0]}"
-    rows = [(None, "😀"), (1, None), (2, ""), (3, "?!"), (4, INSULTS[1]), (4, INSULTS[1]), (5, long)]
-    scored = score_toxicity(with_clashing_columns(frame(spark, "doc_id bigint, text string", rows)), model)
+    rows = [(None, "😀"), (1, None), (2, ""), (3, "?!"), *[(4, INSULTS[1])] * 2, (5, long)]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
+    scored = score_toxicity(docs, model)
     found = rows_of(scored)
     assert found[1:4] == [(n, 0, 0, 0) for n in (1, 2, 3)] and found[4] == pytest.approx(found[5])
     assert found[0][1] < 0.3 < found[6][1] and found[6][3] == len(long)
@@ -68,7 +70,8 @@ def test_odd_rows_are_scored_without_a_shuffle(spark, model):
 def test_without_examples_of_both_labels_nothing_is_toxic(spark):
     docs = texts_frame(spark, ["some words", None, "more words"])
     labels = frame(spark, "doc_id bigint, label int", [(0, 0), (1, 1), (2, None), (None, 1)])
-    assert {row.score for row in score_toxicity(docs, ToxicityModel.fit(docs, labels)).collect()} == {0}
+    scored = score_toxicity(docs, ToxicityModel.fit(docs, labels))
+    assert {row.score for row in scored.collect()} == {0}
     assert ToxicityModel.train([], [], odds=1).worst_windows(["words"])[0] == 0
 
 
@@ -76,5 +79,6 @@ def test_held_out_documents_are_flagged_well(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     labels = queries.read_corpus_table(spark, data_dir, "labels")
     tested = queries.document_toxicity(spark, data_dir).where("held_out").join(labels, "doc_id")
-    hits, flagged, toxic = tested.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    counts = tested.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
+    hits, flagged, toxic = counts.first()
     assert hits >= 0.85 * flagged and hits >= 0.85 * toxic
