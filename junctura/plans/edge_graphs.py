@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from junctura.jobs import in_degree
 from junctura.operators.edges import degrees, estimates, parsing, power_law, triangles
 from junctura.operators.edges.pagerank import pagerank
+from junctura.operators.edges.strong_components import strong_components
 from junctura.sources.scratch import scratch_path
 from junctura.sources.tables import read_table
 
@@ -276,3 +277,17 @@ SELECT dataset, node, count(other) AS neighbours, coalesce(any_value(closed), 0)
        if(neighbours < 2, 0, 2 * triangles / (neighbours * (neighbours - 1))) AS clustering
 FROM both_degrees LEFT JOIN adjacent USING (dataset, node) LEFT JOIN walks USING (dataset, node)
 GROUP BY dataset, node"""
+
+
+def edge_graph_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each graph's core and its other groups of nodes that can all reach one another."""
+    return strong_components(_edges(spark, data_dir))
+
+
+EDGE_GRAPH_STRONG_COMPONENTS_SQL = f"""{WITH_EDGES.replace("WITH", "WITH RECURSIVE")}, reach AS (
+    SELECT dataset, node, node AS other FROM both_degrees
+    UNION
+    SELECT dataset, node, dst FROM reach JOIN edges USING (dataset) WHERE src = other
+)
+SELECT dataset, node, min(other) AS component_id, count(*) AS component_size
+FROM (FROM reach INTERSECT SELECT dataset, other, node FROM reach) GROUP BY ALL"""

@@ -23,6 +23,7 @@ from junctura.sources.tables import read_table
 from junctura.sources.topics import FolderTopics
 from junctura.streaming import delivery, feeds, live_metrics
 from junctura.streaming.consumer import MetricsConsumer
+from junctura.streaming.corrections import CorrectedHours
 from junctura.streaming.live_degrees import LiveDistribution
 from junctura.streaming.replay import BATCHES, Replay, backfill
 
@@ -112,6 +113,21 @@ LEFT JOIN (FROM days FULL JOIN stored USING (last_seq, metric_date, device_id))
 GROUP BY ALL"""
 
 
+def traffic_correction_job(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Keep hourly totals right as records are resent and corrected: each counts once."""
+    root = scratch_path(spark, "corrections")
+    job = CorrectedHours(spark, f"{root}/run", f"{root}/hourly")
+    return backfill(job, _readings(spark, data_dir), "seq", batches)
+
+
+TRAFFIC_CORRECTION_JOB_SQL = f"""{WITH_READINGS}
+SELECT metric_date, metric_hour, device_id, sum(volume)::BIGINT AS total_hourly_volume,
+       count(*) AS record_count
+FROM (FROM usable QUALIFY coalesce(record_id, 'UNKNOWN') = 'UNKNOWN'
+                       OR seq = max(seq) OVER (PARTITION BY record_id))
+GROUP BY ALL"""
+
+
 def stream_export_publish(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Feed export lines into the traffic topic in bounded batches, each record once."""
     root = scratch_path(spark, "publisher")

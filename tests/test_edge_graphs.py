@@ -13,6 +13,7 @@ from junctura.jobs import in_degree
 from junctura.jobs.run_comparison import compare_saved_runs, gather_history
 from junctura.operators.edges import degrees, estimates, parsing, power_law
 from junctura.operators.edges.pagerank import pagerank
+from junctura.operators.edges.strong_components import strong_components
 from junctura.sources import edge_lists
 from junctura.sources.outputs import VersionedFolder
 from tests.build import frame, part_lines, write_lines
@@ -231,3 +232,13 @@ def test_the_history_shows_what_each_rerun_changed(spark, tmp_path, mixed_result
             ("candidate", "20250301_000000", 5, 5, "20250201_000000", 1),
         ]
         assert (history.pairs.count(), history.skipped.count()) == (5, 1)
+
+
+def test_a_long_ring_and_a_chain_of_cycles_have_their_own_components(spark):
+    ring = [("ring", f"{n}", f"{(n + 1) % 2000}") for n in range(2000)]
+    cycles = [("chain", f"{n}{a}", f"{n}{b}") for n in range(8) for a, b in ("ab", "bc", "ca")]
+    between = [("chain", f"{n}b", f"{n + 1}c") for n in range(8)]
+    found = strong_components(frame(spark, EDGES, ring + cycles + between))
+    sizes = rows_of(found.groupBy("dataset", "component_id", "component_size").count())
+    in_cycles = [("chain", f"{n}a", 3, 3) for n in range(8)]
+    assert sizes == [*in_cycles, ("chain", "8c", 1, 1), ("ring", "0", 2000, 2000)]
