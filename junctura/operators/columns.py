@@ -17,5 +17,6 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def content_hash(rows: DataFrame) -> Column:
-    """A hash of the whole row. Spark refuses to hash maps, so they go in as JSON."""
-    return F.xxhash64(*(F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes))
+    """A hash of the whole row. Spark refuses to hash maps and variants, so they go in as JSON."""
+    refused = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    return F.xxhash64(*(F.to_json(name) if name in refused else name for name in rows.columns))
