@@ -1,4 +1,4 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
@@ -7,14 +7,17 @@ A stage treats odd rows as its operator states, and none fails on an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.llm.decontamination import decontaminate
 from junctura.llm.language import TextModel, drop_unidentified
 from junctura.llm.near_duplicates import drop_near_duplicates
 from junctura.llm.queries import SHARDS, read_corpus_table, training_mix
-from junctura.llm.sharding import assign_shards
+from junctura.llm.sharding import assign_shards, write_shards
 from junctura.llm.shingles import Resemblance
+from junctura.session import build_session
 from junctura.sources.scratch import materialize
 
 
@@ -74,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
