@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from junctura.llm.batches import as_lists, decoded_texts, map_batches
 from junctura.llm.rows import without_ids
+from junctura.llm.samples import sample_per_group
 from junctura.llm.words import Characters, owners, trigram_buckets
-from junctura.operators.ordering import top_per_group
 from junctura.operators.skew import join_lookup
 from junctura.sources.scratch import materialize, work_folder
 
@@ -73,15 +73,11 @@ class TextModel:
         Rows without a text or a language are ignored. With none left, no language is known.
         """
         usable = examples.select(primary_tag("lang").alias("lang"), "text")
-        usable = usable.where("lang IS NOT NULL AND text != ''")
-        usable = usable.withColumn("draw", F.xxhash64("text"))
+        usable = usable.where("lang IS NOT NULL").withColumn("draw", F.xxhash64("text"))
+        if usable.select("lang").distinct().count() > MAX_LANGUAGES:
+            raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
         with work_folder(examples.sparkSession, "languages") as work:
-            drawn = top_per_group(usable.select("lang", "draw"), ["lang"], ["draw"], per_language)
-            drawn = materialize(drawn.drop("place"), work)
-            names = drawn.select("lang").distinct().take(MAX_LANGUAGES + 1)
-            if len(names) > MAX_LANGUAGES:
-                raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
-            sample = join_lookup(usable, drawn, ["lang", "draw"], "semi").distinct()
+            sample = sample_per_group(usable, ["lang"], per_language, work)
             counted = map_batches(sample, _trigram_counts, "lang string, bucket int, count bigint")
             totals = counted.groupBy("lang", "bucket").agg(F.expr("sum(count) AS count")).toArrow()
         languages, rows = np.unique(totals["lang"].to_numpy().astype(str), return_inverse=True)
