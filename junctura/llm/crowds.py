@@ -20,11 +20,13 @@ from junctura.llm.batches import encoded_texts, map_batches
 from junctura.llm.components import connected_components, smallest_reachable, with_component
 from junctura.llm.shingles import Resemblance
 from junctura.operators.skew import join_lookup
+from junctura.session import shuffle_partitions
 from junctura.sources.scratch import materialize
 
-# A block has about this many shingles, or this many documents if they are short.
-BLOCK_SHINGLES = 1 << 19
-BLOCK_DOCUMENTS = 1 << 10
+# The range of a block's size in shingles. A short document counts as one of the given size.
+MIN_BLOCK_SHINGLES = 1 << 14
+MAX_BLOCK_SHINGLES = 1 << 19
+_MIN_DOCUMENT_SHINGLES = 1 << 9
 
 _MATRIX_COLUMNS = 1 << 12
 
@@ -55,7 +57,9 @@ def remaining_links(
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, resemblance)
 
-    tiles = _tiles(hopeful, work).groupBy("crowd", "low", "high")
+    # A tile is much work for its bytes, so the partitions must not be merged by size.
+    tile, width = ("crowd", "low", "high"), shuffle_partitions(texts.sparkSession)
+    tiles = _tiles(hopeful, work).repartition(width, *tile).groupBy(*tile)
     return materialize(tiles.applyInArrow(compare, "doc_id bigint, partner bigint"), work)
 
 
@@ -82,22 +86,28 @@ def _able_to_link(sets: DataFrame, resemblance: Resemblance, work: str) -> DataF
 def _tiles(hopeful: DataFrame, work: str) -> DataFrame:
     """Each document once for every pair of blocks, ``low`` and ``high``, that it is compared in.
 
-    The blocks of the largest component are numbered after those of all the others.
+    The blocks of the largest component are numbered after those of all the others. Smaller blocks
+    mean more copies, so they are only as small as it takes to give every partition a tile.
     """
-    weight = F.expr(f"sum(greatest(size(shingles), {BLOCK_SHINGLES // BLOCK_DOCUMENTS})) AS weight")
-    layouts = (
-        hopeful.groupBy("crowd", "component")
-        .agg(weight)
-        .groupBy("crowd")
-        .agg(
-            F.expr("max_by(component, weight) AS largest"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES}) AS other_blocks"),
-            F.expr(f"ceil(max(weight) / {BLOCK_SHINGLES}) AS largest_blocks"),
-        )
-        .where("other_blocks > 0")
+    weight = F.expr(f"sum(greatest(size(shingles), {_MIN_DOCUMENT_SHINGLES})) AS weight")
+    weights = hopeful.groupBy("crowd", "component").agg(weight).groupBy("crowd")
+    divided = weights.agg(
+        F.expr("max_by(component, weight) AS largest"),
+        F.expr("max(weight) AS in_largest"),
+        F.expr("sum(weight) - max(weight) AS in_others"),
+    )
+    divided = materialize(divided.where("in_others > 0"), work)
+    area = divided.selectExpr("nvl(sum(in_others * (in_others / 2 + in_largest)), 0)").first()[0]
+    fair = int((area / shuffle_partitions(hopeful.sparkSession)) ** 0.5)
+    block = min(max(fair, MIN_BLOCK_SHINGLES), MAX_BLOCK_SHINGLES)
+    layouts = divided.selectExpr(
+        "crowd",
+        "largest",
+        f"ceil(in_others / {block}) AS other_blocks",
+        f"ceil(in_largest / {block}) AS largest_blocks",
     )
     return (
-        join_lookup(hopeful, materialize(layouts, work), ["crowd"])
+        join_lookup(hopeful, layouts, ["crowd"])
         .selectExpr(
             *hopeful.columns,
             """if(component = largest, other_blocks + pmod(xxhash64(doc_id), largest_blocks),

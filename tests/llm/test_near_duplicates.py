@@ -57,7 +57,7 @@ def test_crowds_chains_and_shared_passages_lose_no_link(spark, as_if_large, monk
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 4)]
     texts += [" ".join(passage + words(random, random.randint(10, 150))) for _ in range(150)]
     texts += texts[:40]
-    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 8000)
+    monkeypatch.setattr(crowds, "MAX_BLOCK_SHINGLES", 20_000)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         found = rows_of(near_duplicate_groups(texts_frame(spark, texts), Resemblance(0.85)))
     assert found == brute_force(dict(enumerate(texts)), 85)
