@@ -53,30 +53,15 @@ class ProgressReports:
             ),
             work,
         )
-        ends = numbered.where("is_last")
-        steps = self._steps(changes).join(numbered.select("seq", "report_no"), "seq")
-        steps = materialize(steps, work)
-        piece = F.expr(f"report_no div {_REPORTS_PER_PIECE}")
-        per_report = (
-            steps.unionByName(ends.select("report_no"), allowMissingColumns=True)
-            .groupBy("report_no")
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS added_{name}") for name in _RUNNING))
-            .withColumn("run", F.lit(True))
-        )
-        added = {name: f"added_{name}" for name in _RUNNING}
-        running = with_running_sums(per_report, ["run"], "report_no", piece, added)
-        today = self._critical_today(steps, ends, piece)
-        reports = ends.join(running, "report_no").join(today, ["report_date", "report_no"])
-        self._log.append(
-            reports.selectExpr(
-                "seq AS last_seq",
-                "report_date",
-                "records_processed",
-                *(f"{name} + {earlier[name]} AS {name}" for name in _RUNNING),
-                "critical_today",
-            ),
-            batch_id,
-        )
+        report = "struct(seq AS last_seq, report_date, records_processed) AS report"
+        ends = numbered.where("is_last").selectExpr("report_date metric_date", "report_no", report)
+        stored = self._availability.read(self._availability.parts_of(ends))
+        already = stored.where("status = 'CRITICAL'")
+        events = self._steps(changes).join(numbered.select("seq", "report_no"), "seq")
+        for more in (ends, already.selectExpr("metric_date", "-1L report_no", "1L critical_today")):
+            events = events.unionByName(more, allowMissingColumns=True)
+        since_start = {name: F.col(name) + earlier[name] for name in _RUNNING}
+        self._log.append(_sums_at_reports(events, work).withColumns(since_start), batch_id)
         return self._last_report(before=batch_id + 1)
 
     def read(self) -> DataFrame:
@@ -110,21 +95,23 @@ class ProgressReports:
                 F.lit(1).alias("hourly_groups"),
                 opens_run.cast("long").alias("active_sensors"),
                 turned.alias("critical_sensor_days"),
-                (turned - was_stored_critical.cast("long")).alias("in_table"),
+                (turned - was_stored_critical.cast("long")).alias("critical_today"),
             )
         )
 
-    def _critical_today(self, steps: DataFrame, ends: DataFrame, piece: Column) -> DataFrame:
-        asked = ends.selectExpr("report_date AS metric_date", "report_no", "0L AS in_table")
-        stored = self._availability.read(self._availability.parts_of(asked))
-        moves = (
-            asked.union(steps.select(*asked.columns))
-            .union(stored.where("status = 'CRITICAL'").selectExpr("metric_date", "-1", "1"))
-            .groupBy(F.expr("metric_date AS report_date"), "report_no")
-            .agg(F.expr("sum(in_table) AS moved"))
-        )
-        sums = {"critical_today": "moved"}
-        return with_running_sums(moves, ["report_date"], "report_no", piece, sums)
+
+def _sums_at_reports(events: DataFrame, work: str) -> DataFrame:
+    """The events up to each ``report``, summed over all dates or, for today's, over its own."""
+    figures = [*_RUNNING, "critical_today"]
+    per_report = (
+        events.withColumn("scope", F.expr("explode(array('all', string(metric_date)))"))
+        .groupBy("scope", "report_no")
+        .agg(F.max("report").alias("report"), *(F.expr(f"nvl(sum({n}), 0) _{n}") for n in figures))
+    )
+    piece, sums = F.expr(f"report_no div {_REPORTS_PER_PIECE}"), {n: f"_{n}" for n in figures}
+    running = with_running_sums(materialize(per_report, work), ["scope"], "report_no", piece, sums)
+    picked = (f"max({n}) FILTER (WHERE (scope = 'all') = {n in _RUNNING}) AS {n}" for n in figures)
+    return running.dropna().groupBy("report").agg(*map(F.expr, picked)).select("report.*", *figures)
 
 
 def _is_critical(hours: Column) -> Column:
