@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are in none of the corpus's languages, null and empty ones too.
 
     ``lang`` labels the model's sample and stands for the declared tag, and ``source`` for the
-    host. Either may be null. Rows that share an id go together if one of them is rejected.
+    host. Either may be null, but if no row has a ``lang``, no language is known and all go. Rows
+    that share an id go together if one of them is rejected.
     """
     return drop_unidentified(docs, TextModel.fit(docs), host="source", declared="lang")
 

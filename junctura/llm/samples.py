@@ -26,8 +26,9 @@ def binary_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
 def sample_per_group(rows: DataFrame, keys: Sequence[str], limit: int, work: str) -> DataFrame:
     """About ``limit`` distinct rows of each group and never more, by their 64-bit hash ``draw``.
 
-    A group is first thinned according to its size, so only its sample meets in one task.
+    A group is first thinned according to its size, so only its sample meets in one task. Copies
+    share a draw, so they count once: a group of nothing but copies still gets its row.
     """
-    sizes = materialize(rows.groupBy(*keys).count(), work)
+    sizes = materialize(rows.groupBy(*keys).agg(F.expr("approx_count_distinct(draw) count")), work)
     thinned = join_lookup(rows, sizes, keys).where(f"draw / {2**64}D + 0.5 <= {limit:d} / count")
     return top_per_group(thinned.select(*rows.columns).distinct(), keys, ["draw"], limit)

@@ -32,6 +32,11 @@ def test_held_out_texts_are_identified_by_their_words_alone(model):
         assert (votes.argmax(axis=1) == number).mean() >= 0.99
 
 
+def test_a_language_of_nothing_but_copies_is_still_learned(spark):
+    copies = frame(spark, "lang string, text string", [("de", "schung verei")] * 1000)
+    assert TextModel.fit(copies, per_language=1).languages == ("de",)
+
+
 def test_each_kind_of_evidence_decides_a_text_that_cannot(spark, model, as_if_large):
     random = Random(15)
     # Made-up sites.
