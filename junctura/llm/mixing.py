@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from junctura.llm.rows import null_safe, packed, unpacked
 from junctura.operators.skew import join_lookup
-from junctura.session import shuffle_partitions
 from junctura.sources.scratch import materialize, work_folder
 
 MAX_NEWTON_STEPS = 100
@@ -32,6 +31,10 @@ _SOLVED = "abs(expected - target) <= 0.01 + 1e-6 * target"
 # At this tilt the rate of every document is exactly zero.
 _NEVER = -1000.0
 
+# The width of the first bands of tickets, and how many bands a split makes of one.
+_FIRST_BAND = 1 / 8
+_SPLIT = 128
+
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -217,35 +220,42 @@ def _with_draws(rows: DataFrame, max_copies: int, seed: int) -> DataFrame:
 def _cutoffs(draws: DataFrame, work: str) -> DataFrame:
     """Per source, the ``cutoff``: the lowest ticket that would take it further from its target.
 
-    Tickets are totalled in narrow bands, and only the band in which the target is reached is
-    sorted. Their density is at most 1/4, so a band holds a small part of even the largest source.
+    Tickets are totalled in bands, and the band in which the target is reached is split again and
+    again. Only the few tickets of the last band are sorted, however large the source.
     """
-    bands = 1 << shuffle_partitions(draws.sparkSession).bit_length() - 1
-    draws = draws.withColumn("band", F.floor(F.col("ticket") * bands))
-    last_bands = materialize(
-        draws.groupBy("source", "target", "band")
+    certain, width = "floor(rate) * size AS certain", _FIRST_BAND
+    rows = draws.selectExpr("source", "size", "ticket", "target AS missing", certain)
+    while True:
+        rows = rows.withColumn("band", F.floor(F.col("ticket") / width))
+        last_bands = materialize(_last_bands(rows), work)
+        rows = join_lookup(rows.drop("missing", "certain"), last_bands, ["source", "band"])
+        if last_bands.where("crowded").isEmpty():
+            break
+        rows = materialize(rows.drop("crowded"), work).withColumn("certain", F.lit(0))
+        width /= _SPLIT
+    first_refused = f"min(if(so_far - size / 2 > missing, ticket, (band + 1) * {width!r}D))"
+    return (
+        rows.groupBy("source", "band", "missing", "ticket")
+        .agg(F.expr("sum(size) AS size"))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY source ORDER BY ticket) AS so_far")
+        .groupBy("source")
+        .agg(F.expr(first_refused).alias("cutoff"))
+    )
+
+
+def _last_bands(rows: DataFrame) -> DataFrame:
+    """Per source, the last ``band`` that begins with tokens still ``missing``."""
+    taken_before = """sum(certain) OVER (PARTITION BY source)
+        + sum(offered) OVER (PARTITION BY source ORDER BY band) - offered"""
+    return (
+        rows.groupBy("source", "missing", "band")
         .agg(
-            F.expr("sum(floor(rate) * size) AS certain"),
+            F.expr("sum(certain) AS certain"),
             F.expr("sum(if(ticket IS NULL, 0, size)) AS offered"),
+            F.expr(f"count(*) > {_SPLIT} AND min(ticket) < max(ticket) AS crowded"),
         )
-        .selectExpr(
-            "source",
-            "band",
-            """target - (sum(certain) OVER (PARTITION BY source)
-                         + sum(offered) OVER (PARTITION BY source ORDER BY band) - offered)
-               AS missing""",
-        )
+        .withColumn("missing", F.expr(f"missing - ({taken_before})"))
         .where("band IS NOT NULL AND missing > 0")
         .groupBy("source")
-        .agg(F.expr("max(band) AS band"), F.expr("min(missing) AS missing")),
-        work,
-    )
-    return (
-        join_lookup(draws, last_bands, ["source", "band"])
-        .groupBy("source", "band", "missing", "ticket")
-        .agg(F.expr("sum(size) AS size"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY source ORDER BY ticket) AS so_far")
-        .selectExpr("*", "so_far - size / 2 AS middle")
-        .groupBy("source")
-        .agg(F.expr(f"min(if(middle > missing, ticket, (band + 1) / {bands})) AS cutoff"))
+        .agg(*(F.max_by(name, "band").alias(name) for name in ("band", "missing", "crowded")))
     )

@@ -88,8 +88,9 @@ def test_odd_rows_have_defined_copies(spark):
 
 
 def test_equal_documents_are_split_to_meet_the_target(spark):
-    docs = frame(spark, DOCS, [(n, "a", "same size") for n in range(100)])
-    assert Mix.fit(docs, frame(spark, WEIGHTS, [("a", 1.0)]), budget=0.37).apply(docs).count() == 37
+    docs = frame(spark, DOCS, [(n, "a", "same size") for n in range(20_000)])
+    mix = Mix.fit(docs, frame(spark, WEIGHTS, [("a", 1.0)]), budget=0.37)
+    assert mix.apply(docs).count() == 7400
 
 
 def test_no_rows_give_an_empty_mix_and_bad_settings_are_refused(spark):
