@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.session import shuffle_partitions
+from junctura.sources.scratch import materialize
 
 # Several slices per shuffle partition even out the hashing of slices to partitions.
 SLICES_PER_PARTITION = 4
 
 _MAX_BIGINT = 2**63 - 1
 
+# Spark's increasing ids count a partition's rows in this many bits, below the partition's number.
+_ROW_BITS = 33
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
@@ -75,6 +79,23 @@ def with_position(rows: DataFrame, key: str, limit: int | None = None) -> DataFr
     return numbered if limit is None else numbered.where(f"position <= {limit:d}")
 
 
+def with_sort_position(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``position``, the place from 0 in any ``order``. Rows that tie get a place each.
+
+    This costs more than ``with_position``, as it writes the rows twice. First each gets a number
+    that a retry cannot change, so that even equal rows can be parted. Then they are sorted, and
+    every range of the sort counts its own rows. Only the sizes of the ranges are collected.
+    """
+    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
+    in_order = numbered.sort(*order, "_number").drop("_number")
+    ranked = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    own_range = f"shiftright(position, {_ROW_BITS})"
+    sizes = dict(ranked.groupBy(F.expr(own_range)).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    position = f"{bigint_array(starts)}[{own_range}] + position % {1 << _ROW_BITS}L"
+    return ranked.withColumn("position", F.expr(position))
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: str, piece: Column | None, sums: Mapping[str, str]
 ) -> DataFrame:

@@ -58,3 +58,14 @@ def as_if_large(spark):
     }
     with temporary_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def as_if_wide(spark):
+    """Keep 24 tasks after every shuffle, so that a test can see how rows are spread over them."""
+    settings = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        yield

@@ -29,6 +29,16 @@ def test_slices_are_even_when_keys_are_not(spark):
     assert len(sizes) == 10 and max(sizes) < 500
 
 
+def test_sort_positions_part_equal_rows_and_leave_no_gaps(spark, as_if_wide):
+    names = [*(f"{n:03d}" for n in range(200)), *["same"] * 300, "é", *[None] * 99]
+    rows = frame(spark, "name string", [(name,) for name in Random(3).sample(names, len(names))])
+    placed = ordering.with_sort_position(rows, F.asc_nulls_last("name"))
+    assert rows_of(placed["position", "name"]) == list(enumerate(names))
+    per_range = Counter(rows_of(placed.select(F.input_file_name())))
+    assert max(per_range.values()) < 60
+    assert rows_of(ordering.with_sort_position(rows.limit(0), "name")) == []
+
+
 def test_running_sums_continue_across_pieces(spark):
     random, so_far = Random(2), Counter()
     data = [(n, random.choice("aaab"), random.randint(-5, 9)) for n in range(300)]
