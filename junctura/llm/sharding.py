@@ -3,19 +3,28 @@
 The rows are divided into ranges of their key. The totals of the ranges say where each one
 begins, and a running sum inside it gives every row its byte offset in the whole corpus. Shards
 end at equal fractions of the total. No task sees more than a range, not even a whole shard.
+A range that one key crowds is divided further, even if its rows are all copies of one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.llm.rows import packed, unpacked
 from junctura.operators.columns import content_hash
-from junctura.operators.ordering import bigint_array, range_bounds, range_slice
+from junctura.operators.ordering import (
+    SLICES_PER_PARTITION,
+    bigint_array,
+    range_bounds,
+    range_slice,
+    with_sort_position,
+)
+from junctura.session import shuffle_partitions
 from junctura.sources.scratch import materialize, work_folder
 
 # What a record takes in a shard besides its text: a length prefix.
@@ -47,7 +56,12 @@ def assign_shards(
     sized = packed(rows, key=F.col(key).cast("long"), size=size)
     with work_folder(rows.sparkSession, "shards") as work:
         sizes = materialize(sized.drop("row"), work)
+        part = range_slice("key", range_bounds(sizes, "key"))
+        sized, sizes = sized.withColumn("part", part), sizes.withColumn("part", part)
         layout = _Layout.of(sizes)
+        if divide := _crowd_divider(sized, layout):
+            sized, sizes = divide(sized), divide(sizes)
+            layout = _Layout.of(sizes)
         firsts = dict(layout.place(sizes, shards).groupBy("shard").min("position").collect())
     first_positions = bigint_array(firsts.get(shard, 0) for shard in range(shards))
     slot = F.expr(f"position - {first_positions}[shard]")
@@ -64,31 +78,50 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Key ranges, a few per shuffle partition, with the bytes and rows before each."""
+    """The bytes and rows before each range, by the number that its rows have in ``part``."""
 
-    bounds: list[int]
     bytes_before: list[int]
     rows_before: list[int]
 
     @classmethod
     def of(cls, sizes: DataFrame) -> _Layout:
-        bounds = range_bounds(sizes, "key")
-        parts = sizes.withColumn("part", range_slice("key", bounds)).groupBy("part")
-        totals = parts.agg(F.sum("size"), F.count("*"))
+        totals = sizes.groupBy("part").agg(F.sum("size"), F.count("*"))
         found = {part: (size, count) for part, size, count in totals.collect()}
-        measures = zip(*(found.get(part, (0, 0)) for part in range(len(bounds) + 1)))
-        return cls(bounds, *(list(accumulate(measure, initial=0)) for measure in measures))
+        measures = zip(*(found.get(part, (0, 0)) for part in range(max(found, default=0) + 1)))
+        return cls(*(list(accumulate(measure, initial=0)) for measure in measures))
 
     def place(self, rows: DataFrame, shards: int) -> DataFrame:
         """Add each row's ``shard`` and its ``position`` in the whole corpus."""
-        in_order = Window.partitionBy("part").orderBy("key", "size", content_hash(rows))
+        in_order = Window.partitionBy("part").orderBy(*_order(rows))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         end = F.expr(f"{bigint_array(self.bytes_before)}[part]") + F.sum("size").over(so_far)
         position = F.expr(f"{bigint_array(self.rows_before)}[part]") + F.row_number().over(so_far)
         total = max(self.bytes_before[-1], 1)
         shard = F.expr(f"int(CAST(2 * end - size AS decimal(20)) * {shards:d} div {2 * total}L)")
-        return (
-            rows.withColumn("part", range_slice("key", self.bounds))
-            .withColumns({"end": end, "position": position})
-            .withColumn("shard", shard)
-        )
+        return rows.withColumns({"end": end, "position": position}).withColumn("shard", shard)
+
+
+def _order(rows: DataFrame) -> list[Column]:
+    return [F.col("key"), F.col("size"), content_hash(rows.drop("part"))]
+
+
+def _crowd_divider(sized: DataFrame, layout: _Layout) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that renumbers ``part`` so that no range is crowded; None if none is.
+
+    A crowded range holds more than a shuffle partition's share. Only its rows are sorted ahead.
+    """
+    counts = [end - start for start, end in pairwise(layout.rows_before)]
+    usual = sum(counts) // (SLICES_PER_PARTITION * shuffle_partitions(sized.sparkSession)) + 1
+    crowds = [count if count > SLICES_PER_PARTITION * usual else 0 for count in counts]
+    if not any(crowds):
+        return None
+    is_crowded = F.expr(f"{bigint_array(crowds)}[part] > 0")
+    crowded = with_sort_position(sized.where(is_crowded), *_order(sized))
+    crowded_before = F.expr(f"{bigint_array(accumulate(crowds))}[part]")
+
+    def divide(rows: DataFrame) -> DataFrame:
+        others = rows.where(~is_crowded).withColumn("position", crowded_before)
+        both = others.union(crowded.select(*others.columns))
+        return both.withColumn("part", F.expr(f"part + position div {usual}")).drop("position")
+
+    return divide

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from junctura.llm import queries
 from junctura.llm.sharding import assign_shards, write_shards
+from junctura.session import temporary_settings
 from tests.build import frame
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import sql_over, texts_frame, with_clashing_columns, without_clashing_columns
@@ -51,6 +52,25 @@ def test_odd_rows_each_get_a_slot(spark):
     ]
 
 
+def test_hot_keys_and_copies_are_spread_without_changing_the_result(spark, as_if_wide):
+    without_id = [(None, f"{n} " * (n % 5)) for n in range(2000)]
+    rows = [*without_id, *[(700, "copy")] * 2000, *((n, "x" * (n % 9)) for n in range(2000))]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    placed = assign_shards(docs, 7)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        in_one_task = rows_of(assign_shards(docs, 7))
+    spread = rows_of(placed.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in spread] == in_one_task
+    assert max(Counter(row[-1] for row in spread).values()) < len(rows) / 6
+
+
+def test_a_table_of_nothing_but_copies_keeps_its_columns(spark):
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", [(None, None)] * 60))
+    placed = without_clashing_columns(assign_shards(docs, 3))
+    places = [(shard, slot) for shard in range(3) for slot in range(20)]
+    assert sorted((row["shard"], row["slot"]) for row in placed) == places
+
+
 def test_no_rows_give_no_rows_and_no_shards_are_refused(spark):
     assert rows_of(assign_shards(texts_frame(spark, []), 3)) == []
     with pytest.raises(ValueError, match="shards"):
