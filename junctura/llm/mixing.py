@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junctura.llm.rows import null_safe, packed, unpacked
+from junctura.operators.ordering import with_sort_position
 from junctura.operators.skew import join_lookup
 from junctura.sources.scratch import materialize, work_folder
 
@@ -43,9 +44,9 @@ def word_count(text: Column | str = "text") -> Column:
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: ``pattern`` over and over, by name and with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = with_sort_position(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    weight = F.lit([float(weight) for weight in pattern])[F.col("position") % len(pattern)]
+    return sources.select("source", weight.alias("weight"))
 
 
 @dataclass(frozen=True)

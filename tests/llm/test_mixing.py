@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from junctura.llm import queries
-from junctura.llm.mixing import Mix
+from junctura.llm.mixing import Mix, cyclic_weights
 from junctura.session import temporary_settings
 from tests.build import frame
 from tests.compare import plan_of, rows_of
@@ -59,6 +59,14 @@ def test_heavy_tails_converge_and_the_layout_does_not_matter(spark, as_if_large)
         assert assigned(docs.repartition(3)) == first
 
 
+def test_weights_go_round_many_sources_without_gathering_them(spark, as_if_wide):
+    names = ["", "Z", *(f"site {n:03d}" for n in range(300)), "é", None]
+    docs = frame(spark, DOCS, [(0, name, "") for name in reversed(names * 2)])
+    weights = cyclic_weights(docs, (5, 2, 1))
+    assert dict(weights.collect()) == {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}
+    assert "SinglePartition" not in plan_of(weights)
+
+
 def test_odd_rows_have_defined_copies(spark):
     long = "w " * 200_000
     rows = [
