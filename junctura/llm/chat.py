@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from junctura.llm.batches import map_records
 from junctura.llm.rows import null_safe
-from junctura.operators.ordering import with_running_sums
+from junctura.operators.ordering import with_running_sums, with_sort_position
 from junctura.operators.skew import join_lookup
 from junctura.sources.scratch import materialize
 
@@ -106,10 +106,11 @@ def format_conversations(
                     yield conv_id, first, text, spans, rewritten, is_short and not rewritten
                     first += len(spans)
 
+    order = (F.asc_nulls_last("turn"), "role", "text", "before")
     ordered = (
         _with_segments(turns, max_turns)
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "segment", *order)
     )
     id_type = ordered.schema["conv_id"].dataType.simpleString()
     return map_records(ordered, examples, f"conv_id {id_type}, {_EXAMPLE_COLUMNS}")
@@ -156,7 +157,8 @@ def _shared_length(left: str, right: str) -> int:
 def _with_segments(turns: DataFrame, max_turns: int) -> DataFrame:
     """Add ``before``, the rows with an earlier turn, and ``segment``, in long conversations only.
 
-    They are worked out from ids and turn numbers, so the texts are shuffled just once.
+    They are worked out from ids and turn numbers, so the texts are shuffled just once. The
+    exception is a turn number that more than ``max_turns`` rows of a conversation share.
     """
     rows = turns.select(
         null_safe("conv_id").alias("conversation"),
@@ -174,8 +176,12 @@ def _with_segments(turns: DataFrame, max_turns: int) -> DataFrame:
         F.expr(f"coalesce(place.value div {_TURNS_PER_PIECE}, {2**62}L)"),
         {"so_far": "count"},
     )
-    starts = materialize(counted.selectExpr("conversation", "place", "so_far - count AS before"))
-    return join_lookup(rows, starts, ["conversation", "place"], "left").selectExpr(
+    before, crowded = "so_far - count AS before", f"count > {max_turns:d} AS crowded"
+    starts = materialize(counted.selectExpr("conversation", "place", before, crowded))
+    placed = join_lookup(rows, starts, ["conversation", "place"], "left")
+    if not starts.where("crowded").isEmpty():
+        placed = placed.where("crowded IS NOT TRUE").union(_untied(placed.where("crowded")))
+    return placed.selectExpr(
         "conversation.value AS conv_id",
         f"before div {max_turns:d} AS segment",
         "before",
@@ -183,3 +189,12 @@ def _with_segments(turns: DataFrame, max_turns: int) -> DataFrame:
         "role",
         "text",
     )
+
+
+def _untied(crowded: DataFrame) -> DataFrame:
+    """Count the earlier rows of the same turn into ``before``, so that segments can part them."""
+    turn = ["conversation", "place"]
+    ranked = with_sort_position(crowded, *turn, "role", "text")
+    firsts = materialize(ranked.groupBy(*turn).agg(F.expr("min(position) AS first")))
+    before = F.expr("before + position - first")
+    return join_lookup(ranked, firsts, turn).withColumn("before", before).select(*crowded.columns)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import accumulate
 from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from junctura.llm import chat
 from tests.build import frame
@@ -72,6 +75,22 @@ def test_a_long_conversation_is_cut_without_losing_a_turn(spark, as_if_large):
     assert all(int(chat.parse_chatml(e.text)[0][1]) == e.first_turn for e in examples)
 
 
+def test_rows_that_crowd_one_turn_number_are_spread_over_tasks(spark, as_if_wide):
+    said = [
+        (0, "system", "begin"),
+        *((1, "user", f"{n:03d}") for n in range(600)),
+        (2, "assistant", "between"),
+        *[(None, "user", "again")] * 600,
+    ]
+    turns = frame(spark, TURNS, [(None, *row) for row in Random(7).sample(said, len(said))])
+    formatted = chat.format_conversations(turns, max_turns=8)
+    examples = sorted(formatted.withColumn("task", F.spark_partition_id()).collect())
+    assert "".join(example.text for example in examples) == chat.chatml([row[1:] for row in said])
+    starts = accumulate((len(example.spans) for example in examples[:-1]), initial=0)
+    assert [example.first_turn for example in examples] == list(starts)
+    assert max(Counter(example.task for example in examples).values()) < len(examples) / 6
+
+
 def test_odd_rows_have_a_defined_order(spark):
     long = "x" * 2_000_000
     rows = [
