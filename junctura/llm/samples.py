@@ -19,7 +19,7 @@ def binary_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
     """
     valid = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
     spread = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
-    present = spread.where("label = top").join(docs.select("doc_id"), "doc_id", "semi")
+    present = spread.where("label = top").join(docs.select("doc_id").distinct(), "doc_id", "semi")
     return present.selectExpr("doc_id", "label", "xxhash64(doc_id) AS draw")
 
 
