@@ -38,6 +38,9 @@ COUNTRY_LANGUAGES = {
     "vn": "vi",
 }
 
+# Endings under which countries register names one level down, as in example.co.uk.
+_TWO_LEVEL_SUFFIX = r"\.(ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
+
 # A prior counts as this many pages at the next level down.
 PRIOR_PAGES = 8.0
 
@@ -190,7 +193,7 @@ def _host_priors(cells: DataFrame, model: TextModel, work: str) -> DataFrame:
     """``of_host``: a host's votes plus ``PRIOR_PAGES`` that are spread as the levels above say."""
     hosts = _tally(cells, model, "host").selectExpr(
         "*",
-        "substring_index(host, '.', -2) AS domain",
+        f"substring_index(host, '.', if(host RLIKE r'{_TWO_LEVEL_SUFFIX}', -3, -2)) AS domain",
         "substring_index(host, '.', -1) AS suffix",
         "true AS corpus",
     )

@@ -41,7 +41,7 @@ def test_each_kind_of_evidence_decides_a_text_that_cannot(spark, model, as_if_la
     random = Random(15)
     # Made-up sites.
     sites = {"a.one.com": "en", "b.two.com": "de", "c.three.com": "es", "d.four.cat": "es"}
-    sites |= {"e.five.net": "en", "f.six.net": "de"}
+    sites |= {"e.five.net": "en", "f.six.net": "de", "g.seven.co.uk": "de", "h.eight.co.uk": "en"}
     crawl = [
         (0, host, lang, prose(random, 30, lang)) for host, lang in sites.items() for _ in range(40)
     ]
@@ -52,9 +52,10 @@ def test_each_kind_of_evidence_decides_a_text_that_cannot(spark, model, as_if_la
         (4, "only.site.at", None, AMBIGUOUS),
         (5, "lone.site.com", "ES-mx", AMBIGUOUS),
         (6, "b.two.com", "de", prose(random, 30, "en")),
+        (7, "new.seven.co.uk", None, AMBIGUOUS),
     ]
     found = identify_languages(frame(spark, PAGES, crawl + cases), model).where("doc_id > 0")
-    expected = ["de", "en", "es", "de", "es", "en"]
+    expected = ["de", "en", "es", "de", "es", "en", "de"]
     assert rows_of(found["doc_id", "language", "accepted"]) == [
         (number, language, True) for number, language in enumerate(expected, start=1)
     ]
