@@ -1,13 +1,18 @@
 """Strongly connected components: the groups of nodes that can all reach one another.
 
-Nodes are numbered busiest first, and otherwise at random. Every node learns the lowest number
-among its ancestors and among its descendants. Where the two agree, they name its component. No
-component spans nodes that differ in either, so the edges between such nodes are dropped, and the
-next pass works on the pieces. The core of a graph falls in the first pass.
+Nodes are numbered busiest first, and otherwise at random. A graph's first node usually lies in its
+core, which holds most of the edges. The nodes that it both reaches and is reached from are merged
+into it, by a search that needs only two bits a node.
+
+In what is left, every node learns the lowest number among its ancestors and among its descendants.
+Where the two agree, they name its component. No component spans nodes that differ in either, so
+the edges between such nodes are dropped, and the next pass works on the pieces.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +22,14 @@ from junctura.sources.scratch import materialize, work_folder
 # Before each pass, the nodes that no cycle can pass through are peeled off this many times.
 _TRIMS = 2
 
+# The search takes one step per edge. What lies deeper is left to the passes, which take shortcuts.
+_SEARCH_STEPS = 32
+
 _LABELS = ("ancestor", "descendant")
-_SHORTCUTS = "stack(3, ancestor, id, id, descendant, ancestor, descendant)"
-_PASSED_ON = ("if(forward, ancestor, NULL)", "if(forward, NULL, descendant)")
+_BOTH_WAYS = "stack(2, src, dst, true, dst, src, false) AS (id, receiver, forward)"
+_SHORTCUTS = """stack(2, ancestor, id, descendant, true, descendant, id, ancestor, false)
+    AS (id, near, far, forward)"""
+_PASSED_ON = ("receiver", "if(forward, ancestor, NULL)", "if(forward, NULL, descendant)", "false")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +41,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
             numbers = nodes.withColumnRenamed("node", end)
             links = hot.join(links, numbers, [end, "dataset"])
             links = links.withColumn(end, F.col("id")).drop("id")
-        links = materialize(links.where("src != dst").select("src", "dst"), work)
+        links = materialize(links.where("src != dst"), work)
+        cores = _Cores.find(nodes, links, work)
+        links = cores.merge(links, "src", "dst").where("src != dst")
+        links = materialize(links.select("src", "dst").distinct(), work)
         settled = nodes.selectExpr("id", "id AS root").limit(0)
         while not (links := _trimmed(links, work)).isEmpty():
             labels = _extreme_relatives(links, work)
@@ -42,11 +55,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
             links = hot.join(links, pieces.toDF("dst", *_LABELS), ["dst", *_LABELS])
             links = materialize(links.select("src", "dst"), work)
         members = nodes.join(settled, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        members = materialize(members)
-    groups = members.groupBy("root").agg(
-        F.expr("min(node) AS component_id"), F.expr("count(*) AS component_size")
-    )
-    return join_lookup(members, materialize(groups), ["root"]).drop("root", "id")
+        members = materialize(cores.merge(members, "root").drop("id"))
+    groups = members.groupBy("root").agg(F.expr("min(node) AS least"), F.expr("count(*) AS size"))
+    named = join_lookup(members, materialize(groups.where("size > 1")), ["root"], "left")
+    component = ("coalesce(least, node) AS component_id", "coalesce(size, 1) AS component_size")
+    return named.selectExpr("dataset", "node", *component)
 
 
 def _numbered_nodes(links: DataFrame) -> DataFrame:
@@ -59,6 +72,53 @@ def _numbered_nodes(links: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Cores:
+    """Each graph's first node, its ``origin``, and the ``marks`` that a search from there left.
+
+    Mark ``2 * id`` says that the origin reaches a node, and the next mark that the node reaches it.
+    """
+
+    origins: DataFrame
+    marks: DataFrame
+
+    @classmethod
+    def find(cls, nodes: DataFrame, links: DataFrame, work: str) -> _Cores:
+        origins = materialize(nodes.groupBy("dataset").agg(F.min("id").alias("origin")), work)
+        starts = origins.selectExpr("explode(array(2 * origin, 2 * origin + 1)) AS mark")
+        arcs = "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (mark, next)"
+        return cls(origins, _reached(starts, links.selectExpr(arcs), work))
+
+    def merge(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in ``columns`` that have both marks by the origin of their graph."""
+        rows = join_lookup(rows, self.origins, ["dataset"], "left")
+        for column in columns:
+            rows = rows.withColumn("word", F.expr(f"shiftright(2 * {column}, 6)"))
+            in_core = f"shiftright(bits, int(2 * {column} % 64)) & 3 = 3"
+            rows = join_lookup(rows, self.marks, ["word"], "left")
+            rows = rows.withColumn(column, F.expr(f"if({in_core}, origin, {column})")).drop("bits")
+        return rows.drop("origin", "word")
+
+
+def _reached(starts: DataFrame, arcs: DataFrame, work: str) -> DataFrame:
+    """The marks that ``arcs`` lead to from ``starts``, packed as 64 ``bits`` per ``word``."""
+    arcs = arcs.selectExpr("shiftright(mark, 6) AS word", "tinyint(mark % 64) AS bit", "next")
+    packed = ("shiftright(mark, 6) AS word", "shiftleft(1L, int(mark % 64)) AS bits")
+    reached = starts.selectExpr(*packed).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    reached = materialize(reached.withColumn("fresh", F.col("bits")), work)
+    with HotKeys.find(arcs, "word").repeated_join(arcs, "word") as with_arcs:
+        for _ in range(_SEARCH_STEPS):
+            frontier = reached.where("fresh != 0").select("word", "fresh")
+            if frontier.isEmpty():
+                break
+            entered = with_arcs(frontier).where("getbit(fresh, bit) = 1").selectExpr("next AS mark")
+            words = reached.selectExpr("word", "bits", "bits AS known")
+            words = words.union(entered.selectExpr(*packed, "0L")).groupBy("word")
+            fresh = F.expr("bit_or(bits) ^ bit_or(known) AS fresh")
+            reached = materialize(words.agg(F.bit_or("bits").alias("bits"), fresh), work)
+    return reached.drop("fresh")
+
+
 def _trimmed(links: DataFrame, work: str) -> DataFrame:
     for _ in range(_TRIMS):
         hot = HotKeys.find(links, "src", "dst")
@@ -72,28 +132,34 @@ def _extreme_relatives(links: DataFrame, work: str) -> DataFrame:
     """Each ``id`` with its lowest ``ancestor`` and ``descendant``, itself included.
 
     What is known so far gives shortcuts: from a node's ancestor over the node to its descendant.
-    With them, labels cross a chain of ten thousand nodes in about twenty steps.
+    With them, labels cross a chain of ten thousand nodes in about twenty steps. The links are
+    shuffled once, and carry a label only in the step after it has changed.
     """
-    labels = links.selectExpr("explode(array(src, dst)) AS id").distinct()
-    labels = labels.selectExpr("id", "id AS ancestor", "id AS descendant")
-    while True:
-        arcs = (
-            links.union(labels.selectExpr(_SHORTCUTS))
-            .where("src != dst")
-            .selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, receiver, forward)")
-        )
-        offered = HotKeys.find(arcs, "id").join(arcs, labels, "id")
-        lower = (f"min({label}) < min(if(own, {label}, NULL))" for label in _LABELS)
-        improved = materialize(
-            labels.withColumn("own", F.lit(True))
-            .union(offered.selectExpr("receiver", *_PASSED_ON, "false"))
-            .groupBy("id")
-            .agg(
-                *(F.min(label).alias(label) for label in _LABELS),
-                F.expr(f"{' OR '.join(lower)} AS changed"),
-            ),
-            work,
-        )
-        labels = improved.drop("changed")
-        if improved.where("changed").isEmpty():
-            return labels
+    arcs = links.selectExpr(_BOTH_WAYS)
+    labels = arcs.select("id").distinct().selectExpr("id", "id AS ancestor", "id AS descendant")
+    labels = materialize(labels, work)
+    changed = labels.selectExpr("*", "true AS new_ancestor", "true AS new_descendant")
+    with HotKeys.find(links, "src", "dst").repeated_join(arcs, "id") as with_arcs:
+        while not changed.isEmpty():
+            offered = with_arcs(changed).where("if(forward, new_ancestor, new_descendant)")
+            lower = (f"min({n}) < min(if(own, {n}, NULL)) AS new_{n}" for n in _LABELS)
+            improved = materialize(
+                labels.withColumn("own", F.lit(True))
+                .union(offered.selectExpr(*_PASSED_ON))
+                .union(_by_shortcut(labels).selectExpr(*_PASSED_ON))
+                .groupBy("id")
+                .agg(*(F.min(label).alias(label) for label in _LABELS), *map(F.expr, lower)),
+                work,
+            )
+            labels = improved.select("id", *_LABELS)
+            changed = improved.where("new_ancestor OR new_descendant")
+    return labels
+
+
+def _by_shortcut(labels: DataFrame) -> DataFrame:
+    """The labels of each node's relatives, for the node and for its relative on the other side."""
+    shortcuts = labels.selectExpr(_SHORTCUTS)
+    offered = HotKeys.find(labels, *_LABELS).join(shortcuts, labels, "id")
+    # The node itself already holds ``id``, so only a lower label is news to it.
+    receivers = "if(if(forward, ancestor, descendant) < id, array(near, far), array(far))"
+    return offered.withColumn("receiver", F.explode(F.expr(receivers)))

@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -17,7 +18,7 @@ from junctura.operators.edges.strong_components import strong_components
 from junctura.sources import edge_lists
 from junctura.sources.outputs import VersionedFolder
 from tests.build import frame, part_lines, write_lines
-from tests.compare import rows_of
+from tests.compare import rows_moved, rows_of
 
 EDGES = "dataset string, src string, dst string"
 DISTRIBUTION = "dataset string, degree bigint, node_count bigint"
@@ -242,3 +243,25 @@ def test_a_long_ring_and_a_chain_of_cycles_have_their_own_components(spark):
     sizes = rows_of(found.groupBy("dataset", "component_id", "component_size").count())
     in_cycles = [("chain", f"{n}a", 3, 3) for n in range(8)]
     assert sizes == [*in_cycles, ("chain", "8c", 1, 1), ("ring", "0", 2000, 2000)]
+
+
+def random_edges(nodes: int, count: int) -> list[tuple]:
+    pairs = Random(5).sample(range(nodes * nodes), count)
+    return [("g", str(pair // nodes), str(pair % nodes)) for pair in pairs]
+
+
+def test_the_edges_of_a_core_are_not_shuffled_at_every_step(spark, as_if_large):
+    edges = random_edges(2000, 30_000)
+    with rows_moved(spark) as by_stage:
+        found = rows_of(strong_components(frame(spark, EDGES, edges)))
+    assert found == sorted(("g", str(node), "0", 2000) for node in range(2000))
+    assert sum(by_stage) < 20 * len(edges)
+
+
+def test_components_around_a_core_too_deep_for_the_search(spark, as_if_large):
+    detour = ["0", *(f"far{n}" for n in range(45)), "1"]
+    beside = [("in", "0"), ("1", "out"), ("2", "a"), ("a", "b"), ("b", "a"), ("b", "out")]
+    edges = random_edges(10, 80) + [("g", *pair) for pair in [*pairwise(detour), *beside]]
+    found = strong_components(frame(spark, EDGES, edges))
+    sizes = rows_of(found.groupBy("component_id", "component_size").count())
+    assert sizes == [("0", 55, 55), ("a", 2, 2), ("in", 1, 1), ("out", 1, 1)]
