@@ -13,8 +13,9 @@ import pytest
 from junctura.jobs import in_degree
 from junctura.jobs.run_comparison import compare_saved_runs, gather_history
 from junctura.operators.edges import degrees, estimates, parsing, power_law
-from junctura.operators.edges.pagerank import pagerank
+from junctura.operators.edges.pagerank import PIECE_EDGES_SETTING, pagerank
 from junctura.operators.edges.strong_components import strong_components
+from junctura.session import temporary_settings
 from junctura.sources import edge_lists
 from junctura.sources.outputs import VersionedFolder
 from tests.build import frame, part_lines, write_lines
@@ -265,3 +266,23 @@ def test_components_around_a_core_too_deep_for_the_search(spark, as_if_large):
     found = strong_components(frame(spark, EDGES, edges))
     sizes = rows_of(found.groupBy("component_id", "component_size").count())
     assert sizes == [("0", 55, 55), ("a", 2, 2), ("in", 1, 1), ("out", 1, 1)]
+
+
+def test_a_pagerank_iteration_moves_no_row_per_node_or_edge(spark):
+    edges, moved = frame(spark, EDGES, random_edges(2000, 30_000)), []
+    for iterations in (1, 3):
+        with rows_moved(spark) as by_stage:
+            assert len(rows_of(pagerank(edges, iterations))) == 2000
+        moved.append(sum(by_stage))
+    assert moved[1] - moved[0] < 200
+
+
+def test_pagerank_of_a_star_that_spans_several_blocks_and_pieces(spark):
+    leaves, hub = 70_000, 1 / 70_001
+    for _ in range(3):
+        hub = (0.15 + 0.85 * (1 - hub)) / (leaves + 1)
+    star = spark.range(leaves).selectExpr("'g' AS dataset", "'hub' AS src", "string(id) AS dst")
+    with temporary_settings(spark, {PIECE_EDGES_SETTING: "5000"}):
+        ranked = Counter(rows_of(pagerank(star, 3).select("in_degree", "score")))
+    assert list(ranked.values()) == [1, leaves]
+    assert dict(list(ranked)) == pytest.approx({0: hub, 1: (1 - hub) / leaves}, rel=1e-9, abs=0)
