@@ -62,7 +62,10 @@ def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
-        for stage in map(store.lastStageAttempt, tracker.getJobInfo(job).stageIds):
+        # A long session forgets skipped stages, which moved nothing. The last one must be known.
+        stages = list(tracker.getJobInfo(job).stageIds)
+        known = [n for n in stages if n == max(stages) or tracker.getStageInfo(n)]
+        for stage in map(store.lastStageAttempt, known):
             moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
 
 
