Corrections: file only the records that come again

Symptom: traffic_correction_job read ten rows for every reading, and each batch rescanned all earlier records of the dates it touched.
Evidence: On 2,000,000 readings it read 20,377,338 rows and shuffled 237 MB. Every record went through the merge into the records table, though only repeated ones are ever looked up there.
Fix: The stream's state keeps each record's first version, so a new record goes straight into the hourly totals and only repeated ones are filed. Batches must follow seq, and the new state layout needs a new checkpoint.
Effect: at 1 GB of input CPU 1270 -> 1125 s, shuffle 3.15 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11938 -> 7188 s, shuffle 26.68 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 30.64 -> 29.61 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1385 -> 1052 s, shuffle 3.12 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from junctura.functions.dates import hour_start
 from junctura.operators.traffic.readings import HAS_IDENTITY, usable_readings
 from junctura.operators.traffic.volumes import SENSOR_HOUR
 from junctura.session import cached
@@ -21,7 +22,7 @@ CORRECTED_HOURLY = TableSpec(
     exists="record_count > 0",
 )
 
-# What each record adds to the totals, and what it added before it last changed.
+# What each repeated record adds to the totals, and what it added before it last changed.
 _RECORDS = TableSpec(
     f"""first_date date, record_id string, counted struct<{_HOUR}, volume int>,
         replaced struct<{_HOUR}, volume int>, changed_in bigint""",
@@ -29,13 +30,45 @@ _RECORDS = TableSpec(
 )
 
 
+def _count_of(version: str) -> str:
+    """A version from the stream's state, in the shape of ``_COUNT``."""
+    hour = f"date({version}.hour) AS metric_date, hour({version}.hour) AS metric_hour"
+    return f"struct({hour}, {version}.device_id, {version}.volume)"
+
+
+def _changed_records(readings: DataFrame) -> DataFrame:
+    """The stream of records that get a new version, each with what is to be ``counted`` now.
+
+    A record is ``repeated`` once it has several versions. When it becomes so, ``replaced`` is the
+    version that an earlier batch counted, if any. In a stream, ``current_timestamp()`` is one
+    value per batch. It only tells the batches apart; ``seq`` orders the versions.
+    """
+    hour = hour_start(F.col("metric_date"), F.col("metric_hour")).alias("hour")
+    version = F.struct("seq", F.current_timestamp().alias("batch"), hour, "device_id", "volume")
+    return (
+        readings.select("record_id", version.alias("version"))
+        .groupBy("record_id")
+        .agg(F.expr("min(version) AS oldest"), F.expr("max(version) AS newest"))
+        .selectExpr(
+            "record_id",
+            "date(oldest.hour) AS first_date",
+            "oldest != newest AS repeated",
+            f"{_count_of('newest')} AS counted",
+            f"""CASE WHEN newest.batch != current_timestamp() THEN {_count_of("newest")}
+                     WHEN oldest.batch != current_timestamp() THEN {_count_of("oldest")}
+                END AS replaced""",
+        )
+    )
+
+
 class CorrectedHours:
     """Counts every record once, in its newest version, however late that comes.
 
     A new version may belong to another sensor or hour, so the old one must be taken out where it
-    was counted. Records are filed under the date of their first version, which the stream's
-    state remembers. A batch thus reads only the dates it concerns. Readings without an id of
-    their own all count. ``run_dir`` and the table belong to one checkpoint.
+    was counted. The stream's state remembers each record's first version, so only records that
+    come again are filed, under that version's date. A batch thus reads only the repeated records
+    of the dates it concerns. Readings without an id of their own all count. Batches must follow
+    ``seq``. ``run_dir`` and the table belong to one checkpoint.
     """
 
     def __init__(self, spark: SparkSession, run_dir: str, table_dir: str):
@@ -44,29 +77,28 @@ class CorrectedHours:
 
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
         readings = usable_readings(source).withColumn("counted", F.expr(_COUNT))
-        versions = readings.where(HAS_IDENTITY).groupBy("record_id")
-        newest = versions.agg(
-            F.expr("min_by(metric_date, seq) AS first_date"),
-            F.expr("max_by(counted, seq) AS counted"),
-        )
+        newest = _changed_records(readings.where(HAS_IDENTITY))
         anonymous = readings.where(f"NOT {HAS_IDENTITY}").select("counted")
         return start_stream(with_arrivals(newest, anonymous), self._write, settings, "update")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
+        filed = f"first(counted) FILTER (WHERE changed_in < {batch_id})"
         folding = [
             F.expr("max_by(counted, changed_in) AS counted"),
-            F.expr(f"first(counted) FILTER (WHERE changed_in < {batch_id}) AS replaced"),
+            F.expr(f"coalesce({filed}, first(replaced)) AS replaced"),
             F.expr("max(changed_in) AS changed_in"),
         ]
         with cached(batch):
-            newest, anonymous = split_arrivals(batch)
-            stamped = newest.withColumn("changed_in", F.lit(batch_id))
+            newest, _ = split_arrivals(batch)
+            stamped = newest.where("repeated").withColumn("changed_in", F.lit(batch_id))
             self._records.accumulate(stamped, folding, batch_id)
+            # New records and readings without an id replace nothing; one pass takes both.
+            added = "if(NOT updated.repeated, updated.counted, arrived.counted)"
             moves = (
                 self._records.last_written()
                 .where(f"changed_in = {batch_id} AND NOT counted <=> replaced")
                 .selectExpr("stack(2, counted, 1L, replaced, -1L) AS (reading, record_count)")
-                .union(anonymous.select("counted", F.lit(1)))
+                .union(batch.selectExpr(added, "1L"))
                 .where("reading IS NOT NULL")
                 .selectExpr("reading.*", "record_count")
                 .withColumn("total_hourly_volume", F.expr("volume * record_count"))

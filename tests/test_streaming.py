@@ -19,9 +19,11 @@ from junctura.plans import streams
 from junctura.plans.catalog import QUERIES, defining_sql
 from junctura.sources.camera_csv import stream_export_files
 from junctura.sources.metric_store import AVAILABILITY, METRIC_TABLES, MetricStore
+from junctura.sources.tables import SCHEMAS
 from junctura.sources.topics import FolderTopics
 from junctura.streaming import delivery, feeds, live_metrics
 from junctura.streaming.consumer import MetricsConsumer
+from junctura.streaming.corrections import CorrectedHours
 from junctura.streaming.replay import Replay, backfill
 from junctura.streaming.runner import StreamSettings, run_until_stopped
 from tests.build import CSV_HEADER, frame, reading, write_lines
@@ -129,6 +131,65 @@ def test_late_readings_go_to_the_side_table(spark, tmp_path):
     assert rows_of(job.late_per_batch()) == [(1, 1)]
 
 
+def in_batches(spark, batches) -> Replay:
+    """A replay that delivers each list of readings as one batch."""
+    rows = [(*row, number) for number, batch in enumerate(batches) for row in batch]
+    numbered = frame(spark, f"{SCHEMAS['sensor_readings']}, delivery int", rows)
+    replay = Replay(numbered, "delivery", len(rows))
+    assert replay.remaining == len(batches)
+    return replay
+
+
+def test_only_records_that_come_again_are_filed(spark, tmp_path):
+    job = CorrectedHours(spark, f"{tmp_path}/run", f"{tmp_path}/hourly")
+    later = [*map(reading, range(50, 100)), reading(100, volume=5, record_id="r7")]
+    in_batches(spark, [list(map(reading, range(50))), later]).run(job)
+    assert rows_of(job.current()) == [(DAY, 0, 1, 104, 100)]
+    assert pq.read_table(tmp_path / "run/records")["record_id"].to_pylist() == ["r7"]
+
+
+def test_every_kind_of_repeat_counts_once(spark, tmp_path, crashes):
+    def version(record_id, seq, device, volume, **others):
+        return reading(seq, device, volume=volume, record_id=record_id, **others)
+
+    first = [
+        version("moved", 1, 1, 10, day=(1, 1, 1)),
+        version("thrice", 2, 2, 1),
+        *(version("at once", seq, 3, seq) for seq in (3, 4)),
+        *[version("copied", 5, 4, -7)] * 2,
+        version("overtook", 7, 5, 20),
+        version("", 8, 6, 1, day=(9999, 12, 31), hour=23),
+        version(None, 9, 7, 1),
+        version("UNKNOWN", 10, 7, 2),
+    ]
+    second = [
+        version("moved", 11, 2**63 - 1, 11, day=(2025, 3, 9), hour=2),
+        version("thrice", 12, 2, 2, hour=1),
+        version("copied", 5, 4, -7),
+        version("overtook", 6, 5, 30),
+        version("", 13, 6, None),
+        version(None, 14, 7, 4),
+        version("UNKNOWN", 15, 7, 8),
+    ]
+    unusable = [version("thrice", 16, None, 9)]
+    last = [version("thrice", 17, 2, 3, hour=2), version("at once", 18, 3, 50)]
+    job = CorrectedHours(spark, f"{tmp_path}/run", f"{tmp_path}/hourly")
+    replay = in_batches(spark, [first, second, unusable, last])
+    replay.run(job, leave=3)
+    crashes.clear()
+    replay.run(job)
+    assert crashes == [1]
+    assert rows_of(job.current()) == [
+        (DAY, 0, 3, 50, 1),
+        (DAY, 0, 4, -7, 1),
+        (DAY, 0, 5, 20, 1),
+        (DAY, 0, 7, 15, 4),
+        (DAY, 2, 2, 3, 1),
+        (date(2025, 3, 9), 2, 2**63 - 1, 11, 1),
+        (date.max, 23, 6, 1, 1),
+    ]
+
+
 @pytest.fixture
 def messages(spark):
     bodies = [{"ATD Device ID": 1, "Hour": 0}, {"Hour": 1}, {"ATD Device ID": 1, "Hour": 1}, []]
