@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from junctura.functions.dates import hour_start
+from junctura.operators.skew import join_lookup
 from junctura.operators.traffic.readings import HAS_IDENTITY, usable_readings
 from junctura.operators.traffic.volumes import SENSOR_HOUR
 from junctura.session import cached, run_together
 from junctura.sources.keyed_table import KeyedTable, TableSpec
 from junctura.sources.outputs import BatchLog
+from junctura.sources.scratch import materialize, work_folder
 from junctura.sources.tables import SCHEMAS
 from junctura.streaming.runner import StreamSettings, split_arrivals, start_stream, with_arrivals
 
@@ -24,24 +26,26 @@ class FirstDeliveries:
     """Passes only the first reading of every record id, however late a copy comes.
 
     ``dropDuplicates`` would keep an arbitrary one of the copies within a batch. Here the state
-    is each id's smallest ``seq``, and a reading passes if that ``seq`` is its own. Readings
-    without an id of their own all pass.
+    is each id's smallest ``seq``, and a reading passes if that ``seq`` is its own. Only ids that
+    came more than once have to be looked up. Readings without an id of their own all pass.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.passed = BatchLog(spark, output_dir, SCHEMAS["sensor_readings"])
 
     def start(self, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        firsts = source.where(HAS_IDENTITY).groupBy("record_id").agg(F.min("seq").alias("seq"))
-        both = with_arrivals(firsts.select("seq"), source)
+        copies = source.where(HAS_IDENTITY).groupBy("record_id")
+        seen = copies.agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS copies"))
+        both = with_arrivals(seen.where("copies > 1").drop("copies"), source)
         return start_stream(both, self._write, settings, "update")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            firsts, readings = split_arrivals(batch)
-            marked = readings.join(firsts.withColumn("is_first", F.lit(True)), "seq", "left")
-            passing = marked.where(f"is_first OR NOT {HAS_IDENTITY}").drop("is_first")
-            self.passed.append(passing, batch_id)
+        with cached(batch), work_folder(batch.sparkSession, "resent") as work:
+            resent, readings = split_arrivals(batch)
+            # Writing the ids fills the cache, which both sides of a join would compute at once.
+            marked = join_lookup(readings, materialize(resent, work), ["record_id"], "left")
+            passing = marked.where(f"seq = coalesce(first_seq, seq) OR NOT {HAS_IDENTITY}")
+            self.passed.append(passing.select(*readings.columns), batch_id)
 
     def current(self) -> DataFrame:
         return self.passed.read()

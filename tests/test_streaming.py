@@ -17,6 +17,7 @@ from junctura.operators.traffic.events import EVENT_KINDS
 from junctura.operators.traffic.exports import with_export_order
 from junctura.plans import streams
 from junctura.plans.catalog import QUERIES, defining_sql
+from junctura.session import temporary_settings
 from junctura.sources.camera_csv import stream_export_files
 from junctura.sources.metric_store import AVAILABILITY, METRIC_TABLES, MetricStore
 from junctura.sources.tables import SCHEMAS
@@ -27,7 +28,7 @@ from junctura.streaming.corrections import CorrectedHours
 from junctura.streaming.replay import Replay, backfill
 from junctura.streaming.runner import StreamSettings, run_until_stopped
 from tests.build import CSV_HEADER, frame, reading, write_lines
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 DAY = date(2025, 2, 3)
 STATED_STREAMS = [
@@ -190,6 +191,35 @@ def test_every_kind_of_repeat_counts_once(spark, tmp_path, crashes):
     ]
 
 
+def test_a_few_resends_are_removed_without_shuffling_the_readings(spark, tmp_path, monkeypatch):
+    job, plans = delivery.FirstDeliveries(spark, str(tmp_path)), []
+    append = job.passed.append
+
+    def explain_and_append(rows, batch_id):
+        plans.append(plan_of(rows))
+        append(rows, batch_id)
+
+    monkeypatch.setattr(job.passed, "append", explain_and_append)
+    rows = [*map(reading, range(20)), reading(20, record_id="r3")]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passed = backfill(job, frame(spark, "sensor_readings", rows), "seq", 1)
+    assert rows_of(passed) == rows[:-1]
+    (plan,) = plans
+    assert plan.count("InMemoryTableScan") == 1 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_first_deliveries_and_readings_without_an_id_pass_whole(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    ids = ["a", None, "UNKNOWN", "", "a", None, "UNKNOWN", "A", "a ", "", *"a" * 10]
+    rows = [reading(seq, None, volume=seq, record_id=name) for seq, name in enumerate(ids)]
+    copied = [reading(20)] * 2
+    job = delivery.FirstDeliveries(spark, str(tmp_path))
+    in_batches(spark, [[*rows[:5], reading(None)], rows[5:7], [*rows[7:], *copied]]).run(job)
+    assert rows_of(job.current()) == [*rows[:4], *rows[5:9], *copied]
+
+
 @pytest.fixture
 def messages(spark):
     bodies = [{"ATD Device ID": 1, "Hour": 0}, {"Hour": 1}, {"ATD Device ID": 1, "Hour": 1}, []]
