Triangles: shuffle short lists of node numbers

Symptom: edge_graph_triangles shuffled over twenty times the size of its input.
Evidence: On 1,800,017 lines it wrote 288 MB of shuffle and read 314 MB. One exchange took 109 MB, as every link carried its lower end's whole list of names; the others repeated the names of the graph and both nodes.
Fix: Nodes are numbered by how many neighbours they have, and the lists hold those numbers in order. A neighbour is sent only the rest of the list after itself, and nodes with one neighbour stay out of the search. No table is broadcast on request, and hubs are still salted.
Effect: at 1 GB of input CPU 429 -> 348 s, shuffle 3.12 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 260 -> 218 MB; at 6 GB of input CPU 1704 -> 1254 s, shuffle 19.21 -> 11.38 GB, spill 1.22 -> 0.00 GB, read 6.31 -> 6.42 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 422 -> 351 s, shuffle 3.12 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 260 -> 218 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctura.operators.ordering import with_sort_position
 from junctura.operators.skew import HotKeys
 from junctura.sources.scratch import materialize
 
@@ -14,39 +15,54 @@ def clustering(edges: DataFrame) -> DataFrame:
 
     Directions, repeats and self-loops do not count. Each link is turned towards its busier end,
     which leaves no node more than sqrt(2e) links going out, and a hub next to none. A triangle is
-    then found exactly once, as a node that both ends of a link point to.
+    then found exactly once, as a node that both ends of a link point to. On the way, a node's
+    position by number of neighbours stands for its graph, its name and how busy it is.
     """
     ends = edges.selectExpr("dataset", "least(src, dst) AS one", "greatest(src, dst) AS other")
     links = materialize(ends.distinct())
-    hot = HotKeys.find(links, "one", "other")
-    nodes = materialize(
+    nodes = with_sort_position(
         links.selectExpr("dataset", "one != other AS counts", "explode(array(one, other)) AS node")
         .groupBy("dataset", "node")
-        .agg(F.expr("count_if(counts) AS neighbours"))
+        .agg(F.expr("count_if(counts) AS neighbours")),
+        "neighbours",
+    )
+    triangles = _triangles_per_node(materialize(_busier_neighbours(links, nodes)))
+    return (
+        nodes.join(triangles, "position", "left")
+        .selectExpr("dataset", "node", "neighbours", "coalesce(triangles, 0) AS triangles")
+        .selectExpr("*", "2D * triangles / greatest(neighbours * (neighbours - 1D), 1) clustering")
     )
 
-    def at_both_ends(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-        for end in ("one", "other"):
-            of_end = table.selectExpr("dataset", f"node AS {end}", f"{value} AS of_{end}")
-            pairs = hot.join(pairs, of_end, [end, "dataset"])
-        return pairs
 
-    upwards = materialize(
-        at_both_ends(links.where("one != other"), nodes, "neighbours")
-        .withColumn("ends", F.expr("if(of_one <= of_other, array(one, other), array(other, one))"))
-        .selectExpr("dataset", "ends[0] AS one", "ends[1] AS other")
-    )
-    by_node = upwards.groupBy("dataset", F.expr("one AS node"))
-    above = by_node.agg(F.expr("collect_list(other) AS above"))
-    corners = (
-        at_both_ends(upwards, materialize(above), "above")
-        .withColumn("third", F.explode(F.array_intersect("of_one", "of_other")))
-        .selectExpr("dataset", "explode(array(one, other, third))", "0L", "1L")
-    )
+def _busier_neighbours(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each ``position``, those of its neighbours ``above`` it, ascending.
+
+    A node with a single neighbour is in no triangle and is left out.
+    """
+    hot, pairs = HotKeys.find(links, "one", "other"), links.where("one != other")
+    inner = nodes.where("neighbours > 1")
+    for end in ("one", "other"):
+        of_end = inner.selectExpr("dataset", f"node AS {end}", f"position AS at_{end}")
+        pairs = hot.join(pairs, of_end, [end, "dataset"])
+    by_lower_end = pairs.groupBy(F.expr("least(at_one, at_other) AS position"))
+    return by_lower_end.agg(F.expr("sort_array(collect_list(greatest(at_one, at_other))) AS above"))
+
+
+def _triangles_per_node(busier: DataFrame) -> DataFrame:
+    """The number of ``triangles`` at each ``position`` that has any.
+
+    A triangle's highest corner follows its middle one in the list of the lowest. Each neighbour
+    is therefore sent only the rest of the list after itself, and the last one nothing.
+    """
+    candidates = busier.selectExpr(
+        "*", "posexplode(slice(above, 1, size(above) - 1)) AS (place, middle)"
+    ).selectExpr("position AS lowest", "middle", "slice(above, place + 2, size(above)) AS rest")
+    of_middle = busier.withColumnRenamed("position", "middle")
     return (
-        nodes.withColumn("triangles", F.lit(0))
-        .union(corners)
-        .groupBy("dataset", "node")
-        .agg(F.expr("sum(neighbours) AS neighbours"), F.expr("sum(triangles) AS triangles"))
-        .selectExpr("*", "2D * triangles / greatest(neighbours * (neighbours - 1D), 1) clustering")
+        HotKeys.find(candidates, "middle")
+        .join(candidates, of_middle, "middle")
+        .withColumn("highest", F.explode(F.array_intersect("rest", "above")))
+        .selectExpr("explode(array(lowest, middle, highest)) AS position")
+        .groupBy("position")
+        .agg(F.expr("count(*) AS triangles"))
     )

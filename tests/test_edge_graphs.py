@@ -15,6 +15,7 @@ from junctura.jobs.run_comparison import compare_saved_runs, gather_history
 from junctura.operators.edges import degrees, estimates, parsing, power_law
 from junctura.operators.edges.pagerank import PIECE_EDGES_SETTING, pagerank
 from junctura.operators.edges.strong_components import strong_components
+from junctura.operators.edges.triangles import clustering
 from junctura.session import temporary_settings
 from junctura.sources import edge_lists
 from junctura.sources.outputs import VersionedFolder
@@ -286,3 +287,36 @@ def test_pagerank_of_a_star_that_spans_several_blocks_and_pieces(spark):
         ranked = Counter(rows_of(pagerank(star, 3).select("in_degree", "score")))
     assert list(ranked.values()) == [1, leaves]
     assert dict(list(ranked)) == pytest.approx({0: hub, 1: (1 - hub) / leaves}, rel=1e-9, abs=0)
+
+
+def test_triangles_move_each_link_only_a_few_times(spark, as_if_large):
+    clique = [("g", str(one), str(other)) for one in range(60) for other in range(one)]
+    with rows_moved(spark) as moved:
+        nodes = rows_of(clustering(frame(spark, EDGES, clique)))
+    assert [node[2:] for node in nodes] == [(59, 59 * 58 // 2, 1.0)] * 60
+    assert sum(rows > len(clique) / 2 for rows in moved) <= 5
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_triangles_among_repeats_loops_and_nulls(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+        request.getfixturevalue("as_if_wide")
+    graphs = {
+        "g": ["ab", "ab", "ba", "bc", "ca", "cd", "db", "de", "ee", "ff", ("a", None)],
+        "h": ["ab", "bc", ("", "c"), (None, None)],
+        None: ["ab", "bc", "ca"],
+    }
+    edges = [(name, *ends) for name, graph in graphs.items() for ends in graph]
+    assert rows_of(clustering(frame(spark, EDGES, edges))) == [
+        *((None, node, 2, 0, 0.0) for node in "abc"),
+        ("g", "a", 2, 1, 1.0),
+        ("g", "b", 3, 2, 2 / 3),
+        ("g", "c", 3, 2, 2 / 3),
+        ("g", "d", 3, 1, 1 / 3),
+        ("g", "e", 1, 0, 0.0),
+        ("g", "f", 0, 0, 0.0),
+        ("h", None, 0, 0, 0.0),
+        *(("h", node, 1, 0, 0.0) for node in ("", "a")),
+        *(("h", node, 2, 0, 0.0) for node in "bc"),
+    ]
